@@ -118,16 +118,20 @@ def _top(df: DataFrame, role: str, k: int, order: list) -> DataFrame:
               .withColumn("role", F.lit(role))
 
 
-def rank_accounts(scores: DataFrame, creative: DataFrame, k: int = 3) -> DataFrame:
-    """Accounts most in need of action, the best adopter and the best campaign."""
+def rank_accounts(checks: DataFrame, k: int = 3) -> DataFrame:
+    """Per audit, the ``k`` accounts most in need of action and the best
+    adopter by share of checks passed (ties to the lower account id), and for
+    the creative audit the campaign passing most checks (ties to the lower
+    campaign id, then account id)."""
+    scores = account_scores(checks)
     out = []
-    for audit in (CAMPAIGN_AUDIT, CREATIVE_AUDIT):
-        s = scores.filter(F.col("audit") == audit).filter(F.col("score").isNotNull())
+    for name in (CAMPAIGN_AUDIT, CREATIVE_AUDIT):
+        s = scores.filter(F.col("audit") == name).filter(F.col("score").isNotNull())
         out.append(_top(s, "needs_action", k, [F.col("score").asc(), F.col("account_id").asc()]))
         out.append(_top(s, "best_adopter", 1, [F.col("score").desc(), F.col("account_id").asc()]))
-    best = creative.select(
-        F.lit(CREATIVE_AUDIT).alias("audit"), "account_id", "campaign_id", "checks_passed",
-        (F.col("checks_passed") / F.lit(float(CREATIVE_CHECKS))).alias("score"))
+    best = checks.filter(F.col("audit") == CREATIVE_AUDIT).select(
+        "audit", "account_id", "campaign_id", F.col("passed").alias("checks_passed"),
+        (F.col("passed") / F.lit(float(CREATIVE_CHECKS))).alias("score"))
     out.append(_top(best, "best_campaign", 1, [F.col("checks_passed").desc(),
                                                 F.col("campaign_id").asc(),
                                                 F.col("account_id").asc()]))

@@ -18,6 +18,7 @@ from campaignlens import DEFAULT_AS_OF
 from campaignlens.operators import (audit, campaigns, creatives, extract, measurement,
                                     performance)
 from campaignlens.sources import payloads
+from campaignlens.session import checkpoint_root
 from campaignlens.sources.landing import RawTables
 
 
@@ -162,8 +163,13 @@ class ReportInputs:
 
     @cached_property
     def audit_checks(self) -> DataFrame:
-        return audit.audit_checks(self.budget_audit, self.bid_changes, self.creative_audit)
+        """One row per audited campaign and audit (a small table), materialised
+        once with a reliable checkpoint so that the rankings, the scorecard and
+        the insight rows do not each rebuild both reports."""
+        checkpoint_root(self.spark)
+        return audit.audit_checks(self.budget_audit, self.bid_changes,
+                                  self.creative_audit).checkpoint()
 
     @cached_property
     def rankings(self) -> DataFrame:
-        return audit.rank_accounts(audit.account_scores(self.audit_checks), self.creative_audit)
+        return audit.rank_accounts(self.audit_checks)

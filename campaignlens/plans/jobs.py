@@ -149,7 +149,9 @@ def insight_generation_run(spark: SparkSession, root: str,
                            as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Audit both reports, validate the two insight rows and append them."""
     inputs = ReportInputs(spark, root, as_of)
-    batch = audit.build_insights(inputs.rankings, as_of)
+    # The batch is two rows; checkpointing it means validation, the append
+    # and the returned rows all read one computed result.
+    batch = audit.build_insights(inputs.rankings, as_of).checkpoint()
     return sinks.append_insights(batch, f"{warehouse_root(spark)}/insights", as_of)
 
 

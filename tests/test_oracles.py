@@ -3,6 +3,7 @@
 import pytest
 
 from campaignlens.plans import jobs, queries
+from campaignlens.streaming import jobs as stream_jobs
 from campaignlens.plans.oracles import oracle_sql_texts
 from conftest import data_dir
 from compare import differences, duck
@@ -11,7 +12,10 @@ ORACLES = oracle_sql_texts()
 
 
 def _query(name):
-    return getattr(queries, name, None) or getattr(jobs, name)
+    for module in (queries, jobs, stream_jobs):
+        if hasattr(module, name):
+            return getattr(module, name)
+    raise KeyError(name)
 
 
 @pytest.mark.parametrize("name", sorted(ORACLES))
