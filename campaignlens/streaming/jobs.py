@@ -24,6 +24,7 @@ from campaignlens.functions.columns import micros_to_units
 from campaignlens.operators.extract import CHANNEL, ENABLED
 from campaignlens.session import checkpoint_root, new_run_id, warehouse_root
 from campaignlens.sources import sinks
+from campaignlens.sources.landing import table_path
 from campaignlens.sources.schemas import RAW_SCHEMAS
 
 STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -31,11 +32,17 @@ STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreP
 
 def read_stream(spark: SparkSession, root: str, name: str,
                 files_per_trigger: int | None = None) -> DataFrame:
-    reader = (spark.readStream.schema(RAW_SCHEMAS[name])
-              .option("pathGlobFilter", f"{name}.parquet"))
+    """Stream the landed table ``name`` under ``root``: a folder
+    ``<name>.parquet`` of arriving part files, or a single file of that name
+    (picked out of ``root`` with a file-name filter)."""
+    path = table_path(root, name)
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    fs, hpath, _ = sinks._fs(spark, path)
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def change_counts_stream(changes: DataFrame) -> DataFrame:
