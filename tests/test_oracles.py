@@ -18,9 +18,10 @@ def _query(name):
     raise KeyError(name)
 
 
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(ORACLES))
-def test_matches_reference_sql(spark, name):
-    folder = data_dir("sf0.01")
+def test_matches_reference_sql(spark, name, scale):
+    folder = data_dir(scale)
     df = _query(name)(spark, folder)
     con = duck(folder)
     result = con.execute(ORACLES[name])
