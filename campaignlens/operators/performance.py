@@ -52,6 +52,8 @@ def audience_performance(audience: DataFrame, ads: DataFrame, settings: DataFram
                       "date", "audience_name", "audience_type", "ocid",
                       "impressions", "clicks", micros_to_units("cost").alias("cost"),
                       "conversions", "conversions_value", "vt_conversions", "roas")
+              # One exchange serves both the distinct and the grouping below.
+              .repartition("campaign_id", "date", "audience_type")
               .distinct())
     return tuples.groupBy(*AUDIENCE_KEYS).agg(*[F.sum(m).alias(m) for m in AUDIENCE_METRICS])
 
