@@ -18,7 +18,7 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import in_window, last_segment, text_to_long
@@ -167,12 +167,20 @@ def account_link_ids(ocid_mapping: DataFrame) -> DataFrame:
             .distinct())
 
 
-def cap_change_events(changes: DataFrame, n: int = 10000) -> DataFrame:
+def cap_change_events(changes: DataFrame, n: int = 10000, spread: int = 16) -> DataFrame:
     """The newest ``n`` edits of each account, ranked by date descending then
-    campaign id. Ranking runs inside each account's partition after the
-    window's top-k limit, so only ``n`` rows per account survive the sort."""
-    from pyspark.sql import Window
-
-    w = Window.partitionBy("account_id").orderBy(F.col("date").desc(), F.col("campaign_id").asc())
-    ranked = changes.withColumn("rank", F.row_number().over(w).cast("bigint"))
+    campaign id.
+
+    One account may hold a large share of all edits, so the ranking runs in
+    two exact stages: each account's rows are first split into ``spread``
+    hash buckets and only the top ``n`` of each bucket survive; the final
+    per-account ranking then sorts at most ``spread * n`` rows."""
+    order = [F.col("date").desc(), F.col("campaign_id").asc()]
+    bucket = F.pmod(F.xxhash64("campaign_id", "date"), F.lit(spread))
+    first = Window.partitionBy("account_id", "_bucket").orderBy(*order)
+    survivors = (changes.withColumn("_bucket", bucket)
+                 .withColumn("_r", F.row_number().over(first))
+                 .filter(F.col("_r") <= n))
+    final = Window.partitionBy("account_id").orderBy(*order)
+    ranked = survivors.withColumn("rank", F.row_number().over(final).cast("bigint"))
     return ranked.filter(F.col("rank") <= n).select("account_id", "rank", "date", "campaign_id")

@@ -18,8 +18,8 @@ from campaignlens import DEFAULT_AS_OF
 from campaignlens.operators import audit, creatives
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.session import warehouse_root
-from campaignlens.sources import sinks
-from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA
+from campaignlens.sources import payloads, sinks
+from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA, RAW_SCHEMAS
 
 REPORTS = ["campaign_data", "video_aspect_ratio", "campaigns_assets_count",
            "account_conversion_action", "audience_performance", "assets_performance"]
@@ -136,15 +136,41 @@ def enrich_published_reports(spark: SparkSession, inputs: ReportInputs, out_root
         sinks.publish_table(patched, out_root, "assets_performance")
 
 
-def video_enrichment_run(spark: SparkSession, root: str) -> DataFrame:
+def video_enrichment_run(spark: SparkSession, root: str, fetch=None,
+                         response_log: str | None = None) -> DataFrame:
     """Orientation counts per (account, campaign) from the stored responses,
-    applied to the published reports when they exist. Video ids still to be
-    fetched are listed by the pending-lookups query."""
+    applied to the published reports when they exist.
+
+    With a ``fetch`` function and a ``response_log`` folder, video ids that
+    enabled ads reference but that have no successful stored response are
+    requested first (each distinct id once) and their responses appended to
+    the log; a stopped run resumes by fetching only what is still missing.
+    The log is read together with the landed responses."""
     inputs = ReportInputs(spark, root)
+    if response_log is not None:
+        stored = _stored_responses(spark, response_log)
+        if stored is not None:
+            inputs.raw._cache["fetched_payloads"] = (
+                inputs.raw["fetched_payloads"].unionByName(stored))
+        if fetch is not None:
+            pending = creatives.pending_video_lookups(inputs.reference_ratios,
+                                                      inputs.raw["fetched_payloads"])
+            keys = pending.select(F.col("video_id").alias("request_key"))
+            payloads.append_responses(payloads.fetch_responses(keys, fetch), response_log)
+            inputs = ReportInputs(spark, root)
+            inputs.raw._cache["fetched_payloads"] = (
+                inputs.raw["fetched_payloads"].unionByName(_stored_responses(spark, response_log)))
     enrich_published_reports(spark, inputs, f"{warehouse_root(spark)}/reports")
     return inputs.video_counts
 
 
+def _stored_responses(spark: SparkSession, path: str) -> DataFrame | None:
+    fs, hpath, _ = sinks._fs(spark, path)
+    if not fs.exists(hpath):
+        return None
+    return spark.read.schema(RAW_SCHEMAS["fetched_payloads"]).parquet(path)
+
+
 def insight_generation_run(spark: SparkSession, root: str,
                            as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Audit both reports, validate the two insight rows and append them."""

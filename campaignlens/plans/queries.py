@@ -151,8 +151,10 @@ def missing_rate_accounts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 
 def campaign_latest_settings(spark, root) -> DataFrame:
+    # Exact repeats need no removal here: min and max_by give the same result
+    # with or without them, so the full history is never shuffled whole.
     raw = _inputs(spark, root, DEFAULT_AS_OF).raw["campaign_settings"]
-    return spend.campaign_latest_settings(extract.in_channel(raw).distinct())
+    return spend.campaign_latest_settings(extract.in_channel(raw))
 
 
 def approx_daily_cost_quantiles(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -219,3 +219,49 @@ def test_account_groups_follow_chains(spark):
     folder = write_tables({"asset": rows})
     got = sorted(tuple(r) for r in queries.shared_asset_account_groups(spark, folder).collect())
     assert got == [(1, 1, 3, 1), (2, 1, 3, 2), (3, 1, 3, 1)]
+
+
+def test_capped_change_log_matches_brute_force(spark):
+    from campaignlens.operators.extract import cap_change_events
+    from campaignlens.plans.inputs import ReportInputs
+
+    folder = data_dir("sf0.01")
+    changes = ReportInputs(spark, folder).changes
+    got = sorted(tuple(r) for r in cap_change_events(changes, n=3, spread=4).collect())
+    everything = sorted(((r["account_id"], r["date"], r["campaign_id"]) for r in changes.collect()),
+                        key=lambda t: (t[0], -t[1].timestamp(), t[2]))
+    expected, seen = [], defaultdict(int)
+    for account, when, campaign in everything:
+        seen[account] += 1
+        if seen[account] <= 3:
+            expected.append((account, seen[account], when, campaign))
+    assert got == sorted(expected)
+
+
+def _fake_fetch(keys):
+    import json
+
+    import pandas as pd
+
+    # Made-up API answers for the test: every video is 500 x 281.
+    bodies = [json.dumps({"items": [{"player": {"embedWidth": "500", "embedHeight": "281"}}]})
+              for _ in keys]
+    return pd.DataFrame({"request_key": keys, "http_status": 200, "body": bodies})
+
+
+def test_enrichment_fetches_only_missing_videos_once(spark, tmp_path):
+    import sys
+
+    from pyspark import cloudpickle
+
+    # The fetch function lives in this test module, which Python workers
+    # cannot import; ship it by value.
+    cloudpickle.register_pickle_by_value(sys.modules[__name__])
+    folder = data_dir("sf0.01")
+    log = str(tmp_path / "responses")
+    pending = queries.pending_video_lookups(spark, folder).count()
+    assert pending > 0
+    jobs.video_enrichment_run(spark, folder, fetch=_fake_fetch, response_log=log).collect()
+    assert spark.read.parquet(log).count() == pending
+    jobs.video_enrichment_run(spark, folder, fetch=_fake_fetch, response_log=log).collect()
+    assert spark.read.parquet(log).count() == pending
