@@ -81,6 +81,19 @@ def account_rates(customers: DataFrame, rates: DataFrame) -> DataFrame:
             .join(F.broadcast(rate), "currency_code", "left"))
 
 
+def budget_limited_flag(status: str = "bidding_strategy_system_status"):
+    """'YES' when the bidding system reports the campaign limited by budget;
+    any other status, NULL included, gives 'NO'."""
+    return yes_no(F.coalesce(F.col(status) == "LIMITED_BY_BUDGET", F.lit(False)))
+
+
+def attach_link_ids(df: DataFrame, links: DataFrame, how: str = "left") -> DataFrame:
+    """Add the dashboard link id by account. ``links`` holds one row per
+    account (distinct mapping rows), so the join never multiplies ``df``.
+    An inner join drops accounts without a link id."""
+    return df.join(links.select("account_id", "ocid"), "account_id", how)
+
+
 def to_usd(micros_col: str, rate_col: str = "rate"):
     """Micros ÷ 1e6 ÷ rate; NULL without a rate or with a zero rate."""
     return safe_ratio(micros_to_units(micros_col), rate_col)
@@ -105,8 +118,8 @@ def campaign_data(settings: DataFrame, ads: DataFrame, audience: DataFrame,
               .join(edits, ["account_id", "campaign_id", "date"], "left")
               .join(channels, "campaign_id", "left")
               .join(looks, "campaign_id", "left")
-              .join(money, "account_id", "left")
-              .join(links, "account_id", "left"))
+              .join(money, "account_id", "left"))
+    joined = attach_link_ids(joined, links, "left")
     return joined.select(
         "date", "account_id", "account_name", "campaign_id", "campaign_name",
         "bidding_strategy", "shopping_disable_product_feed", "shopping_merchant_id",
@@ -117,6 +130,5 @@ def campaign_data(settings: DataFrame, ads: DataFrame, audience: DataFrame,
         F.col("change_count").alias("change_count_by_date"),
         "selected_channels",
         yes_no(F.col("_look").isNotNull()).alias("has_lookalike_audience"),
-        yes_no(F.coalesce(F.col("bidding_strategy_system_status") == "LIMITED_BY_BUDGET",
-                          F.lit(False))).alias("is_limited_by_budget"),
+        budget_limited_flag().alias("is_limited_by_budget"),
     )

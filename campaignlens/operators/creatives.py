@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import last_segment, text_to_long, video_label, yes_no
+from campaignlens.operators.campaigns import attach_link_ids
 
 COUNTED_LISTS = [
     ("dmaa_descriptions", "dmaa_descriptions_count"),
@@ -121,7 +122,7 @@ def campaigns_assets_count(ads: DataFrame, campaign_data: DataFrame, links: Data
     """Creative counts per campaign of linked accounts that have report rows,
     once per distinct (account name, feed flag) of those rows, with the
     enriched video counts and the image-plus-video flag."""
-    counts = creative_counts(ads).join(links, "account_id", "inner")
+    counts = attach_link_ids(creative_counts(ads), links, "inner")
     flags = product_feed_flags(campaign_data)
     rows = counts.join(flags, "campaign_id", "inner")
     zeros = rows.withColumns({c: F.lit(0).cast("bigint") for c in VIDEO_COUNTS})

@@ -9,9 +9,11 @@ a single task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from campaignlens.operators.campaigns import attach_link_ids
+
 ACTION_ID_PATTERN = r"/([^/]+)/?$"
 
 
@@ -52,11 +54,16 @@ def dda_adoption(latest: DataFrame, dda: DataFrame) -> DataFrame:
     return pairs.groupBy("account_id").agg(F.sum("n").cast("bigint").alias("dda_action_matches"))
 
 
+def measurement_status(enabled: Column) -> Column:
+    """'ENABLED' when ``enabled`` is true; false, NULL and missing give 'DISABLED'."""
+    return F.when(enabled == F.lit(True), F.lit("ENABLED")).otherwise(F.lit("DISABLED"))
+
+
 def account_conversion_action(settings: DataFrame, links: DataFrame, latest: DataFrame,
                               customers: DataFrame, dda: DataFrame) -> DataFrame:
     """One row per (linked account with settings, distinct account name)."""
-    accounts = (settings.select("account_id", "account_name").distinct()
-                .join(links, "account_id", "inner"))
+    accounts = attach_link_ids(settings.select("account_id", "account_name").distinct(),
+                               links, "inner")
     summary = conversion_action_summary(latest, settings)
     latest_ids = latest.select("conversion_action_id").filter(
         F.col("conversion_action_id").isNotNull()).distinct()
@@ -75,10 +82,8 @@ def account_conversion_action(settings: DataFrame, links: DataFrame, latest: Dat
         F.coalesce(F.col("ca_name_count").cast("string"), F.lit("0")).alias("ca_name_count"),
         F.coalesce(F.nullif(F.col("ca_category_list"), F.lit("")), F.lit("--"))
         .alias("ca_category_list"),
-        F.when(F.col("ecl_enabled") == F.lit(True), F.lit("ENABLED")).otherwise(F.lit("DISABLED"))
-        .alias("ecl_status"),
-        F.when(F.col("_dda").isNotNull(), F.lit("ENABLED")).otherwise(F.lit("DISABLED"))
-        .alias("dda_conversion_action_status"),
+        measurement_status(F.col("ecl_enabled")).alias("ecl_status"),
+        measurement_status(F.col("_dda").isNotNull()).alias("dda_conversion_action_status"),
     )
 
 

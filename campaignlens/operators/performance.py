@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import micros_to_units, safe_ratio
+from campaignlens.operators.campaigns import attach_link_ids
 from campaignlens.operators.creatives import video_id_by_asset
 
 AUDIENCE_METRICS = ["impressions", "clicks", "cost", "conversions", "conversions_value",
@@ -33,8 +34,8 @@ PREVIEW_SUFFIX = "/hqdefault.jpg"
 def audience_performance(audience: DataFrame, ads: DataFrame, settings: DataFrame,
                          links: DataFrame) -> DataFrame:
     """Audience metrics per account, campaign, day, audience and link id."""
-    ad_groups = (ads.select("ag_id", "account_id", "campaign_id").distinct()
-                 .join(links, "account_id", "inner"))
+    ad_groups = attach_link_ids(ads.select("ag_id", "account_id", "campaign_id").distinct(),
+                                links, "inner")
     names = settings.select(
         F.col("account_id").alias("s_account_id"), F.col("campaign_id").alias("s_campaign_id"),
         F.col("account_name").alias("s_account_name"),
@@ -86,18 +87,28 @@ def assets_performance(asset_metrics: DataFrame, video_assets: DataFrame, links:
         F.sum("conversions").alias("conversions"),
         F.sum("conversions_value").alias("conversions_value"),
         F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost"))
-    linked = agg.join(links, "account_id", "inner")
-    relabel = labels.select("asset_id", F.col("label").alias("_video_label"))
-    out = linked.join(relabel, "asset_id", "left")
+    linked = attach_link_ids(agg, links, "inner")
     preview = (F.when(F.col("field") == "YOUTUBE_VIDEO",
                       F.concat(F.lit(PREVIEW_PREFIX), F.col("video_id"), F.lit(PREVIEW_SUFFIX)))
                .otherwise(F.col("image_url")))
-    return out.select(
+    report = linked.select(
         "account_id", "ocid", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
-        preview.alias("image_url"),
-        F.coalesce(F.col("_video_label"), field_label()).alias("asset_type_inferred"),
+        preview.alias("image_url"), field_label().alias("asset_type_inferred"),
         "impressions", "clicks", "conversions", "conversions_value", "ctr",
         micros_to_units("cost").alias("cost"))
+    return relabel_video_assets(report, labels)
+
+
+def relabel_video_assets(report: DataFrame, labels: DataFrame) -> DataFrame:
+    """Give report rows of video assets used by enabled ads their orientation
+    label (matched on asset id alone); other rows keep their label. ``labels``
+    has one row per asset, so no row is repeated, and applying it twice gives
+    the same table."""
+    relabel = labels.select("asset_id", F.col("label").alias("_video_label"))
+    return (report.join(relabel, "asset_id", "left")
+            .withColumn("asset_type_inferred",
+                        F.coalesce(F.col("_video_label"), F.col("asset_type_inferred")))
+            .select(*report.columns))
 
 
 def audience_type_performance(audience: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens import DEFAULT_AS_OF
-from campaignlens.operators import audit, creatives
+from campaignlens.operators import audit, creatives, performance
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.session import warehouse_root
 from campaignlens.sources import payloads, sinks
@@ -127,12 +127,8 @@ def enrich_published_reports(spark: SparkSession, inputs: ReportInputs, out_root
                             "campaigns_assets_count")
     assets_path = sinks.current_version_path(spark, out_root, "assets_performance")
     if assets_path is not None:
-        report = spark.read.parquet(assets_path)
-        labels = inputs.labels.select("asset_id", F.col("label").alias("_label"))
-        patched = (report.join(labels, "asset_id", "left")
-                   .withColumn("asset_type_inferred",
-                               F.coalesce("_label", "asset_type_inferred"))
-                   .select(*report.columns))
+        patched = performance.relabel_video_assets(spark.read.parquet(assets_path),
+                                                   inputs.labels)
         sinks.publish_table(patched, out_root, "assets_performance")
 
 
