@@ -15,6 +15,7 @@ MICROS = 1_000_000.0
 
 
 def col_or(c: str | Column) -> Column:
+    """A column from a name or a column."""
     return F.col(c) if isinstance(c, str) else c
 
 
@@ -45,10 +46,12 @@ def text_to_long(c: str | Column) -> Column:
 
 
 def yes_no(cond: Column) -> Column:
+    """'YES' when ``cond`` holds, else 'NO' (NULL included)."""
     return F.when(cond, F.lit("YES")).otherwise(F.lit("NO"))
 
 
 def window_bounds(as_of: date, start_days: int = 90, end_days: int = 1) -> tuple[date, date]:
+    """First and last day of the reporting window ending before ``as_of``."""
     return as_of - timedelta(days=start_days), as_of - timedelta(days=end_days)
 
 
@@ -66,6 +69,7 @@ def mask_text(c: str | Column, filler: str) -> Column:
 
 
 def orientation(ratio: str | Column) -> Column:
+    """landscape, square or portrait from a ratio; NULL stays NULL."""
     r = col_or(ratio)
     return (F.when(r > 1, F.lit("landscape"))
             .when(r == 1, F.lit("square"))
@@ -73,6 +77,7 @@ def orientation(ratio: str | Column) -> Column:
 
 
 def video_label(ratio: str | Column) -> Column:
+    """Report label of a video asset from its ratio; unknown ratios read as vertical."""
     r = col_or(ratio)
     return (F.when(r == 1, F.lit("SQUARE VIDEO"))
             .when(r > 1, F.lit("HORIZONTAL VIDEO"))

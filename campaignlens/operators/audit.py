@@ -75,6 +75,7 @@ def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
 
 
 def creative_audit(assets_count: DataFrame, minimum: int = 3) -> DataFrame:
+    """Shortfalls against ``minimum`` of each key creative kind, and checks passed of seven."""
     shorts = {name: F.greatest(F.lit(minimum) - F.col(src), F.lit(0)).cast("bigint")
               for name, src in SHORTFALLS}
     rows = assets_count.select(
@@ -104,6 +105,7 @@ def audit_checks(budget_audit: DataFrame, bid_changes: DataFrame,
 
 
 def account_scores(checks: DataFrame) -> DataFrame:
+    """Share of checks passed per audit and account."""
     agg = checks.groupBy("audit", "account_id").agg(
         F.sum("passed").alias("passed"), F.sum("total").alias("total"))
     return agg.select("audit", "account_id",
@@ -145,6 +147,7 @@ def rank_accounts(checks: DataFrame, k: int = 3) -> DataFrame:
 
 
 def account_health_scorecard(checks: DataFrame) -> DataFrame:
+    """Per account: the score of each audit and their mean."""
     scores = account_scores(checks)
     pivot = scores.groupBy("account_id").agg(
         F.max(F.when(F.col("audit") == CAMPAIGN_AUDIT, F.col("score"))).alias("campaign_score"),
@@ -227,6 +230,7 @@ def bid_budget_export(campaign_data: DataFrame) -> DataFrame:
 
 
 def creative_coverage_export(assets_count: DataFrame) -> DataFrame:
+    """The creative-count report with readable column names."""
     return assets_count.select(
         "campaign_name", "account_name", "has_product_feed",
         F.col("dmaa_descriptions_count").alias("descriptions"),

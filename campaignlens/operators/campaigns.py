@@ -28,10 +28,12 @@ CAMPAIGN_DATA_COLUMNS = [
 
 
 def resolved_troas():
+    """First positive tROAS in campaign-then-strategy order, else 0."""
     return first_positive(*TROAS_ORDER).cast("double")
 
 
 def resolved_tcpa():
+    """First positive tCPA in the same order, in currency units, else 0."""
     return micros_to_units(first_positive(*TCPA_ORDER))
 
 

@@ -45,6 +45,7 @@ def video_id_by_asset(video_assets: DataFrame) -> DataFrame:
 
 def video_reference_ratios(references: DataFrame, video_assets: DataFrame,
                            ratios: DataFrame) -> DataFrame:
+    """Attach the video id (by asset id, across accounts) and the stored ratio to each reference."""
     by_asset = video_id_by_asset(video_assets)
     rows = (references.join(by_asset, "asset_id", "left")
             .join(ratios, "video_id", "left"))
@@ -152,6 +153,7 @@ def video_aspect_ratio(ads: DataFrame, video_assets: DataFrame, ratios: DataFram
 
 
 def account_orientation_mix(reference_ratios: DataFrame) -> DataFrame:
+    """Per account, references by orientation and the shares among known ones."""
     o = F.col("orientation")
     agg = reference_ratios.groupBy("account_id").agg(
         F.count(F.lit(1)).alias("references"),
@@ -166,11 +168,13 @@ def account_orientation_mix(reference_ratios: DataFrame) -> DataFrame:
 
 
 def unused_video_assets(video_assets: DataFrame, references: DataFrame) -> DataFrame:
+    """Library video assets that no enabled ad of the same account references."""
     used = references.select("account_id", "asset_id")
     return video_assets.join(used, ["account_id", "asset_id"], "left_anti")
 
 
 def shared_video_usage(reference_ratios: DataFrame) -> DataFrame:
+    """Distinct accounts and campaigns, and references, per resolved video."""
     return (reference_ratios.filter(F.col("video_id").isNotNull())
             .groupBy("video_id")
             .agg(F.count_distinct("account_id").alias("accounts"),

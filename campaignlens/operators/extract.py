@@ -66,6 +66,7 @@ CONVERSION_COLUMNS = [
 
 
 def in_channel(df: DataFrame) -> DataFrame:
+    """Rows of the campaign channel the reports cover."""
     return df.filter(F.col("advertising_channel_type") == CHANNEL)
 
 
@@ -98,6 +99,7 @@ def extract_ads(ad_group_ad: DataFrame) -> DataFrame:
 
 
 def extract_audience_metrics(audience_metrics: DataFrame, as_of: date) -> DataFrame:
+    """Daily audience rows of enabled campaigns in the channel and window."""
     rows = reporting_window(in_channel(audience_metrics), as_of)
     rows = rows.filter(F.col("campaign_status") == ENABLED)
     return rows.select(*AUDIENCE_COLUMNS).repartition("ag_id").distinct()
@@ -111,6 +113,7 @@ def extract_asset_metrics(asset_view: DataFrame, as_of: date) -> DataFrame:
 
 
 def extract_conversion_categories(categories: DataFrame, as_of: date) -> DataFrame:
+    """Daily conversions per action of enabled campaigns; DEFAULT and NULL categories dropped."""
     rows = reporting_window(in_channel(categories), as_of)
     rows = rows.filter((F.col("campaign_status") == ENABLED)
                        & (F.col("conversion_action_category") != "DEFAULT"))
@@ -132,6 +135,7 @@ def extract_change_events(change_event: DataFrame, as_of: date, days: int = 28)
 
 
 def extract_lookalike_criteria(criteria: DataFrame) -> DataFrame:
+    """Enabled lookalike user-list criteria; the list id is the resource name's last segment."""
     rows = criteria.filter((F.col("criterion_type") == "USER_LIST")
                            & (F.col("user_list_type") == "LOOKALIKE")
                            & (F.col("status") == ENABLED))
@@ -142,11 +146,13 @@ def extract_lookalike_criteria(criteria: DataFrame) -> DataFrame:
 
 
 def extract_video_assets(asset: DataFrame) -> DataFrame:
+    """(account, asset, video id) of video assets."""
     return (asset.filter(F.col("asset_type") == "YOUTUBE_VIDEO")
             .select("account_id", "asset_id", "video_id").distinct())
 
 
 def extract_dda_actions(conversion_action: DataFrame) -> DataFrame:
+    """Enabled conversion actions with data-driven attribution."""
     rows = conversion_action.filter((F.col("attribution_model") == "DATA_DRIVEN")
                                     & (F.col("status") == ENABLED))
     return rows.select(
@@ -158,6 +164,7 @@ def extract_dda_actions(conversion_action: DataFrame) -> DataFrame:
 
 
 def extract_customers(ads_account: DataFrame) -> DataFrame:
+    """Account names, currencies and enhanced-conversions flags, unchanged."""
     return ads_account.select("account_id", "account_name", "currency_code", "ecl_enabled")
 
 

@@ -46,6 +46,7 @@ def connected_labels(members: DataFrame, max_rounds: int = 100) -> DataFrame:
 
 
 def shared_asset_account_groups(asset: DataFrame) -> DataFrame:
+    """Accounts in components of two or more, with component id and size and shared assets."""
     members = shared_memberships(asset)
     labels = connected_labels(members)
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))

@@ -23,6 +23,7 @@ def action_id_from_resource(c: str):
 
 
 def latest_conversion_actions(categories: DataFrame) -> DataFrame:
+    """Distinct actions on each account's latest day, with the id from the resource name."""
     latest_day = categories.groupBy("account_id").agg(F.max("date").alias("date"))
     rows = categories.join(latest_day, ["account_id", "date"], "left_semi")
     return rows.select(
@@ -80,14 +81,14 @@ def account_conversion_action(settings: DataFrame, links: DataFrame, latest: Dat
     return rows.select(
         "account_id", "account_name", "ocid",
         F.coalesce(F.col("ca_name_count").cast("string"), F.lit("0")).alias("ca_name_count"),
-        F.coalesce(F.nullif(F.col("ca_category_list"), F.lit("")), F.lit("--"))
-        .alias("ca_category_list"),
+        F.coalesce(F.col("ca_category_list"), F.lit("--")).alias("ca_category_list"),
         measurement_status(F.col("ecl_enabled")).alias("ecl_status"),
         measurement_status(F.col("_dda").isNotNull()).alias("dda_conversion_action_status"),
     )
 
 
 def conversion_category_daily(categories: DataFrame) -> DataFrame:
+    """Daily conversions, distinct actions and campaigns per account and category."""
     return (categories.groupBy("account_id", "date", "conversion_action_category")
             .agg(F.sum("number_of_conversions").alias("conversions"),
                  F.count_distinct("conversion_action").alias("actions"),

@@ -65,6 +65,7 @@ def asset_field(c: str = "asset_type_inferred"):
 
 
 def field_label(c: str = "field"):
+    """Readable label of an asset field type; unknown types pass through."""
     expr = None
     for field, label in FIELD_LABELS.items():
         expr = (F.when(F.col(c) == field, F.lit(label)) if expr is None
@@ -112,6 +113,7 @@ def relabel_video_assets(report: DataFrame, labels: DataFrame) -> DataFrame:
 
 
 def audience_type_performance(audience: DataFrame) -> DataFrame:
+    """Delivery, cost and conversions per account and audience type; ratios from the sums."""
     agg = audience.groupBy("account_id", "audience_type").agg(
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
         F.sum("cost").alias("_cost"), F.sum("conversions").alias("conversions"),
@@ -124,6 +126,7 @@ def audience_type_performance(audience: DataFrame) -> DataFrame:
 
 
 def asset_label_performance(report: DataFrame) -> DataFrame:
+    """Totals per account and label from the asset report, CTR from the sums."""
     agg = report.groupBy("account_id", "asset_type_inferred").agg(
         F.count_distinct("asset_id").alias("assets"),
         F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),

@@ -64,6 +64,7 @@ def table_quality(df: DataFrame, name: str, as_of: date) -> DataFrame:
 
 
 def raw_quality_report(raw, as_of: date) -> DataFrame:
+    """One row per table and applicable check."""
     frames = [table_quality(raw[name], name, as_of) for name in RAW_SCHEMAS]
     out = frames[0]
     for f in frames[1:]:

@@ -30,6 +30,7 @@ def account_daily_spend_usd(settings: DataFrame, customers: DataFrame,
 
 
 def budget_limited_share(settings: DataFrame) -> DataFrame:
+    """Per campaign: days, days limited by budget and cost over budget on budgeted days."""
     limited = F.coalesce(F.col("bidding_strategy_system_status") == "LIMITED_BY_BUDGET",
                          F.lit(False))
     budgeted = F.col("budget_amount") > 0
@@ -71,6 +72,7 @@ def spend_at_month_rate(settings: DataFrame, customers: DataFrame, history: Data
 
 
 def campaign_efficiency(settings: DataFrame, targets: DataFrame) -> DataFrame:
+    """Realised CPA and ROAS per campaign next to its resolved targets."""
     agg = settings.groupBy("account_id", "campaign_id").agg(
         F.sum("cost").alias("_cost"), F.sum("conversions").alias("conversions"),
         F.sum("conversions_value").alias("conversions_value"))
@@ -102,6 +104,7 @@ def weekly_cost_change(settings: DataFrame) -> DataFrame:
 
 
 def unmapped_account_activity(settings: DataFrame, ocid_mapping: DataFrame) -> DataFrame:
+    """Accounts with spend but no link id, which link-joined reports drop."""
     mapped = ocid_mapping.select(F.col("customer_id").alias("account_id"))
     agg = (settings.join(mapped, "account_id", "left_anti")
            .groupBy("account_id")

@@ -60,6 +60,7 @@ def land_extracts(spark: SparkSession, root: str, out_root: str,
 
 
 def export_landing(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Land every extract for ``as_of`` under the warehouse; rows written per table."""
     out_root = f"{warehouse_root(spark)}/landing"
     return _row_counts(spark, land_extracts(spark, root, out_root, as_of), "table_name")
 
@@ -89,6 +90,7 @@ def refresh_reports(spark: SparkSession, root: str, out_root: str,
 
 def daily_report_refresh(spark: SparkSession, root: str,
                          as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Build and publish the six reports for ``as_of``; rows published per report."""
     out_root = f"{warehouse_root(spark)}/reports"
     return _row_counts(spark, refresh_reports(spark, root, out_root, as_of), "report_name")
 
@@ -110,6 +112,7 @@ def refresh_exchange_rates(spark: SparkSession, payloads: DataFrame, out_root: s
 
 
 def exchange_rate_refresh(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the current exchange-rate table from the stored rate payloads."""
     inputs = ReportInputs(spark, root)
     return refresh_exchange_rates(spark, inputs.raw["fetched_payloads"],
                                   f"{warehouse_root(spark)}/reference")
@@ -161,7 +164,7 @@ def video_enrichment_run(spark: SparkSession, root: str, fetch=None,
 
 
 def _stored_responses(spark: SparkSession, path: str) -> DataFrame | None:
-    fs, hpath, _ = sinks._fs(spark, path)
+    fs, hpath, _ = sinks.filesystem(spark, path)
     if not fs.exists(hpath):
         return None
     return spark.read.schema(RAW_SCHEMAS["fetched_payloads"]).parquet(path)
@@ -179,12 +182,14 @@ def insight_generation_run(spark: SparkSession, root: str,
 
 def creative_coverage_export(spark: SparkSession, root: str,
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the creative-coverage extract as CSV and return its rows."""
     rows = audit.creative_coverage_export(ReportInputs(spark, root, as_of).assets_count())
     sinks.export_csv(rows, f"{warehouse_root(spark)}/exports", "creative_coverage")
     return rows
 
 
 def bid_budget_export(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Write the bid and budget extract as CSV, newest date first, and return its rows."""
     rows = audit.bid_budget_export(ReportInputs(spark, root, as_of).campaign_data)
     sinks.export_csv(rows, f"{warehouse_root(spark)}/exports", "bid_budget")
     return rows

@@ -13,4 +13,5 @@ SQL_DIR = Path(__file__).with_name("sql")
 
 
 def oracle_sql_texts() -> dict[str, str]:
+    """Query name → reference SQL text."""
     return {p.stem: p.read_text() for p in sorted(SQL_DIR.glob("*.sql"))}

@@ -1,3 +1,4 @@
+-- Per linked account: recent actions, categories, enhanced-conversion and attribution status.
 WITH cc AS (
   SELECT DISTINCT date, account_id, campaign_id, conversion_action_category, conversion_action_name,
          conversion_action, number_of_conversions
@@ -25,7 +26,7 @@ WITH cc AS (
 )
 SELECT a.account_id, a.account_name, links.ocid,
   COALESCE(CAST(summ.n AS VARCHAR), '0') AS ca_name_count,
-  COALESCE(NULLIF(summ.cats, ''), '--') AS ca_category_list,
+  COALESCE(summ.cats, '--') AS ca_category_list,
   CASE WHEN acc.ecl_enabled THEN 'ENABLED' ELSE 'DISABLED' END AS ecl_status,
   CASE WHEN dda_acc.account_id IS NOT NULL THEN 'ENABLED' ELSE 'DISABLED' END AS dda_conversion_action_status
 FROM (SELECT DISTINCT account_id, account_name FROM s) a

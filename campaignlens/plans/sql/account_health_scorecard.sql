@@ -1,3 +1,4 @@
+-- Per account: share of audit checks passed per audit and overall.
 WITH cd AS (
 WITH s AS (
   SELECT DISTINCT * EXCLUDE (advertising_channel_type, campaign_status) FROM campaign_settings

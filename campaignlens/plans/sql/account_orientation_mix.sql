@@ -1,3 +1,4 @@
+-- Per account, counts and shares of video references by orientation.
 WITH ads AS (
   SELECT DISTINCT aga_id, aga_type, account_id, campaign_id, ag_id, campaign_name, cc_config, cc_strategy,
          dmaa_descriptions, aga_headlines,

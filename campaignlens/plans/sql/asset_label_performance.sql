@@ -1,3 +1,4 @@
+-- Per account and asset label: totals and click-through rate from the asset report.
 WITH am AS (
   SELECT DISTINCT date, impressions, conversions, conversions_value, clicks, ctr, cost, campaign_id,
          campaign_name, asset_type_inferred, account_id, account_name, asset_id, image_url

@@ -1,3 +1,4 @@
+-- The audience report with account, campaign and audience names masked.
 WITH ap AS (
 WITH aud AS (
   SELECT DISTINCT date, campaign_id, account_id, ag_id, impressions, clicks, cost, conversions,

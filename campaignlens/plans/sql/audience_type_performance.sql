@@ -1,3 +1,4 @@
+-- Per account and audience type: delivery, cost, conversions, CTR and CPA.
 WITH aud AS (
   SELECT DISTINCT date, campaign_id, account_id, ag_id, impressions, clicks, cost, conversions,
          conversions_value, vt_conversions, roas, criterion_id, audience_type, audience_name

@@ -1,3 +1,4 @@
+-- Per campaign: latest daily budget in USD against 100, and the lookalike flag.
 WITH cd AS (
 WITH s AS (
   SELECT DISTINCT * EXCLUDE (advertising_channel_type, campaign_status) FROM campaign_settings

@@ -1,3 +1,4 @@
+-- Each campaign's settings on its latest exported day.
 WITH r AS (
   SELECT DISTINCT * FROM campaign_settings WHERE advertising_channel_type = 'DEMAND_GEN'
 ), m AS (SELECT campaign_id, min(date) AS first_date, max(date) AS latest_date FROM r GROUP BY campaign_id)

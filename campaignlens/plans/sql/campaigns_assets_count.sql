@@ -1,3 +1,4 @@
+-- Creative counts, video orientation counts and flags per linked campaign.
 WITH ads AS (
   SELECT DISTINCT aga_id, aga_type, account_id, campaign_id, ag_id, campaign_name, cc_config, cc_strategy,
          dmaa_descriptions, aga_headlines,

@@ -1,3 +1,4 @@
+-- Distinct recent action names and sorted categories per account with settings.
 WITH cc AS (
   SELECT DISTINCT date, account_id, campaign_id, conversion_action_category, conversion_action_name,
          conversion_action, number_of_conversions

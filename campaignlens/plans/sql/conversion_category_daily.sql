@@ -1,3 +1,4 @@
+-- Daily conversions, actions and campaigns per account and category.
 WITH cc AS (
   SELECT DISTINCT date, account_id, campaign_id, conversion_action_category, conversion_action_name,
          conversion_action, number_of_conversions

@@ -1,3 +1,4 @@
+-- Summed text and image list sizes per campaign of enabled ads.
 WITH ads AS (
   SELECT DISTINCT aga_id, aga_type, account_id, campaign_id, ag_id, campaign_name, cc_config, cc_strategy,
          dmaa_descriptions, aga_headlines,

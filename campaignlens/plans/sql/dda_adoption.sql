@@ -1,3 +1,4 @@
+-- Pairs of data-driven actions and latest-day actions matching on action id, per account.
 WITH cc AS (
   SELECT DISTINCT date, account_id, campaign_id, conversion_action_category, conversion_action_name,
          conversion_action, number_of_conversions

@@ -1,3 +1,4 @@
+-- Videos whose latest stored lookup failed or gave no usable size.
 WITH v AS (
   SELECT *, row_number() OVER (PARTITION BY request_key ORDER BY fetched_at DESC) AS rn,
          count(*) OVER (PARTITION BY request_key) AS attempts

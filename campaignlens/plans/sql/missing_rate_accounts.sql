@@ -1,3 +1,4 @@
+-- Accounts with spend whose currency has no usable exchange rate.
 WITH s AS (
   SELECT DISTINCT * EXCLUDE (advertising_channel_type, campaign_status) FROM campaign_settings
   WHERE advertising_channel_type = 'DEMAND_GEN' AND date BETWEEN DATE '2027-01-01' - INTERVAL 90 DAY AND DATE '2027-01-01' - INTERVAL 1 DAY

@@ -1,3 +1,4 @@
+-- Validation counts over the landed exports, every applicable check listed.
 SELECT 'ads_account' AS table_name, 'exact_repeat' AS check_name, (SELECT count(*) FROM ads_account) AS total_rows, (SELECT count(*) FROM ads_account) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ads_account)) AS bad_rows
 UNION ALL
 SELECT 'ocid_mapping' AS table_name, 'exact_repeat' AS check_name, (SELECT count(*) FROM ocid_mapping) AS total_rows, (SELECT count(*) FROM ocid_mapping) - (SELECT count(*) FROM (SELECT DISTINCT * FROM ocid_mapping)) AS bad_rows

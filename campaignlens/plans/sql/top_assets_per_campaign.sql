@@ -1,3 +1,4 @@
+-- The three assets with most conversions per campaign.
 WITH am AS (
   SELECT DISTINCT date, impressions, conversions, conversions_value, clicks, ctr, cost, campaign_id,
          campaign_name, asset_type_inferred, account_id, account_name, asset_id, image_url

@@ -65,4 +65,5 @@ def warehouse_root(spark: SparkSession) -> str:
 
 
 def new_run_id() -> str:
+    """A short random id for one run's folders."""
     return uuid.uuid4().hex[:12]

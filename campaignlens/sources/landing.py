@@ -13,6 +13,7 @@ class SchemaMismatch(ValueError):
 
 
 def table_path(root: str, name: str) -> str:
+    """Path of a landed export under ``root``."""
     return f"{root.rstrip('/')}/{name}.parquet"
 
 

@@ -22,13 +22,16 @@ from campaignlens.session import new_run_id
 MARKER = "_SUCCESS"
 
 
-def _fs(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or an object
+    store), with the path and the JVM handle for building further paths."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def new_version() -> str:
+    """A sortable, unique version folder name."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
     return f"v-{stamp}-{new_run_id()}"
 
@@ -49,7 +52,7 @@ def publish_table(df: DataFrame, root: str, name: str,
 def current_version_path(spark: SparkSession, root: str, name: str) -> str | None:
     """The newest committed version of ``name``, or None."""
     table_dir = f"{root.rstrip('/')}/{name}"
-    fs, hpath, jvm = _fs(spark, table_dir)
+    fs, hpath, jvm = filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return None
     versions = sorted((s.getPath().getName() for s in fs.listStatus(hpath)
@@ -62,6 +65,7 @@ def current_version_path(spark: SparkSession, root: str, name: str) -> str | Non
 
 
 def read_published(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """The current version of a published table."""
     path = current_version_path(spark, root, name)
     if path is None:
         raise FileNotFoundError(f"table {name} has not been published under {root}")

@@ -39,13 +39,14 @@ def read_stream(spark: SparkSession, root: str, name: str,
     reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    fs, hpath, _ = sinks._fs(spark, path)
+    fs, hpath, _ = sinks.filesystem(spark, path)
     if fs.exists(hpath) and fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
 def change_counts_stream(changes: DataFrame) -> DataFrame:
+    """Distinct channel update edits counted per account, campaign and day."""
     rows = changes.filter((F.col("resource_change_operation") == "UPDATE")
                           & (F.col("advertising_channel_type") == CHANNEL)
                           & (F.col("campaign_status") == ENABLED))
@@ -55,6 +56,7 @@ def change_counts_stream(changes: DataFrame) -> DataFrame:
 
 
 def asset_totals_stream(asset_view: DataFrame) -> DataFrame:
+    """Distinct channel asset rows summed per account and day."""
     rows = asset_view.filter(F.col("advertising_channel_type") == CHANNEL)
     return (rows.dropDuplicates()
             .groupBy("account_id", "date")
@@ -78,7 +80,7 @@ def _batch_writer(out_root: str, name: str):
 def _committed(spark: SparkSession, table_dir: str, accept) -> list[str]:
     """Committed batch folders under ``table_dir`` whose name passes ``accept``,
     newest first."""
-    fs, hpath, jvm = sinks._fs(spark, table_dir)
+    fs, hpath, jvm = sinks.filesystem(spark, table_dir)
     if not fs.exists(hpath):
         return []
     names = sorted((s.getPath().getName() for s in fs.listStatus(hpath)
@@ -89,6 +91,7 @@ def _committed(spark: SparkSession, table_dir: str, accept) -> list[str]:
 
 
 def latest_batch(spark: SparkSession, out_root: str, name: str) -> str | None:
+    """The newest committed result folder of a stream job, or None."""
     table_dir = f"{out_root.rstrip('/')}/{name}"
     done = _committed(spark, table_dir, lambda n: True)
     return f"{table_dir}/{done[0]}" if done else None
