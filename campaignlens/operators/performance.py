@@ -189,3 +189,40 @@ def check_reconciliation(reconciled: DataFrame, tolerance: float = 1e-6) -> Data
     if n:
         raise ReconciliationError(f"{n} mapped account(s) do not reconcile")
     return reconciled
+
+
+def lookalike_audience_performance(audience: DataFrame, lookalikes: DataFrame) -> DataFrame:
+    """Per account, delivery and cost of audience rows on lookalike criteria
+    against all other criteria, with CTR and CPA from the sums: evidence for
+    the lookalike best-practice rule. Criteria match on id alone."""
+    looks = lookalikes.select("criterion_id").distinct().withColumn("_look", F.lit(True))
+    kind = F.when(F.col("_look").isNotNull(), F.lit("lookalike")).otherwise(F.lit("other"))
+    agg = (audience.join(looks, "criterion_id", "left")
+           .groupBy("account_id", kind.alias("audience_kind"))
+           .agg(F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                F.sum("cost").alias("_cost"), F.sum("conversions").alias("conversions")))
+    cost = micros_to_units("_cost")
+    return agg.select("account_id", "audience_kind", "impressions", "clicks", cost.alias("cost"),
+                      "conversions",
+                      safe_ratio(F.col("clicks").cast("double"), "impressions").alias("ctr"),
+                      safe_ratio(cost, "conversions").alias("cpa"))
+
+
+def asset_weekly_ctr_trend(asset_metrics: DataFrame) -> DataFrame:
+    """Weekly impressions, clicks and CTR per (campaign, asset), with the CTR
+    change against the previous calendar week: a creative-fatigue signal. The
+    previous week is an equi-join on ``week_start - 7``, so a gap week gives
+    NULL."""
+    weekly = (asset_metrics
+              .groupBy("campaign_id", "asset_id",
+                       F.date_trunc("week", "date").cast("date").alias("week_start"))
+              .agg(F.max("account_id").alias("account_id"),
+                   F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"))
+              .withColumn("ctr", safe_ratio(F.col("clicks").cast("double"), "impressions")))
+    prev = weekly.select("campaign_id", "asset_id",
+                         F.date_add("week_start", 7).alias("week_start"),
+                         F.col("ctr").alias("previous_ctr"))
+    rows = weekly.join(prev, ["campaign_id", "asset_id", "week_start"], "left")
+    return rows.select("campaign_id", "asset_id", "week_start", "account_id", "impressions",
+                       "clicks", "ctr", "previous_ctr",
+                       (F.col("ctr") - F.col("previous_ctr")).alias("ctr_change"))

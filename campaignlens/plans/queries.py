@@ -367,3 +367,14 @@ def audience_name_masking(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
                             {"account_name": audit.ACCOUNT_FILLER,
                              "audience_name": audit.ACCOUNT_FILLER,
                              "campaign_name": audit.CAMPAIGN_FILLER})
+
+
+def lookalike_audience_performance(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Per account, lookalike audiences against all others: delivery, cost, CTR and CPA."""
+    i = _inputs(spark, root, as_of)
+    return performance.lookalike_audience_performance(i.audience, i.lookalikes)
+
+
+def asset_weekly_ctr_trend(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Weekly CTR per campaign asset with its change against the previous week."""
+    return performance.asset_weekly_ctr_trend(_inputs(spark, root, as_of).asset_metrics)
