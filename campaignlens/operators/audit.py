@@ -42,6 +42,30 @@ def bid_budget_audit(campaign_data: DataFrame, min_budget: float = 100.0) -> Dat
         F.coalesce(F.col("has_lookalike"), F.lit(False)).alias("has_lookalike"))
 
 
+def bid_budget_audit_from_extracts(settings: DataFrame, customers: DataFrame, rates: DataFrame,
+                                   lookalike_campaigns: DataFrame,
+                                   min_budget: float = 100.0) -> DataFrame:
+    """The same audit computed without building the daily report: each
+    campaign's latest day and budget are aggregated from the extract first,
+    and only those per-campaign rows meet the rates and the lookalike list.
+    The report's USD budget is micros ÷ 1e6 ÷ the account's single rate and its
+    lookalike flag is constant per campaign, so the results are equal."""
+    from campaignlens.operators.campaigns import account_rates, to_usd
+
+    per_campaign = settings.groupBy("account_id", "campaign_id").agg(
+        F.max("date").alias("latest_date"),
+        F.max_by("budget_amount", "date").alias("budget_amount"))
+    money = account_rates(customers, rates).select("account_id", "rate")
+    looks = lookalike_campaigns.select("campaign_id").withColumn("_look", F.lit(True))
+    rows = (per_campaign.join(money, "account_id", "left")
+            .join(looks, "campaign_id", "left")
+            .withColumn("latest_budget_usd", to_usd("budget_amount")))
+    return rows.select(
+        "account_id", "campaign_id", "latest_date", "latest_budget_usd",
+        (F.col("latest_budget_usd") >= F.lit(float(min_budget))).alias("budget_ok"),
+        F.col("_look").isNotNull().alias("has_lookalike"))
+
+
 def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
                                 max_change: float = 0.15, learning: float = 50.0) -> DataFrame:
     """Target moves beyond ``max_change`` made before ``learning`` conversions.

@@ -121,8 +121,11 @@ class ReportInputs:
         return creatives.video_asset_labels(self.reference_ratios)
 
     def assets_count(self, campaign_data: DataFrame | None = None) -> DataFrame:
+        """Creative counts per campaign. The feed flags come from the published
+        campaign report when one is given; otherwise from the settings extract,
+        whose rows carry the same names and feed fields one to one."""
         return creatives.campaigns_assets_count(
-            self.ads, campaign_data if campaign_data is not None else self.campaign_data,
+            self.ads, campaign_data if campaign_data is not None else self.settings,
             self.links, self.video_counts)
 
     @cached_property
@@ -149,9 +152,14 @@ class ReportInputs:
                                               self.labels)
 
     # Audit ----------------------------------------------------------------
+    @cached_property
+    def lookalike_campaigns(self) -> DataFrame:
+        return campaigns.lookalike_campaigns(self.audience, self.lookalikes)
+
     @cached_property
     def budget_audit(self) -> DataFrame:
-        return audit.bid_budget_audit(self.campaign_data)
+        return audit.bid_budget_audit_from_extracts(self.settings, self.customers, self.rates,
+                                                    self.lookalike_campaigns)
 
     @cached_property
     def bid_changes(self) -> DataFrame:

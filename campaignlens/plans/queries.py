@@ -329,7 +329,9 @@ def raw_quality_report(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def bid_budget_audit(spark, root, as_of=DEFAULT_AS_OF, min_budget: float = 100.0) -> DataFrame:
     """Per campaign: latest budget against the minimum, and the lookalike flag."""
-    return audit.bid_budget_audit(_inputs(spark, root, as_of).campaign_data, min_budget)
+    i = _inputs(spark, root, as_of)
+    return audit.bid_budget_audit_from_extracts(i.settings, i.customers, i.rates,
+                                                i.lookalike_campaigns, min_budget)
 
 
 def learning_period_bid_changes(spark, root, as_of=DEFAULT_AS_OF, max_change: float = 0.15,

@@ -19,11 +19,9 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "64MB",
-    # Size shuffle partitions by bytes, not by core count: with a generous
-    # spark.sql.shuffle.partitions on the cluster, adaptive execution merges
-    # partitions up to this size.
+    # With a generous spark.sql.shuffle.partitions on the cluster, adaptive
+    # execution merges small shuffle partitions towards this size.
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256MB",
-    "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.files.maxPartitionBytes": "256MB",
     "spark.ui.enabled": "false",
