@@ -78,16 +78,19 @@ def assets_performance(asset_metrics: DataFrame, video_assets: DataFrame, links:
     """Asset metrics per account, campaign, day, asset and field type, with a
     preview URL, a readable type label and the link id. Video assets used by
     enabled ads carry their orientation label instead of the field label."""
-    videos = video_id_by_asset(video_assets)
-    rows = (asset_metrics.withColumn("field", asset_field())
-            .join(videos, "asset_id", "left"))
+    # The video id is a function of the asset id (one per asset), so grouping
+    # first and attaching it afterwards gives the same groups: the aggregate
+    # then runs on the extract's own partitioning, and only the aggregated
+    # rows meet the video lookup.
     keys = ["account_id", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
-            "video_id", "image_url", "field"]
-    agg = rows.groupBy(*keys).agg(
-        F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-        F.sum("conversions").alias("conversions"),
-        F.sum("conversions_value").alias("conversions_value"),
-        F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost"))
+            "image_url", "field"]
+    agg = (asset_metrics.withColumn("field", asset_field())
+           .groupBy(*keys).agg(
+               F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+               F.sum("conversions").alias("conversions"),
+               F.sum("conversions_value").alias("conversions_value"),
+               F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost"))
+           .join(video_id_by_asset(video_assets), "asset_id", "left"))
     linked = attach_link_ids(agg, links, "inner")
     preview = (F.when(F.col("field") == "YOUTUBE_VIDEO",
                       F.concat(F.lit(PREVIEW_PREFIX), F.col("video_id"), F.lit(PREVIEW_SUFFIX)))
