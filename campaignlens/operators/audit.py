@@ -70,11 +70,12 @@ def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
                                 max_change: float = 0.15, learning: float = 50.0) -> DataFrame:
     """Target moves beyond ``max_change`` made before ``learning`` conversions.
 
-    Windows are per campaign, whose rows are bounded by the reporting window,
-    so no large group lands in one task."""
-    by_campaign = Window.partitionBy("campaign_id").orderBy("date")
+    Windows are per campaign (keyed by account and campaign, the extract's own
+    partitioning; a campaign belongs to one account), whose rows are bounded
+    by the reporting window, so no large group lands in one task."""
+    by_campaign = Window.partitionBy("account_id", "campaign_id").orderBy("date")
     conv = settings.select(
-        "campaign_id", "date",
+        "account_id", "campaign_id", "date",
         F.coalesce(F.sum("conversions").over(
             by_campaign.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
         .alias("conversions_before"))
@@ -85,12 +86,12 @@ def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
             F.struct(F.lit("tcpa").alias("target_type"), F.col("tcpa").alias("target"))))
         .alias("t")).select("account_id", "campaign_id", "date", "t.target_type", "t.target")
     active = targets.filter(F.col("target") != 0)
-    w = Window.partitionBy("campaign_id", "target_type").orderBy("date")
+    w = Window.partitionBy("account_id", "campaign_id", "target_type").orderBy("date")
     moves = (active.withColumn("previous_target", F.lag("target").over(w))
              .filter(F.col("previous_target").isNotNull()
                      & (F.col("target") != F.col("previous_target")))
              .withColumn("change_ratio", F.col("target") / F.col("previous_target") - 1))
-    flagged = (moves.join(conv, ["campaign_id", "date"], "left")
+    flagged = (moves.join(conv, ["account_id", "campaign_id", "date"], "left")
                .filter((F.abs("change_ratio") > F.lit(max_change))
                        & (F.col("conversions_before") < F.lit(float(learning)))))
     return flagged.select("account_id", "campaign_id", "date", "target_type", "previous_target",

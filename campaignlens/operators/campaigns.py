@@ -101,27 +101,44 @@ def to_usd(micros_col: str, rate_col: str = "rate"):
     return safe_ratio(micros_to_units(micros_col), rate_col)
 
 
+def campaign_attributes(settings: DataFrame, ads: DataFrame, audience: DataFrame,
+                        lookalikes: DataFrame, changes: DataFrame, customers: DataFrame,
+                        links: DataFrame, rates: DataFrame) -> DataFrame:
+    """Everything the campaign report adds to a daily row, gathered into one
+    row per (account, campaign): resolved targets, channel label, lookalike
+    flag, the account's rate and link id, and the campaign's daily edit counts
+    as a date → count map (at most one entry per day of the 28-day change
+    window). The daily rows then need a single join."""
+    targets = campaign_targets(daily_bid_targets(settings))
+    channels = campaign_channel_coverage(ads)
+    looks = lookalike_campaigns(audience, lookalikes).withColumn("_look", F.lit(True))
+    edits = (daily_change_counts(changes)
+             .groupBy("account_id", "campaign_id")
+             .agg(F.map_from_entries(F.collect_list(F.struct("change_date", "change_count")))
+                  .alias("_edits")))
+    money = account_rates(customers, rates).select("account_id", "rate")
+    per_campaign = (targets
+                    .join(channels, "campaign_id", "left")
+                    .join(looks, "campaign_id", "left")
+                    .join(edits, ["account_id", "campaign_id"], "left")
+                    .join(money, "account_id", "left"))
+    return attach_link_ids(per_campaign, links, "left")
+
+
 def campaign_data(settings: DataFrame, ads: DataFrame, audience: DataFrame,
                   lookalikes: DataFrame, changes: DataFrame, customers: DataFrame,
                   links: DataFrame, rates: DataFrame) -> DataFrame:
     """The flagship campaign × day report.
 
     ``settings``, ``ads``, ``audience`` and ``changes`` are the extracts;
-    ``links`` the distinct link ids; ``rates`` the current snapshot.
+    ``links`` the distinct link ids; ``rates`` the current snapshot. The daily
+    rows, already partitioned by (account, campaign) for their de-duplication,
+    meet the per-campaign attributes in one join on those same keys, so the
+    large side is not shuffled again whatever join strategy runs.
     """
-    targets = campaign_targets(daily_bid_targets(settings))
-    channels = campaign_channel_coverage(ads)
-    edits = daily_change_counts(changes).withColumnRenamed("change_date", "date")
-    looks = lookalike_campaigns(audience, lookalikes).withColumn("_look", F.lit(True))
-    money = account_rates(customers, rates).select("account_id", "rate")
-
-    joined = (settings
-              .join(targets, ["account_id", "campaign_id"], "left")
-              .join(edits, ["account_id", "campaign_id", "date"], "left")
-              .join(channels, "campaign_id", "left")
-              .join(looks, "campaign_id", "left")
-              .join(money, "account_id", "left"))
-    joined = attach_link_ids(joined, links, "left")
+    attrs = campaign_attributes(settings, ads, audience, lookalikes, changes, customers, links,
+                                rates)
+    joined = settings.join(attrs, ["account_id", "campaign_id"], "left")
     return joined.select(
         "date", "account_id", "account_name", "campaign_id", "campaign_name",
         "bidding_strategy", "shopping_disable_product_feed", "shopping_merchant_id",
@@ -129,7 +146,7 @@ def campaign_data(settings: DataFrame, ads: DataFrame, audience: DataFrame,
         "troas", "tcpa",
         to_usd("cost").alias("cost"),
         "conversions", "ocid",
-        F.col("change_count").alias("change_count_by_date"),
+        F.try_element_at("_edits", F.col("date")).alias("change_count_by_date"),
         "selected_channels",
         yes_no(F.col("_look").isNotNull()).alias("has_lookalike_audience"),
         budget_limited_flag().alias("is_limited_by_budget"),

@@ -9,8 +9,8 @@ Removing repeats costs one shuffle per fact table. Each fact extract is
 hash-partitioned on a few columns before its ``distinct``, chosen so that
 the same exchange also satisfies the grouping, windows and joins that
 follow (a hash partitioning on a subset of the keys clusters every superset
-of them): campaign days by campaign, audience rows by ad group, asset rows
-by (campaign, date, asset). The columns are fine-grained enough that one
+of them): campaign days by (account, campaign), audience rows by ad group,
+asset rows by (campaign, date, asset). The columns are fine-grained enough that one
 large account or one widely used asset does not land in a single task.
 """
 
@@ -86,7 +86,7 @@ def eligible_accounts(campaign_settings: DataFrame) -> DataFrame:
 def extract_campaign_settings(campaign_settings: DataFrame, as_of: date) -> DataFrame:
     """Daily settings and metrics in the channel and window, whatever the status."""
     rows = reporting_window(in_channel(campaign_settings), as_of)
-    return rows.select(*SETTINGS_COLUMNS).repartition("campaign_id").distinct()
+    return rows.select(*SETTINGS_COLUMNS).repartition("account_id", "campaign_id").distinct()
 
 
 def extract_ads(ad_group_ad: DataFrame) -> DataFrame:
