@@ -78,29 +78,30 @@ def assets_performance(asset_metrics: DataFrame, video_assets: DataFrame, links:
     """Asset metrics per account, campaign, day, asset and field type, with a
     preview URL, a readable type label and the link id. Video assets used by
     enabled ads carry their orientation label instead of the field label."""
-    # The video id is a function of the asset id (one per asset), so grouping
-    # first and attaching it afterwards gives the same groups: the aggregate
-    # then runs on the extract's own partitioning, and only the aggregated
-    # rows meet the video lookup.
+    # The video id and the orientation label are functions of the asset id, so
+    # the rows are grouped first, on the extract's own partitioning, and then
+    # meet one per-asset table in a single join.
     keys = ["account_id", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
             "image_url", "field"]
+    per_asset = (video_id_by_asset(video_assets)
+                 .join(labels.select("asset_id", F.col("label").alias("_video_label")),
+                       "asset_id", "full"))
     agg = (asset_metrics.withColumn("field", asset_field())
            .groupBy(*keys).agg(
                F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
                F.sum("conversions").alias("conversions"),
                F.sum("conversions_value").alias("conversions_value"),
-               F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost"))
-           .join(video_id_by_asset(video_assets), "asset_id", "left"))
-    linked = attach_link_ids(agg, links, "inner")
+               F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost")))
+    linked = attach_link_ids(agg, links, "inner").join(per_asset, "asset_id", "left")
     preview = (F.when(F.col("field") == "YOUTUBE_VIDEO",
                       F.concat(F.lit(PREVIEW_PREFIX), F.col("video_id"), F.lit(PREVIEW_SUFFIX)))
                .otherwise(F.col("image_url")))
-    report = linked.select(
+    return linked.select(
         "account_id", "ocid", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
-        preview.alias("image_url"), field_label().alias("asset_type_inferred"),
+        preview.alias("image_url"),
+        F.coalesce(F.col("_video_label"), field_label()).alias("asset_type_inferred"),
         "impressions", "clicks", "conversions", "conversions_value", "ctr",
         micros_to_units("cost").alias("cost"))
-    return relabel_video_assets(report, labels)
 
 
 def relabel_video_assets(report: DataFrame, labels: DataFrame) -> DataFrame:

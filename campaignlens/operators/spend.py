@@ -62,11 +62,17 @@ def rate_calendar(history: DataFrame, until: date) -> DataFrame:
 
 def spend_at_month_rate(settings: DataFrame, customers: DataFrame, history: DataFrame,
                         until: date) -> DataFrame:
-    """Daily campaign cost in USD at the snapshot in force on that day."""
+    """Daily campaign cost in USD at the snapshot in force on that day.
+
+    The rate calendar holds one row per (currency code, day) from the first
+    snapshot to ``until``: bounded by the codes in a payload times the days of
+    rate history, whatever the number of cost rows, so it is broadcast and the
+    cost rows are never shuffled by currency (a few currencies carry most
+    rows)."""
     calendar = rate_calendar(history, until).withColumnRenamed("target_currency", "currency_code")
     rows = (settings.select("date", "account_id", "campaign_id", "cost")
             .join(customers.select("account_id", "currency_code"), "account_id", "left")
-            .join(calendar, ["currency_code", "date"], "left"))
+            .join(F.broadcast(calendar), ["currency_code", "date"], "left"))
     return rows.select("date", "account_id", "campaign_id", "rate_date",
                        to_usd("cost").alias("cost_usd"))
 
