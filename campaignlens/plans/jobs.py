@@ -115,7 +115,7 @@ def exchange_rate_refresh(spark: SparkSession, root: str) -> DataFrame:
     """Refresh the current exchange-rate table from the stored rate payloads."""
     inputs = ReportInputs(spark, root)
     return refresh_exchange_rates(spark, inputs.raw["fetched_payloads"],
-                                  f"{warehouse_root(spark)}/reference")
+                                  f"{warehouse_root(spark)}/rates")
 
 
 def enrich_published_reports(spark: SparkSession, inputs: ReportInputs, out_root: str) -> None:

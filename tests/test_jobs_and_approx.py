@@ -103,7 +103,7 @@ def test_rate_refresh_keeps_previous_snapshot_when_nothing_parses(spark, tmp_pat
 
     from rawdata import rate_payload
 
-    out = str(tmp_path / "reference")
+    out = str(tmp_path / "rates")
     good = write_tables({"fetched_payloads": [rate_payload({"eur": 0.5})]})
     payloads = spark.read.parquet(f"{good}/fetched_payloads.parquet")
     assert jobs.refresh_exchange_rates(spark, payloads, out).count() == 1
