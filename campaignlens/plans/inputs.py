@@ -30,6 +30,17 @@ class ReportInputs:
         self.as_of = as_of
         self.raw = RawTables(spark, root, validate=validate)
 
+    def materialize(self, *names: str) -> "ReportInputs":
+        """Compute the named intermediates once and keep them as reliable
+        checkpoints in the shared checkpoint folder, so that a job building
+        several reports shuffles each shared extract once, and a lost
+        executor recomputes from the checkpoint rather than from the raw
+        exports. The checkpoint keeps each extract's partitioning."""
+        checkpoint_root(self.spark)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint()
+        return self
+
     # Extracts -------------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:

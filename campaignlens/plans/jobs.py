@@ -70,8 +70,9 @@ def refresh_reports(spark: SparkSession, root: str, out_root: str,
     """Build and publish the six report tables for ``as_of``.
 
     The creative-count report is built from the campaign report as published
-    in this run, so the two always agree."""
-    inputs = ReportInputs(spark, root, as_of)
+    in this run, so the two always agree. Extracts that several reports share
+    are materialised once first."""
+    inputs = ReportInputs(spark, root, as_of).materialize("settings", "ads", "audience")
     paths = {"campaign_data": sinks.publish_table(inputs.campaign_data, out_root,
                                                    "campaign_data")}
     published = spark.read.parquet(paths["campaign_data"])
