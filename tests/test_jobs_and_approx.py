@@ -265,3 +265,25 @@ def test_enrichment_fetches_only_missing_videos_once(spark, tmp_path):
     assert spark.read.parquet(log).count() == pending
     jobs.video_enrichment_run(spark, folder, fetch=_fake_fetch, response_log=log).collect()
     assert spark.read.parquet(log).count() == pending
+
+
+def test_asset_stream_totals_survive_restart(spark, tmp_path):
+    src = pq.read_table(f"{data_dir('sf0.01')}/adgroupad_asset_view.parquet")
+    landing = tmp_path / "landing" / "adgroupad_asset_view.parquet"
+    landing.mkdir(parents=True)
+    n = src.num_rows
+    # Later arrivals overlap earlier ones, so repeats cross batches and restarts.
+    chunks = [src.slice(n // 3, n), src.slice(0, n // 2), src.slice(n // 4, n // 4)]
+    out, ck, root = str(tmp_path / "out"), str(tmp_path / "ck"), str(tmp_path / "landing")
+    pq.write_table(chunks[0], landing / "part-0.parquet")
+    stream_jobs.asset_metrics_stream_totals(spark, root, out, ck, files_per_trigger=1)
+    for i, chunk in enumerate(chunks[1:], start=1):
+        pq.write_table(chunk, landing / f"part-{i}.parquet")
+    result = stream_jobs.asset_metrics_stream_totals(spark, root, out, ck, files_per_trigger=1)
+    expected = duckdb.connect().execute(f"""
+        SELECT account_id, date, sum(impressions), sum(clicks), count(*) FROM (
+          SELECT DISTINCT * FROM read_parquet('{landing}/*.parquet')
+          WHERE advertising_channel_type = 'DEMAND_GEN') GROUP BY ALL""").fetchall()
+    got = sorted(tuple(r) for r in result.select("account_id", "date", "impressions", "clicks",
+                                                 "rows").collect())
+    assert got == sorted(expected)
