@@ -150,16 +150,14 @@ def video_enrichment_run(spark: SparkSession, root: str, fetch=None,
     if response_log is not None:
         stored = _stored_responses(spark, response_log)
         if stored is not None:
-            inputs.raw._cache["fetched_payloads"] = (
-                inputs.raw["fetched_payloads"].unionByName(stored))
+            inputs.raw.extend("fetched_payloads", stored)
         if fetch is not None:
             pending = creatives.pending_video_lookups(inputs.reference_ratios,
                                                       inputs.raw["fetched_payloads"])
             keys = pending.select(F.col("video_id").alias("request_key"))
             payloads.append_responses(payloads.fetch_responses(keys, fetch), response_log)
             inputs = ReportInputs(spark, root)
-            inputs.raw._cache["fetched_payloads"] = (
-                inputs.raw["fetched_payloads"].unionByName(_stored_responses(spark, response_log)))
+            inputs.raw.extend("fetched_payloads", _stored_responses(spark, response_log))
     enrich_published_reports(spark, inputs, f"{warehouse_root(spark)}/reports")
     return inputs.video_counts
 

@@ -74,6 +74,11 @@ class RawTables:
             self._cache[name] = read_table(self.spark, self.root, name, self.validate)
         return self._cache[name]
 
+    def extend(self, name: str, extra: DataFrame) -> None:
+        """Read table ``name`` together with more rows of the same schema
+        (for example a log of responses fetched after the export landed)."""
+        self._cache[name] = self[name].unionByName(extra)
+
     def validate_all(self) -> None:
         for name in RAW_SCHEMAS:
             read_table(self.spark, self.root, name, validate=True)
