@@ -1,10 +1,12 @@
 """Campaign × day report: spend and budget in USD, bid targets, edits,
 channel coverage, lookalike and budget-limit flags.
 
-Per-campaign attributes (targets, channels, lookalikes) are aggregated
-before they are joined back to the daily rows, so every join is against a
-table with one row per key. Which join strategy runs is left to adaptive
-execution, which broadcasts a side only once its measured size is small.
+Per-campaign attributes (targets, channel label, lookalike flag, rate, link
+id, daily edit counts) are aggregated and gathered into one row per campaign
+before they meet the daily rows, in a single join on the keys the daily rows
+are already partitioned by. Which strategy runs for the small-side joins is
+left to adaptive execution, which broadcasts a side only once its measured
+size is small.
 """
 
 from __future__ import annotations
@@ -19,14 +21,6 @@ TROAS_ORDER = ["campaign_mcv_troas", "campaign_troas", "bidding_strategy_mcv_tro
 TCPA_ORDER = ["campaign_mc_tcpa", "campaign_tcpa", "bidding_strategy_mc_tcpa",
               "bidding_strategy_tcpa"]
 
-CAMPAIGN_DATA_COLUMNS = [
-    "date", "account_id", "account_name", "campaign_id", "campaign_name", "bidding_strategy",
-    "shopping_disable_product_feed", "shopping_merchant_id", "budget_amount", "troas", "tcpa",
-    "cost", "conversions", "ocid", "change_count_by_date", "selected_channels",
-    "has_lookalike_audience", "is_limited_by_budget",
-]
-
-
 def resolved_troas():
     """First positive tROAS in campaign-then-strategy order, else 0."""
     return first_positive(*TROAS_ORDER).cast("double")
