@@ -19,6 +19,7 @@ from campaignlens.operators import audit, creatives, performance
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.session import warehouse_root
 from campaignlens.sources import payloads, sinks
+from campaignlens.sources.payloads import current_exchange_rates
 from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA, RAW_SCHEMAS
 
 REPORTS = ["campaign_data", "video_aspect_ratio", "campaigns_assets_count",
@@ -99,13 +100,19 @@ def daily_report_refresh(spark: SparkSession, root: str,
 def refresh_exchange_rates(spark: SparkSession, payloads: DataFrame, out_root: str) -> DataFrame:
     """Make the latest parsable snapshot the current ``exchange_rates`` table.
 
-    The new snapshot is written in full before readers switch to it. When no
-    payload parses, nothing is written and the previous snapshot stays."""
-    from campaignlens.sources.payloads import current_exchange_rates
-
+    The new table is the fresh snapshot plus any rows of the current table
+    that have no target currency (those are never replaced). It is written in
+    full before readers switch to it. When no payload parses, nothing is
+    written and the previous snapshot stays."""
     fresh = current_exchange_rates(payloads)
     if fresh.limit(1).count() > 0:
-        sinks.publish_table(fresh, out_root, "exchange_rates")
+        previous = sinks.current_version_path(spark, out_root, "exchange_rates")
+        table = fresh
+        if previous is not None:
+            kept = (spark.read.schema(EXCHANGE_RATES_SCHEMA).parquet(previous)
+                    .filter(F.col("target_currency").isNull()))
+            table = kept.unionByName(fresh)
+        sinks.publish_table(table, out_root, "exchange_rates")
     current = sinks.current_version_path(spark, out_root, "exchange_rates")
     if current is None:
         return spark.createDataFrame([], EXCHANGE_RATES_SCHEMA)
