@@ -70,9 +70,9 @@ def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
                                 max_change: float = 0.15, learning: float = 50.0) -> DataFrame:
     """Target moves beyond ``max_change`` made before ``learning`` conversions.
 
-    Windows are per campaign (keyed by account and campaign, the extract's own
-    partitioning; a campaign belongs to one account), whose rows are bounded
-    by the reporting window, so no large group lands in one task."""
+    Windows are per campaign (keyed by account and campaign; a campaign
+    belongs to one account), whose rows are bounded by the reporting window,
+    so no large group lands in one task."""
     by_campaign = Window.partitionBy("account_id", "campaign_id").orderBy("date")
     conv = settings.select(
         "account_id", "campaign_id", "date",

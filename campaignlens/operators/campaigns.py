@@ -3,8 +3,7 @@ channel coverage, lookalike and budget-limit flags.
 
 Per-campaign attributes (targets, channel label, lookalike flag, rate, link
 id, daily edit counts) are aggregated and gathered into one row per campaign
-before they meet the daily rows, in a single join on the keys the daily rows
-are already partitioned by. Which strategy runs for the small-side joins is
+before they meet the daily rows in a single join. Which strategy runs is
 left to adaptive execution, which broadcasts a side only once its measured
 size is small.
 """
@@ -126,9 +125,9 @@ def campaign_data(settings: DataFrame, ads: DataFrame, audience: DataFrame,
 
     ``settings``, ``ads``, ``audience`` and ``changes`` are the extracts;
     ``links`` the distinct link ids; ``rates`` the current snapshot. The daily
-    rows, already partitioned by (account, campaign) for their de-duplication,
-    meet the per-campaign attributes in one join on those same keys, so the
-    large side is not shuffled again whatever join strategy runs.
+    rows meet the per-campaign attributes in one join, so the large side is
+    shuffled at most once more whatever join strategy runs (not once per
+    attribute).
     """
     attrs = campaign_attributes(settings, ads, audience, lookalikes, changes, customers, links,
                                 rates)

@@ -5,13 +5,12 @@ table: the channel, status and reporting-window predicates are plain column
 comparisons against literals, so Catalyst pushes them into the Parquet scan.
 Exact repeated rows are removed, because exports may land a row twice.
 
-Removing repeats costs one shuffle per fact table. Each fact extract is
-hash-partitioned on a few columns before its ``distinct``, chosen so that
-the same exchange also satisfies the grouping, windows and joins that
-follow (a hash partitioning on a subset of the keys clusters every superset
-of them): campaign days by (account, campaign), audience rows by ad group,
-asset rows by (campaign, date, asset). The columns are fine-grained enough that one
-large account or one widely used asset does not land in a single task.
+Removing repeats costs one shuffle per fact table. It is a plain
+``distinct``, which Spark plans as a partial aggregate: every task drops its
+own copies before the shuffle, so even a row repeated across a third of a
+table reaches the exchange at most once per task. (Partitioning on a few key
+columns first would let later steps reuse the exchange, but it would ship
+every copy of a repeated row to one task.)
 """
 
 from __future__ import annotations
@@ -86,7 +85,7 @@ def eligible_accounts(campaign_settings: DataFrame) -> DataFrame:
 def extract_campaign_settings(campaign_settings: DataFrame, as_of: date) -> DataFrame:
     """Daily settings and metrics in the channel and window, whatever the status."""
     rows = reporting_window(in_channel(campaign_settings), as_of)
-    return rows.select(*SETTINGS_COLUMNS).repartition("account_id", "campaign_id").distinct()
+    return rows.select(*SETTINGS_COLUMNS).distinct()
 
 
 def extract_ads(ad_group_ad: DataFrame) -> DataFrame:
@@ -102,14 +101,13 @@ def extract_audience_metrics(audience_metrics: DataFrame, as_of: date) -> DataFr
     """Daily audience rows of enabled campaigns in the channel and window."""
     rows = reporting_window(in_channel(audience_metrics), as_of)
     rows = rows.filter(F.col("campaign_status") == ENABLED)
-    return rows.select(*AUDIENCE_COLUMNS).repartition("ag_id").distinct()
+    return rows.select(*AUDIENCE_COLUMNS).distinct()
 
 
 def extract_asset_metrics(asset_view: DataFrame, as_of: date) -> DataFrame:
     """Positive-cost ad-asset rows in the channel and window; no status filter."""
     rows = reporting_window(in_channel(asset_view), as_of).filter(F.col("cost") > 0)
-    return (rows.select(*ASSET_METRIC_COLUMNS)
-            .repartition("campaign_id", "date", "asset_id").distinct())
+    return rows.select(*ASSET_METRIC_COLUMNS).distinct()
 
 
 def extract_conversion_categories(categories: DataFrame, as_of: date) -> DataFrame:
@@ -131,7 +129,7 @@ def extract_change_events(change_event: DataFrame, as_of: date, days: int = 28)
                     & (F.col("campaign_status") == ENABLED)
                     & (F.col("date") >= F.lit(lo).cast("timestamp_ntz"))
                     & (F.col("date") < F.lit(hi).cast("timestamp_ntz"))))
-    return rows.select("account_id", "date", "campaign_id").repartition("campaign_id").distinct()
+    return rows.select("account_id", "date", "campaign_id").distinct()
 
 
 def extract_lookalike_criteria(criteria: DataFrame) -> DataFrame:

@@ -53,8 +53,6 @@ def audience_performance(audience: DataFrame, ads: DataFrame, settings: DataFram
                       "date", "audience_name", "audience_type", "ocid",
                       "impressions", "clicks", micros_to_units("cost").alias("cost"),
                       "conversions", "conversions_value", "vt_conversions", "roas")
-              # One exchange serves both the distinct and the grouping below.
-              .repartition("campaign_id", "date", "audience_type")
               .distinct())
     return tuples.groupBy(*AUDIENCE_KEYS).agg(*[F.sum(m).alias(m) for m in AUDIENCE_METRICS])
 
@@ -79,8 +77,8 @@ def assets_performance(asset_metrics: DataFrame, video_assets: DataFrame, links:
     preview URL, a readable type label and the link id. Video assets used by
     enabled ads carry their orientation label instead of the field label."""
     # The video id and the orientation label are functions of the asset id, so
-    # the rows are grouped first, on the extract's own partitioning, and then
-    # meet one per-asset table in a single join.
+    # the rows are grouped first (map-side combined) and then meet one
+    # per-asset table in a single join.
     keys = ["account_id", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
             "image_url", "field"]
     per_asset = (video_id_by_asset(video_assets)

@@ -53,13 +53,15 @@ def test_report_row_count_equals_extract(spark):
 @pytest.mark.parametrize("name", ["campaign_data", "assets_performance", "audience_performance",
                                   "campaigns_assets_count"])
 def test_results_do_not_depend_on_partitioning(spark, name):
+    from compare import differences
+
     folder = data_dir("sf0.01")
     results = []
     for n in ("3", "11"):
         spark.conf.set("spark.sql.shuffle.partitions", n)
         try:
-            df = getattr(queries, name)(spark, folder)
-            results.append(sorted(map(repr, (tuple(r) for r in df.collect()))))
+            results.append(getattr(queries, name)(spark, folder).collect())
         finally:
             spark.conf.set("spark.sql.shuffle.partitions", "8")
-    assert results[0] == results[1]
+    # Sums of doubles may differ in the last bits with the summation order.
+    assert not differences(results[0], results[1])
