@@ -67,12 +67,14 @@ def test_enrichment_patch_is_idempotent(spark, tmp_path):
     folder = data_dir("sf0.01")
     out = str(tmp_path / "reports")
     jobs.refresh_reports(spark, folder, out)
-    before = sinks.read_published(spark, out, "campaigns_assets_count")
+    before = {name: sinks.read_published(spark, out, name).collect()
+              for name in ("campaigns_assets_count", "assets_performance")}
     inputs = ReportInputs(spark, folder)
     jobs.enrich_published_reports(spark, inputs, out)
     jobs.enrich_published_reports(spark, inputs, out)
-    after = sinks.read_published(spark, out, "campaigns_assets_count")
-    assert sorted(map(tuple, before.collect())) == sorted(map(tuple, after.collect()))
+    for name, rows in before.items():
+        after = sinks.read_published(spark, out, name).collect()
+        assert sorted(map(repr, map(tuple, rows))) == sorted(map(repr, map(tuple, after)))
 
 
 def test_insight_rows_name_the_ranked_accounts(spark, tmp_path):
