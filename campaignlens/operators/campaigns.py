@@ -106,6 +106,7 @@ def campaign_attributes(settings: DataFrame, ads: DataFrame, audience: DataFrame
     channels = campaign_channel_coverage(ads)
     looks = lookalike_campaigns(audience, lookalikes).withColumn("_look", F.lit(True))
     edits = (daily_change_counts(changes)
+             .filter(F.col("change_date").isNotNull())
              .groupBy("account_id", "campaign_id")
              .agg(F.map_from_entries(F.collect_list(F.struct("change_date", "change_count")))
                   .alias("_edits")))
