@@ -89,9 +89,10 @@ def two_decimal_ratio(w: str | Column, h: str | Column) -> Column:
 
     ``199*h < 200*w <= 201*h`` gives exactly 1.00; above the band the value is
     at least 1.01 and below it at most 0.99. Elsewhere the quotient is rounded
-    half up with integer arithmetic, so no binary rounding creeps in.
+    half up with exact decimal arithmetic, so no binary rounding creeps in and
+    no product of two large integers can overflow.
     """
-    w, h = col_or(w), col_or(h)
+    w, h = col_or(w).cast("decimal(20,0)"), col_or(h).cast("decimal(20,0)")
     hundredths = F.floor((F.lit(200) * w + h) / (F.lit(2) * h))
     rounded = hundredths / F.lit(100.0)
     square = (F.lit(199) * h < F.lit(200) * w) & (F.lit(200) * w <= F.lit(201) * h)

@@ -29,7 +29,7 @@ def _rate_payloads(payloads: DataFrame) -> DataFrame:
 def _explode_rates(snapshots: DataFrame) -> DataFrame:
     """One row per currency key of at most three characters, upper-cased."""
     rows = snapshots.select(
-        F.to_date("date_text").alias("date"),
+        F.col("date_text").try_cast("date").alias("date"),
         F.explode("usd").alias("code", "rate"))
     return (rows.filter(F.length("code") <= 3)
             .select("date", F.upper("code").alias("target_currency"), "rate"))

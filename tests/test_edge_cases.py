@@ -284,3 +284,15 @@ def test_window_bounds_are_inclusive(spark):
         setting(date=AS_OF, campaign_id=12), setting(date=AS_OF - timedelta(days=91), campaign_id=13)]})
     got = rows(queries.extract_campaign_settings(spark, folder), "campaign_id")
     assert got == [(10,), (11,)]
+
+
+def test_huge_and_bad_values_do_not_fail_the_job(spark):
+    from rawdata import rate_payload
+
+    folder = write_tables({"fetched_payloads": [
+        video_payload("big", 10**17, 10**17 - 1),
+        rate_payload({"eur": 0.5}, day="not a date"),
+    ]})
+    got = [(r["video_id"], r["aspect_ratio"]) for r in queries.video_ratio_ingest(spark, folder).collect()]
+    assert got == [("big", 1.0)]
+    assert [r["date"] for r in jobs.exchange_rate_refresh(spark, folder).collect()] == [None]
