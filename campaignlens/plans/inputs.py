@@ -24,11 +24,17 @@ from campaignlens.sources.landing import RawTables
 
 class ReportInputs:
     def __init__(self, spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
-                 validate: bool = False):
+                 validate: bool = False, eligible_only: bool = False):
+        """With ``eligible_only``, every input is narrowed to the accounts
+        that have an enabled campaign in the channel (``account_discovery``),
+        as a scoped extraction run would land them."""
         self.spark = spark
         self.root = root
         self.as_of = as_of
-        self.raw = RawTables(spark, root, validate=validate)
+        accounts = None
+        if eligible_only:
+            accounts = extract.eligible_accounts(RawTables(spark, root)["campaign_settings"])
+        self.raw = RawTables(spark, root, validate=validate, accounts=accounts)
 
     def materialize(self, *names: str) -> "ReportInputs":
         """Compute the named intermediates once and keep them as reliable

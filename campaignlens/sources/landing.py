@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignlens.sources.schemas import RAW_SCHEMAS
@@ -61,17 +62,30 @@ def read_table(spark: SparkSession, root: str, name: str, validate: bool = False
 
 
 class RawTables:
-    """The landed exports under one folder, loaded lazily by name."""
+    """The landed exports under one folder, loaded lazily by name.
 
-    def __init__(self, spark: SparkSession, root: str, validate: bool = False):
+    With ``accounts`` (a DataFrame of ``account_id``), every account-keyed
+    table is narrowed to those accounts with a semi join, the way an
+    extraction run scoped to eligible accounts would have landed them.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, validate: bool = False,
+                 accounts: DataFrame | None = None):
         self.spark = spark
         self.root = root
         self.validate = validate
+        self.accounts = accounts
         self._cache: dict[str, DataFrame] = {}
 
     def __getitem__(self, name: str) -> DataFrame:
         if name not in self._cache:
-            self._cache[name] = read_table(self.spark, self.root, name, self.validate)
+            df = read_table(self.spark, self.root, name, self.validate)
+            if self.accounts is not None:
+                key = {"ocid_mapping": "customer_id"}.get(name, "account_id")
+                if key in df.columns:
+                    scope = self.accounts.select(F.col("account_id").alias(key))
+                    df = df.join(scope, key, "left_semi")
+            self._cache[name] = df
         return self._cache[name]
 
     def extend(self, name: str, extra: DataFrame) -> None:

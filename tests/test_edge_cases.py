@@ -296,3 +296,17 @@ def test_huge_and_bad_values_do_not_fail_the_job(spark):
     got = [(r["video_id"], r["aspect_ratio"]) for r in queries.video_ratio_ingest(spark, folder).collect()]
     assert got == [("big", 1.0)]
     assert [r["date"] for r in jobs.exchange_rate_refresh(spark, folder).collect()] == [None]
+
+
+def test_scoping_to_eligible_accounts(spark):
+    from campaignlens.plans.inputs import ReportInputs
+
+    folder = write_tables({
+        "campaign_settings": [setting(), setting(account_id=2, campaign_id=20,
+                                                 campaign_status="PAUSED")],
+        "ocid_mapping": [{"customer_id": 1, "ocid": "o1"}, {"customer_id": 2, "ocid": "o2"}],
+    })
+    scoped = ReportInputs(spark, folder, eligible_only=True)
+    assert rows(scoped.settings, "account_id") == [(1,)]
+    assert rows(scoped.links, "account_id") == [(1,)]
+    assert rows(ReportInputs(spark, folder).settings, "account_id") == [(1,), (2,)]
