@@ -68,7 +68,7 @@ def mask_text(c: str | Column, filler: str) -> Column:
     return F.concat(F.substring(c, 1, 2), F.lit(filler), F.substring(c, -1, 1))
 
 
-def orientation(ratio: str | Column) -> Column:
+def classify_orientation(ratio: str | Column) -> Column:
     """landscape, square or portrait from a ratio; NULL stays NULL."""
     r = col_or(ratio)
     return (F.when(r > 1, F.lit("landscape"))

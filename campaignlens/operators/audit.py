@@ -245,16 +245,20 @@ ACCOUNT_FILLER = "xxxxx"
 CAMPAIGN_FILLER = "yyyyyyyyyyy"
 
 
-def bid_budget_export(campaign_data: DataFrame) -> DataFrame:
+def bid_budget_rollup(campaign_data: DataFrame) -> DataFrame:
     """Daily bid and budget by (campaign name, account name), newest first.
     ``cpa`` is the average target, not cost per conversion."""
-    agg = campaign_data.groupBy("campaign_name", "account_name", "date").agg(
+    return campaign_data.groupBy("campaign_name", "account_name", "date").agg(
         F.max("budget_amount").alias("budget_amount"), F.sum("cost").alias("cost"),
         F.sum("conversions").alias("conversions"), F.avg("tcpa").alias("cpa"))
-    return agg.orderBy(F.col("date").desc())
 
 
-def creative_coverage_export(assets_count: DataFrame) -> DataFrame:
+def newest_first(df: DataFrame) -> DataFrame:
+    """Order an extract by date, newest first (a range-partitioned sort)."""
+    return df.orderBy(F.col("date").desc())
+
+
+def creative_coverage_extract(assets_count: DataFrame) -> DataFrame:
     """The creative-count report with readable column names."""
     return assets_count.select(
         "campaign_name", "account_name", "has_product_feed",

@@ -30,7 +30,7 @@ def resolved_tcpa():
     return micros_to_units(first_positive(*TCPA_ORDER))
 
 
-def daily_bid_targets(settings: DataFrame) -> DataFrame:
+def resolve_bid_targets(settings: DataFrame) -> DataFrame:
     """Resolved tROAS and tCPA (currency units) of each campaign day; never NULL."""
     return settings.select("date", "account_id", "campaign_id", "bidding_strategy",
                            resolved_troas().alias("troas"), resolved_tcpa().alias("tcpa"))
@@ -89,6 +89,15 @@ def attach_link_ids(df: DataFrame, links: DataFrame, how: str = "left") -> DataF
     return df.join(links.select("account_id", "ocid"), "account_id", how)
 
 
+def convert_currency(df: DataFrame, customers: DataFrame, rates: DataFrame,
+                     cols: list[str]) -> DataFrame:
+    """Convert micros columns to US dollars by the account's currency: add
+    ``currency_code`` and ``rate`` and replace each of ``cols`` with
+    micros ÷ 1e6 ÷ rate (NULL without a rate or with a zero rate)."""
+    money = account_rates(customers, rates).select("account_id", "currency_code", "rate")
+    return df.join(money, "account_id", "left").withColumns({c: to_usd(c) for c in cols})
+
+
 def to_usd(micros_col: str, rate_col: str = "rate"):
     """Micros ÷ 1e6 ÷ rate; NULL without a rate or with a zero rate."""
     return safe_ratio(micros_to_units(micros_col), rate_col)
@@ -102,7 +111,7 @@ def campaign_attributes(settings: DataFrame, ads: DataFrame, audience: DataFrame
     flag, the account's rate and link id, and the campaign's daily edit counts
     as a date → count map (at most one entry per day of the 28-day change
     window). The daily rows then need a single join."""
-    targets = campaign_targets(daily_bid_targets(settings))
+    targets = campaign_targets(resolve_bid_targets(settings))
     channels = campaign_channel_coverage(ads)
     looks = lookalike_campaigns(audience, lookalikes).withColumn("_look", F.lit(True))
     edits = (daily_change_counts(changes)

@@ -26,7 +26,7 @@ COUNTED_LISTS = [
 VIDEO_COUNTS = ["landscape_video_count", "square_video_count", "portrait_video_count"]
 
 
-def video_references(ads: DataFrame) -> DataFrame:
+def explode_video_assets(ads: DataFrame) -> DataFrame:
     """One row per element of each enabled ad's video list, with its 1-based
     position; the asset id is the last path segment read as an integer."""
     rows = ads.select("account_id", "campaign_id", "ag_id", "aga_id",
@@ -36,17 +36,17 @@ def video_references(ads: DataFrame) -> DataFrame:
                        text_to_long(last_segment("asset")).alias("asset_id"))
 
 
-def video_id_by_asset(video_assets: DataFrame) -> DataFrame:
+def resolve_video_ids(video_assets: DataFrame) -> DataFrame:
     """One video id per asset id across accounts (the greatest when several
     differ; a known id wins over NULL)."""
     return (video_assets.groupBy("asset_id")
             .agg(F.max("video_id").alias("video_id")))
 
 
-def video_reference_ratios(references: DataFrame, video_assets: DataFrame,
-                           ratios: DataFrame) -> DataFrame:
+def attach_video_ratios(references: DataFrame, video_assets: DataFrame,
+                        ratios: DataFrame) -> DataFrame:
     """Attach the video id (by asset id, across accounts) and the stored ratio to each reference."""
-    by_asset = video_id_by_asset(video_assets)
+    by_asset = resolve_video_ids(video_assets)
     rows = (references.join(by_asset, "asset_id", "left")
             .join(ratios, "video_id", "left"))
     return rows.select("ag_id", "aga_id", "position", "account_id", "campaign_id", "asset_id",
@@ -80,7 +80,7 @@ def creative_counts(ads: DataFrame) -> DataFrame:
     return ads.groupBy("campaign_id", "campaign_name", "account_id").agg(*sums)
 
 
-def image_plus_video(df: DataFrame) -> DataFrame:
+def image_plus_video_flag(df: DataFrame) -> DataFrame:
     """``has_image_plus_video``: a square, logo or portrait image and any video.
     Landscape images do not count."""
     image = ((F.col("dmaa_square_mkt_imgs_count") > 0) | (F.col("dmaa_logo_imgs_count") > 0)
@@ -90,7 +90,7 @@ def image_plus_video(df: DataFrame) -> DataFrame:
     return df.withColumn("has_image_plus_video", yes_no(image & video))
 
 
-def product_feed_flags(campaign_data: DataFrame) -> DataFrame:
+def product_feed_flag(campaign_data: DataFrame) -> DataFrame:
     """Distinct (campaign, account name, feed flag) among report rows."""
     feed = yes_no(F.coalesce((F.col("shopping_disable_product_feed") == F.lit(False))
                              & F.col("shopping_merchant_id").isNotNull(), F.lit(False)))
@@ -106,7 +106,7 @@ def apply_video_counts(assets_count: DataFrame, counts: DataFrame) -> DataFrame:
     patched = assets_count.join(new, ["account_id", "campaign_id"], "left")
     patched = patched.withColumns({c: F.coalesce(F.col(f"_new_{c}"), F.col(c))
                                    for c in VIDEO_COUNTS})
-    return image_plus_video(patched.drop(*[f"_new_{c}" for c in VIDEO_COUNTS]))
+    return image_plus_video_flag(patched.drop(*[f"_new_{c}" for c in VIDEO_COUNTS]))
 
 
 ASSETS_COUNT_COLUMNS = [
@@ -124,7 +124,7 @@ def campaigns_assets_count(ads: DataFrame, campaign_data: DataFrame, links: Data
     once per distinct (account name, feed flag) of those rows, with the
     enriched video counts and the image-plus-video flag."""
     counts = attach_link_ids(creative_counts(ads), links, "inner")
-    flags = product_feed_flags(campaign_data)
+    flags = product_feed_flag(campaign_data)
     rows = counts.join(flags, "campaign_id", "inner")
     zeros = rows.withColumns({c: F.lit(0).cast("bigint") for c in VIDEO_COUNTS})
     return apply_video_counts(zeros, video_counts).select(*ASSETS_COUNT_COLUMNS)

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import micros_to_units, safe_ratio
 from campaignlens.operators.campaigns import attach_link_ids
-from campaignlens.operators.creatives import video_id_by_asset
+from campaignlens.operators.creatives import resolve_video_ids
 
 AUDIENCE_METRICS = ["impressions", "clicks", "cost", "conversions", "conversions_value",
                     "vt_conversions", "roas"]
@@ -31,9 +31,14 @@ PREVIEW_PREFIX = "http://i3.ytimg.com/vi/"
 PREVIEW_SUFFIX = "/hqdefault.jpg"
 
 
-def audience_performance(audience: DataFrame, ads: DataFrame, settings: DataFrame,
-                         links: DataFrame) -> DataFrame:
-    """Audience metrics per account, campaign, day, audience and link id."""
+def attribute_audience_rows(audience: DataFrame, ads: DataFrame, settings: DataFrame,
+                            links: DataFrame) -> DataFrame:
+    """Give each audience row its ad's linked account and campaign names.
+
+    Ad groups are reduced to distinct (ad group, account, campaign) and
+    settings to distinct names before the join, so a row is multiplied only
+    by its distinct name variants, never by ads × days; identical tuples,
+    even from different ad groups, count once."""
     ad_groups = attach_link_ids(ads.select("ag_id", "account_id", "campaign_id").distinct(),
                                 links, "inner")
     names = settings.select(
@@ -54,15 +59,50 @@ def audience_performance(audience: DataFrame, ads: DataFrame, settings: DataFram
                       "impressions", "clicks", micros_to_units("cost").alias("cost"),
                       "conversions", "conversions_value", "vt_conversions", "roas")
               .distinct())
-    return tuples.groupBy(*AUDIENCE_KEYS).agg(*[F.sum(m).alias(m) for m in AUDIENCE_METRICS])
+    return tuples
+
 
+def audience_rollup(attributed: DataFrame) -> DataFrame:
+    """Sum the audience metrics per report key; ``roas`` is a sum of ratios."""
+    return attributed.groupBy(*AUDIENCE_KEYS).agg(*[F.sum(m).alias(m) for m in AUDIENCE_METRICS])
 
-def asset_field(c: str = "asset_type_inferred"):
+
+def audience_performance(audience: DataFrame, ads: DataFrame, settings: DataFrame,
+                         links: DataFrame) -> DataFrame:
+    """Audience metrics per account, campaign, day, audience and link id."""
+    return audience_rollup(attribute_audience_rows(audience, ads, settings, links))
+
+
+def asset_field_type(c: str = "asset_type_inferred"):
     """Field type: text after the last '~' of the resource name, '' without one."""
     return F.when(F.col(c).contains("~"), F.substring_index(F.col(c), "~", -1)).otherwise(F.lit(""))
 
 
-def field_label(c: str = "field"):
+ASSET_KEYS = ["account_id", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
+              "image_url", "field"]
+
+
+def asset_rollup(asset_metrics: DataFrame) -> DataFrame:
+    """Sum asset metrics per account, campaign, day, asset, image URL and field
+    type (derived first and grouped on); ``ctr`` is a sum of ratios and cost
+    stays in micros. A map-side combined aggregate."""
+    return (asset_metrics.withColumn("field", asset_field_type())
+            .groupBy(*ASSET_KEYS).agg(
+                F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
+                F.sum("conversions").alias("conversions"),
+                F.sum("conversions_value").alias("conversions_value"),
+                F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost")))
+
+
+def asset_preview_url(field: str = "field", video_id: str = "video_id",
+                      image_url: str = "image_url"):
+    """Preview image of a report row: the video thumbnail for video fields
+    (NULL without a video id), else the image URL."""
+    thumb = F.concat(F.lit(PREVIEW_PREFIX), F.col(video_id), F.lit(PREVIEW_SUFFIX))
+    return F.when(F.col(field) == "YOUTUBE_VIDEO", thumb).otherwise(F.col(image_url))
+
+
+def label_asset_type(c: str = "field"):
     """Readable label of an asset field type; unknown types pass through."""
     expr = None
     for field, label in FIELD_LABELS.items():
@@ -79,25 +119,15 @@ def assets_performance(asset_metrics: DataFrame, video_assets: DataFrame, links:
     # The video id and the orientation label are functions of the asset id, so
     # the rows are grouped first (map-side combined) and then meet one
     # per-asset table in a single join.
-    keys = ["account_id", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
-            "image_url", "field"]
-    per_asset = (video_id_by_asset(video_assets)
+    per_asset = (resolve_video_ids(video_assets)
                  .join(labels.select("asset_id", F.col("label").alias("_video_label")),
                        "asset_id", "full"))
-    agg = (asset_metrics.withColumn("field", asset_field())
-           .groupBy(*keys).agg(
-               F.sum("impressions").alias("impressions"), F.sum("clicks").alias("clicks"),
-               F.sum("conversions").alias("conversions"),
-               F.sum("conversions_value").alias("conversions_value"),
-               F.sum("ctr").alias("ctr"), F.sum("cost").alias("cost")))
-    linked = attach_link_ids(agg, links, "inner").join(per_asset, "asset_id", "left")
-    preview = (F.when(F.col("field") == "YOUTUBE_VIDEO",
-                      F.concat(F.lit(PREVIEW_PREFIX), F.col("video_id"), F.lit(PREVIEW_SUFFIX)))
-               .otherwise(F.col("image_url")))
+    linked = (attach_link_ids(asset_rollup(asset_metrics), links, "inner")
+              .join(per_asset, "asset_id", "left"))
     return linked.select(
         "account_id", "ocid", "account_name", "campaign_id", "campaign_name", "date", "asset_id",
-        preview.alias("image_url"),
-        F.coalesce(F.col("_video_label"), field_label()).alias("asset_type_inferred"),
+        asset_preview_url().alias("image_url"),
+        F.coalesce(F.col("_video_label"), label_asset_type()).alias("asset_type_inferred"),
         "impressions", "clicks", "conversions", "conversions_value", "ctr",
         micros_to_units("cost").alias("cost"))
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import micros_to_units, safe_ratio
-from campaignlens.operators.campaigns import account_rates, to_usd
+from campaignlens.operators.campaigns import convert_currency, to_usd
 
 
 def account_daily_spend_usd(settings: DataFrame, customers: DataFrame,
@@ -22,11 +22,9 @@ def account_daily_spend_usd(settings: DataFrame, customers: DataFrame,
              .agg(F.count_distinct("campaign_id").alias("campaigns"),
                   F.sum("cost").alias("cost"),
                   F.sum("budget_amount").alias("budget")))
-    money = account_rates(customers, rates)
-    joined = daily.join(money, "account_id", "left")
-    return joined.select(
-        "account_id", "date", "currency_code", "campaigns",
-        to_usd("cost").alias("cost_usd"), to_usd("budget").alias("budget_usd"))
+    converted = convert_currency(daily, customers, rates, ["cost", "budget"])
+    return converted.select("account_id", "date", "currency_code", "campaigns",
+                            F.col("cost").alias("cost_usd"), F.col("budget").alias("budget_usd"))
 
 
 def budget_limited_share(settings: DataFrame) -> DataFrame:

@@ -104,12 +104,12 @@ class ReportInputs:
 
     @cached_property
     def ratios(self) -> DataFrame:
-        return payloads.video_ratios(self.raw["fetched_payloads"])
+        return payloads.ingest_video_ratios(self.raw["fetched_payloads"])
 
     # Campaigns ------------------------------------------------------------
     @cached_property
     def daily_targets(self) -> DataFrame:
-        return campaigns.daily_bid_targets(self.settings)
+        return campaigns.resolve_bid_targets(self.settings)
 
     @cached_property
     def targets(self) -> DataFrame:
@@ -123,11 +123,11 @@ class ReportInputs:
     # Creatives ------------------------------------------------------------
     @cached_property
     def references(self) -> DataFrame:
-        return creatives.video_references(self.ads)
+        return creatives.explode_video_assets(self.ads)
 
     @cached_property
     def reference_ratios(self) -> DataFrame:
-        return creatives.video_reference_ratios(self.references, self.video_assets, self.ratios)
+        return creatives.attach_video_ratios(self.references, self.video_assets, self.ratios)
 
     @cached_property
     def video_counts(self) -> DataFrame:

@@ -189,13 +189,13 @@ def insight_generation_run(spark: SparkSession, root: str,
 def creative_coverage_export(spark: SparkSession, root: str,
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the creative-coverage extract as CSV and return its rows."""
-    rows = audit.creative_coverage_export(ReportInputs(spark, root, as_of).assets_count())
+    rows = audit.creative_coverage_extract(ReportInputs(spark, root, as_of).assets_count())
     sinks.export_csv(rows, f"{warehouse_root(spark)}/exports", "creative_coverage")
     return rows
 
 
 def bid_budget_export(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the bid and budget extract as CSV, newest date first, and return its rows."""
-    rows = audit.bid_budget_export(ReportInputs(spark, root, as_of).campaign_data)
+    rows = audit.newest_first(audit.bid_budget_rollup(ReportInputs(spark, root, as_of).campaign_data))
     sinks.export_csv(rows, f"{warehouse_root(spark)}/exports", "bid_budget")
     return rows

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.functions.columns import orientation, two_decimal_ratio
+from campaignlens.functions.columns import classify_orientation, two_decimal_ratio
 from campaignlens.sources.schemas import RATE_PAYLOAD_SCHEMA, VIDEO_PAYLOAD_SCHEMA
 
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
@@ -26,8 +26,10 @@ def _rate_payloads(payloads: DataFrame) -> DataFrame:
             .select("fetched_at", F.col("p.date").alias("date_text"), F.col("p.usd").alias("usd")))
 
 
-def _explode_rates(snapshots: DataFrame) -> DataFrame:
-    """One row per currency key of at most three characters, upper-cased."""
+def ingest_exchange_rates(snapshots: DataFrame) -> DataFrame:
+    """Unpivot parsed USD rate snapshots (``date_text``, ``usd`` map) into one
+    row per currency key of at most three characters, upper-cased; short codes
+    that are not currencies pass, longer keys are dropped."""
     rows = snapshots.select(
         F.col("date_text").try_cast("date").alias("date"),
         F.explode("usd").alias("code", "rate"))
@@ -45,7 +47,7 @@ def current_exchange_rates(payloads: DataFrame) -> DataFrame:
               .agg(F.max_by(F.struct("date_text", "usd"), "fetched_at").alias("s"))
               .filter(F.col("s").isNotNull())
               .select("s.date_text", "s.usd"))
-    return _explode_rates(latest).select(
+    return ingest_exchange_rates(latest).select(
         F.lit("USD").alias("base_currency"), "target_currency", "rate", "date")
 
 
@@ -56,7 +58,7 @@ def exchange_rate_history(payloads: DataFrame) -> DataFrame:
                 .filter(F.col("date_text").isNotNull())
                 .groupBy("date_text")
                 .agg(F.max_by("usd", "fetched_at").alias("usd")))
-    return _explode_rates(per_date).filter(F.col("date").isNotNull())
+    return ingest_exchange_rates(per_date).filter(F.col("date").isNotNull())
 
 
 def latest_video_responses(payloads: DataFrame) -> DataFrame:
@@ -78,7 +80,7 @@ def _video_size(body: str) -> dict:
     }
 
 
-def video_ratios(payloads: DataFrame) -> DataFrame:
+def ingest_video_ratios(payloads: DataFrame) -> DataFrame:
     """One aspect ratio and orientation per video id with a successful response.
 
     Empty ``items`` gives 0.0; a body that is not JSON, a missing player, a
@@ -93,7 +95,7 @@ def video_ratios(payloads: DataFrame) -> DataFrame:
                    F.lit(None).cast("double"))
              .otherwise(two_decimal_ratio("w", "h")))
     return (parsed.withColumn("aspect_ratio", ratio)
-            .select("video_id", "aspect_ratio", orientation("aspect_ratio").alias("orientation")))
+            .select("video_id", "aspect_ratio", classify_orientation("aspect_ratio").alias("orientation")))
 
 
 def failed_video_lookups(payloads: DataFrame) -> DataFrame:

@@ -253,8 +253,8 @@ def test_bid_budget_export_merges_same_named_campaigns(spark):
         "fetched_payloads": [rate_payload({"eur": 1.0})],
     })
     out = queries.campaign_data(spark, folder)
-    from campaignlens.operators.audit import bid_budget_export
-    assert bid_budget_export(out).count() == 1
+    from campaignlens.operators.audit import bid_budget_rollup
+    assert bid_budget_rollup(out).count() == 1
 
 
 @pytest.mark.parametrize("before,new,flagged", [(49.0, 116.0, True), (50.0, 116.0, False),
