@@ -137,12 +137,20 @@ def account_scores(checks: DataFrame) -> DataFrame:
                       F.try_divide(F.col("passed").cast("double"), F.col("total")).alias("score"))
 
 
-def _top(df: DataFrame, role: str, k: int, order: list) -> DataFrame:
-    # orderBy + limit is a per-partition top-k merged once; the window that
-    # numbers the survivors only sees ``k`` rows.
-    top = df.orderBy(*order).limit(k)
-    return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int")) \
-              .withColumn("role", F.lit(role))
+def _top(df: DataFrame, role: str, k: int, keys: list) -> DataFrame:
+    """The first ``k`` rows by the ascending sort ``keys``, numbered 1..k.
+
+    ``orderBy().limit(k)`` is a per-partition top-k merged once; the at most
+    ``k`` survivors are numbered by sorting them as one small array on the
+    same keys, so nothing ever gathers more than ``k`` rows."""
+    cols = df.columns
+    top = df.withColumn("_key", F.struct(*keys)).orderBy("_key").limit(k)
+    ranked = (top.groupBy()
+              .agg(F.array_sort(F.collect_list(F.struct("_key", F.struct(*cols).alias("row"))))
+                   .alias("rows"))
+              .select(F.posexplode("rows").alias("pos", "r")))
+    return ranked.select(*[F.col(f"r.row.{c}").alias(c) for c in cols],
+                         (F.col("pos") + 1).cast("int").alias("rank"), F.lit(role).alias("role"))
 
 
 def rank_accounts(checks: DataFrame, k: int = 3) -> DataFrame:
@@ -154,14 +162,13 @@ def rank_accounts(checks: DataFrame, k: int = 3) -> DataFrame:
     out = []
     for name in (CAMPAIGN_AUDIT, CREATIVE_AUDIT):
         s = scores.filter(F.col("audit") == name).filter(F.col("score").isNotNull())
-        out.append(_top(s, "needs_action", k, [F.col("score").asc(), F.col("account_id").asc()]))
-        out.append(_top(s, "best_adopter", 1, [F.col("score").desc(), F.col("account_id").asc()]))
+        out.append(_top(s, "needs_action", k, [F.col("score"), F.col("account_id")]))
+        out.append(_top(s, "best_adopter", 1, [-F.col("score"), F.col("account_id")]))
     best = checks.filter(F.col("audit") == CREATIVE_AUDIT).select(
         "audit", "account_id", "campaign_id", F.col("passed").alias("checks_passed"),
         (F.col("passed") / F.lit(float(CREATIVE_CHECKS))).alias("score"))
-    out.append(_top(best, "best_campaign", 1, [F.col("checks_passed").desc(),
-                                                F.col("campaign_id").asc(),
-                                                F.col("account_id").asc()]))
+    out.append(_top(best, "best_campaign", 1, [-F.col("checks_passed"), F.col("campaign_id"),
+                                                F.col("account_id")]))
     cols = ["audit", "role", "rank", "account_id", "campaign_id", "score"]
     frames = [f.withColumn("campaign_id", F.col("campaign_id") if "campaign_id" in f.columns
                            else F.lit(None).cast("bigint")).select(*cols) for f in out]

@@ -12,7 +12,7 @@ from conftest import data_dir
 REPORTS = ["campaign_data", "video_aspect_ratio", "campaigns_assets_count",
            "account_conversion_action", "audience_performance", "assets_performance",
            "learning_period_bid_changes", "top_assets_per_campaign", "capped_change_log",
-           "spend_at_month_rate", "weekly_cost_change", "raw_quality_report"]
+           "spend_at_month_rate", "weekly_cost_change", "raw_quality_report", "rank_accounts"]
 
 
 def _plan(df) -> str:
