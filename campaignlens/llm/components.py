@@ -1,0 +1,38 @@
+"""Connected components of an edge table."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from campaignlens.llm.tables import settled
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (``a, b``, longs): the
+    smallest node that links reach.
+
+    Each round links a node's neighbours to its smallest neighbour, first the
+    larger ones and then the smaller ones, which halves the depth of the trees;
+    it runs until nothing changes. Aggregates and joins only, so a node with
+    very many neighbours is reduced before it moves.
+    """
+    edges = settled(edges.filter("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct())
+    last = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("low"))
+        low = low.withColumn("low", F.least("a", "low"))
+        large = (both.filter("b > a").join(low, "a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        linked = large.join(low, "a")
+        edges = settled(linked.filter("b != low").select(F.col("b").alias("a"), F.col("low").alias("b"))
+                        .union(low).filter("a != b").distinct())
+        state = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+        if state == last:
+            break
+        last = state
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).union(
+        edges.select("b", "b").distinct())
