@@ -8,13 +8,14 @@ documents and none needs padding.
 
 from __future__ import annotations
 
-import os
+import base64
 import re
+import struct
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,23 +24,24 @@ from campaignlens.llm.words import text_blocks
 
 SEQUENCE_TOKENS = 2048
 END_ID = 1
-#: A run of white space and the run of other characters after it. Byte-level
-#: vocabularies never merge across the start of such a piece, so each distinct
-#: piece is encoded once and remembered.
+#: How the byte-level vocabulary splits texts before it merges bytes.
+_SPLIT = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+""")
+#: A run of white space and the run of other characters after it. The vocabulary
+#: never merges across the start of such a piece, so each distinct piece is
+#: encoded once and remembered.
 _WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 _PIECE = re.compile(f"[{_WHITE}]*[^{_WHITE}]+|[{_WHITE}]+")
 REMEMBERED_PIECES = 400_000
 
 
 class PieceEncoder:
-    """Token ids of whole texts under a byte-level vocabulary file."""
+    """Token ids of whole texts under a byte-level vocabulary, a file of ranks."""
 
     def __init__(self, path: str):
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-        from tokenizers import Tokenizer
-
-        self._tokenizer = Tokenizer.from_file(path)
-        self._tokenizer.encode_special_tokens = True
+        with open(path, "rb") as lines:
+            ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+        self._encoding = tiktoken.Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks,
+                                           special_tokens={})
         self._known: dict[str, bytes] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
@@ -47,10 +49,10 @@ class PieceEncoder:
         pieces = [_PIECE.findall(text) for text in texts]
         if len(self._known) > REMEMBERED_PIECES:
             self._known = {}
-        new = list({piece for found in pieces for piece in found} - self._known.keys())
-        encoded = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self._known.update((piece, np.array(e.ids, "<u4").tobytes()) for piece, e in zip(new, encoded))
-        known = self._known
+        known, encode = self._known, self._encoding.encode_ordinary
+        for piece in {piece for found in pieces for piece in found} - known.keys():
+            ids = encode(piece)
+            known[piece] = struct.pack(f"<{len(ids)}I", *ids)
         return [b"".join([known[piece] for piece in found]) for found in pieces]
 
 
@@ -74,8 +76,8 @@ def binary_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
 def pack_by_powers(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut the texts of ``docs`` into pieces of power-of-two length.
 
-    ``vocabulary`` is the path of a byte-level tokenizer file that every worker
-    can read. Returns a row per piece: ``doc_id, start, length, doc_tokens,
+    ``vocabulary`` is the path of a byte-level vocabulary (a file of ranks) that
+    every worker can read. Returns a row per piece: ``doc_id, start, length, doc_tokens,
     tokens, sequence_id, offset``; ``tokens`` holds the ids as little-endian
     32-bit integers and ``length`` names the bucket. A NULL or empty text is a
     document of the end id alone. Repeated rows are packed once each.

@@ -54,7 +54,7 @@ def ngram_jaccard_join(spark: SparkSession, folder: str) -> DataFrame:
 
 def power_of_two_packing(spark: SparkSession, folder: str) -> DataFrame:
     """Every document cut into unpadded sequences of power-of-two length."""
-    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
     pieces = pack_by_powers(_read(spark, folder, "documents"), vocabulary)
     return pieces.select("doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"),
                          "doc_tokens", "sequence_id", "offset")
