@@ -9,8 +9,9 @@ are scored by the share of checks they pass and ranked with a top-k sort.
 from __future__ import annotations
 
 from datetime import date
+from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import mask_text
@@ -66,6 +67,11 @@ def bid_budget_audit_from_extracts(settings: DataFrame, customers: DataFrame, ra
         F.col("_look").isNotNull().alias("has_lookalike"))
 
 
+def _exact(column: str) -> Column:
+    """As a decimal, so that sums and thresholds have no rounding error."""
+    return F.col(column).cast("decimal(20,6)")
+
+
 def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
                                 max_change: float = 0.15, learning: float = 50.0) -> DataFrame:
     """Target moves beyond ``max_change`` made before ``learning`` conversions.
@@ -76,8 +82,8 @@ def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
     by_campaign = Window.partitionBy("account_id", "campaign_id").orderBy("date")
     conv = settings.select(
         "account_id", "campaign_id", "date",
-        F.coalesce(F.sum("conversions").over(
-            by_campaign.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0.0))
+        F.coalesce(F.sum(_exact("conversions")).over(
+            by_campaign.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
         .alias("conversions_before"))
     targets = daily_targets.select(
         "account_id", "campaign_id", "date",
@@ -92,11 +98,12 @@ def learning_period_bid_changes(daily_targets: DataFrame, settings: DataFrame,
                      & (F.col("target") != F.col("previous_target")))
              .withColumn("change_ratio", F.col("target") / F.col("previous_target") - 1))
     flagged = (moves.join(conv, ["account_id", "campaign_id", "date"], "left")
-               .filter((F.abs("change_ratio") > F.lit(max_change))
-                       & (F.col("conversions_before") < F.lit(float(learning)))))
+               .filter((F.abs(_exact("target") - _exact("previous_target"))
+                        > F.lit(Decimal(str(max_change))) * F.abs(_exact("previous_target")))
+                       & (F.col("conversions_before") < F.lit(Decimal(str(learning))))))
     return flagged.select("account_id", "campaign_id", "date", "target_type", "previous_target",
                           F.col("target").alias("new_target"), "change_ratio",
-                          "conversions_before")
+                          F.col("conversions_before").cast("double").alias("conversions_before"))
 
 
 def creative_audit(assets_count: DataFrame, minimum: int = 3) -> DataFrame:
@@ -203,8 +210,8 @@ _AUDIT_TITLES = {
 
 
 def build_insights(rankings: DataFrame, as_of: date) -> DataFrame:
-    """One insight row per audited report, from templates: a summary (at most
-    400 characters) naming the ranked accounts by id, and a short headline."""
+    """One insight row per audited report, from templates: a summary
+    naming the ranked accounts by id, and a short headline."""
     spark = rankings.sparkSession
     base = spark.createDataFrame([(a,) for a in _AUDIT_TITLES], "audit string")
     titles = F.create_map(*[F.lit(x) for a, (t, _) in _AUDIT_TITLES.items() for x in (a, t)])
@@ -235,8 +242,8 @@ def build_insights(rankings: DataFrame, as_of: date) -> DataFrame:
                         F.coalesce(F.col("n_needs"), F.lit(0)).cast("string"),
                         F.lit(" accounts need action"))
     return rows.select(F.col("audit").alias("table"),
-                       F.substring(summary, 1, 400).alias("insights"),
-                       F.substring(headline, 1, 49).alias("headline"),
+                       summary.alias("insights"),
+                       headline.alias("headline"),
                        F.lit(as_of).alias("date"))
 
 

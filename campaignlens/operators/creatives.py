@@ -142,8 +142,8 @@ def video_aspect_ratio(ads: DataFrame, video_assets: DataFrame, ratios: DataFram
                      .alias("ids"))
              .distinct())
     refs = lists.select("account_id", "campaign_id", F.explode("ids").alias("asset_id"))
-    assets = (video_assets.select(F.col("asset_id").cast("string").alias("asset_id"), "video_id")
-              .distinct())
+    assets = resolve_video_ids(video_assets).select(
+        F.col("asset_id").cast("string").alias("asset_id"), "video_id")
     rows = (refs.join(assets, "asset_id", "left")
             .join(ratios.select("video_id", "aspect_ratio"), "video_id", "left"))
     ratio = F.when(F.col("video_id").isNull(), F.lit(0.0)).otherwise(

@@ -1,12 +1,10 @@
-"""Groups of accounts connected by shared creative assets.
-
-Connected components are found by min-label propagation over the
-bipartite account–asset graph: each round, an asset takes the smallest
-label of its accounts, then an account takes the smallest label of its
-assets. Both steps are grouped aggregates, so a very widely shared asset is
-reduced map-side instead of expanding into all account pairs. Each round's
-labels are checkpointed to the shared checkpoint folder, which keeps the
-plan short and lets a lost executor recompute only the current round.
+"""Connected components, and the groups of accounts that share creative assets.
+
+Components are found by alternating two steps over the edges: every node links
+its larger neighbours to its smallest one, then its smaller neighbours. Each
+round halves the distance to the smallest node, so long chains take few rounds;
+every step is an aggregate and a join, and each round's edges are checkpointed
+to the shared checkpoint folder.
 """
 
 from __future__ import annotations
@@ -25,30 +23,35 @@ def shared_memberships(asset: DataFrame) -> DataFrame:
     return pairs.join(shared, "asset_id", "left_semi")
 
 
-def connected_labels(members: DataFrame, max_rounds: int = 100) -> DataFrame:
-    """``account_id, label``: the smallest account id in each account's component."""
-    checkpoint_root(members.sparkSession)
-    members = members.checkpoint()
-    labels = members.select("account_id").distinct().withColumn("label", F.col("account_id"))
-    labels = labels.checkpoint()
-    for _ in range(max_rounds):
-        by_asset = (members.join(labels, "account_id")
-                    .groupBy("asset_id").agg(F.min("label").alias("label")))
-        fresh = (members.join(by_asset, "asset_id")
-                 .groupBy("account_id").agg(F.min("label").alias("label")))
-        fresh = fresh.checkpoint()
-        changed = (fresh.alias("n").join(labels.alias("o"), "account_id")
-                   .filter(F.col("n.label") != F.col("o.label")).limit(1).count())
-        labels = fresh
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"components did not converge in {max_rounds} rounds")
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node, component`` for every node of ``edges`` (``a, b``, longs): the
+    smallest node that links reach. Runs until nothing changes."""
+    checkpoint_root(edges.sparkSession)
+    edges = edges.filter("a != b").select(
+        F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
+    last = None
+    while True:
+        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
+        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
+        large = (both.filter("b > a").join(low, "a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        low = large.groupBy("a").agg(F.min("b").alias("low"))
+        edges = (large.join(low, "a").filter("b != low").select("b", "low").union(low)
+                 .toDF("a", "b").filter("a != b").distinct().checkpoint())
+        state = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
+        if state == last:
+            break
+        last = state
+    return edges.toDF("node", "component").union(edges.select("b", "b").distinct())
 
 
 def shared_asset_account_groups(asset: DataFrame) -> DataFrame:
     """Accounts in components of two or more, with component id and size and shared assets."""
     members = shared_memberships(asset)
-    labels = connected_labels(members)
+    first = members.groupBy("asset_id").agg(F.min("account_id").alias("first"))
+    labels = connected_components(
+        members.join(first, "asset_id").select(F.col("account_id").alias("a"), F.col("first").alias("b"))
+    ).toDF("account_id", "label")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("group_size"))
     shared = members.groupBy("account_id").agg(F.count(F.lit(1)).alias("shared_assets"))
     return (labels.join(sizes, "label").join(shared, "account_id")

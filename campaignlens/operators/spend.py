@@ -43,31 +43,32 @@ def budget_limited_share(settings: DataFrame) -> DataFrame:
         safe_ratio(F.col("_cost").cast("double"), "_budget").alias("utilisation"))
 
 
-def rate_calendar(history: DataFrame, until: date) -> DataFrame:
+def rate_calendar(history: DataFrame, since: date, until: date) -> DataFrame:
     """Expand rate snapshots into one row per (currency, day) they are in force,
     from the snapshot date to the day before the currency's next snapshot (or
-    ``until``). The result grows with days × currencies only, not with facts,
+    ``until``), within ``since`` to ``until``. The result grows with days × currencies only, not with facts,
     and turns the as-of lookup into an equi-join."""
     w = Window.partitionBy("target_currency").orderBy("date")
     spans = history.select(
         "target_currency", "rate", F.col("date").alias("rate_date"),
         F.coalesce(F.date_sub(F.lead("date").over(w), 1), F.lit(until)).alias("last_day"))
-    days = spans.filter(F.col("last_day") >= F.col("rate_date")).select(
+    days = spans.filter((F.col("last_day") >= F.greatest("rate_date", F.lit(since)))
+                        & (F.col("rate_date") <= F.lit(until))).select(
         "target_currency", "rate", "rate_date",
-        F.explode(F.sequence("rate_date", "last_day")).alias("date"))
+        F.explode(F.sequence(F.greatest("rate_date", F.lit(since)),
+                             F.least("last_day", F.lit(until)))).alias("date"))
     return days
 
 
 def spend_at_month_rate(settings: DataFrame, customers: DataFrame, history: DataFrame,
-                        until: date) -> DataFrame:
+                        since: date, until: date) -> DataFrame:
     """Daily campaign cost in USD at the snapshot in force on that day.
 
-    The rate calendar holds one row per (currency code, day) from the first
-    snapshot to ``until``: bounded by the codes in a payload times the days of
-    rate history, whatever the number of cost rows, so it is broadcast and the
+    ``settings`` has the days from ``since`` to ``until``. The rate calendar
+    holds one row per currency code and day of that window at most, whatever the number of cost rows, so it is broadcast and the
     cost rows are never shuffled by currency (a few currencies carry most
     rows)."""
-    calendar = rate_calendar(history, until).withColumnRenamed("target_currency", "currency_code")
+    calendar = rate_calendar(history, since, until).withColumnRenamed("target_currency", "currency_code")
     rows = (settings.select("date", "account_id", "campaign_id", "cost")
             .join(customers.select("account_id", "currency_code"), "account_id", "left")
             .join(F.broadcast(calendar), ["currency_code", "date"], "left"))

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from campaignlens import DEFAULT_AS_OF
 from campaignlens.operators import audit, creatives, performance
 from campaignlens.plans.inputs import ReportInputs
-from campaignlens.session import warehouse_root
+from campaignlens.session import checkpoint_root, warehouse_root
 from campaignlens.sources import payloads, sinks
 from campaignlens.sources.payloads import current_exchange_rates
 from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA, RAW_SCHEMAS
@@ -189,13 +189,16 @@ def insight_generation_run(spark: SparkSession, root: str,
 def creative_coverage_export(spark: SparkSession, root: str,
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the creative-coverage extract as CSV and return its rows."""
-    rows = audit.creative_coverage_extract(ReportInputs(spark, root, as_of).assets_count())
+    checkpoint_root(spark)
+    rows = audit.creative_coverage_extract(ReportInputs(spark, root, as_of).assets_count()).checkpoint()
     sinks.export_csv(rows, f"{warehouse_root(spark)}/exports", "creative_coverage")
     return rows
 
 
 def bid_budget_export(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the bid and budget extract as CSV, newest date first, and return its rows."""
-    rows = audit.newest_first(audit.bid_budget_rollup(ReportInputs(spark, root, as_of).campaign_data))
+    checkpoint_root(spark)
+    rows = audit.newest_first(
+        audit.bid_budget_rollup(ReportInputs(spark, root, as_of).campaign_data)).checkpoint()
     sinks.export_csv(rows, f"{warehouse_root(spark)}/exports", "bid_budget")
     return rows

@@ -7,7 +7,7 @@ parameters keep their documented defaults.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -153,7 +153,8 @@ def budget_limited_share(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 def spend_at_month_rate(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily campaign cost in USD at the snapshot in force on that day."""
     i = _inputs(spark, root, as_of)
-    return spend.spend_at_month_rate(i.settings, i.customers, i.rate_history, as_of)
+    return spend.spend_at_month_rate(i.settings, i.customers, i.rate_history,
+                                     as_of - timedelta(days=90), as_of)
 
 
 def campaign_efficiency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:

@@ -54,6 +54,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     root = _conf(spark, "spark.checkpoint.dir")
     if root is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder that all executors share")
         root = warehouse_root(spark).rstrip("/") + "/_checkpoints"
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(root)

@@ -8,7 +8,7 @@ instead of failing the job.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import classify_orientation, two_decimal_ratio
@@ -17,11 +17,17 @@ from campaignlens.sources.schemas import RATE_PAYLOAD_SCHEMA, VIDEO_PAYLOAD_SCHE
 _INTEGER_TEXT = r"^\s*[+-]?[0-9]+\s*$"
 
 
+def _whole_json(body: str, schema: str) -> Column:
+    """The one JSON object that ``body`` holds; NULL if anything else is in it."""
+    wrapped = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), f"array<{schema}>")
+    return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
+
+
 def _rate_payloads(payloads: DataFrame) -> DataFrame:
     """Successful rate fetches whose body holds a ``usd`` object."""
     parsed = (payloads
               .filter((F.col("source") == "exchange_rates") & (F.col("http_status") == 200))
-              .select("fetched_at", F.from_json("body", RATE_PAYLOAD_SCHEMA).alias("p")))
+              .select("fetched_at", _whole_json("body", RATE_PAYLOAD_SCHEMA).alias("p")))
     return (parsed.filter(F.col("p.usd").isNotNull())
             .select("fetched_at", F.col("p.date").alias("date_text"), F.col("p.usd").alias("usd")))
 
@@ -70,10 +76,11 @@ def latest_video_responses(payloads: DataFrame) -> DataFrame:
 
 
 def _video_size(body: str) -> dict:
-    parsed = F.from_json(F.col(body), VIDEO_PAYLOAD_SCHEMA)
+    parsed = _whole_json(body, VIDEO_PAYLOAD_SCHEMA)
     player = F.get(parsed["items"], 0)["player"]
     w_text, h_text = player["embedWidth"], player["embedHeight"]
     return {
+        "valid": parsed.isNotNull(),
         "items": parsed["items"],
         "w": F.when(w_text.rlike(_INTEGER_TEXT), F.trim(w_text).try_cast("bigint")),
         "h": F.when(h_text.rlike(_INTEGER_TEXT), F.trim(h_text).try_cast("bigint")),
@@ -106,10 +113,10 @@ def failed_video_lookups(payloads: DataFrame) -> DataFrame:
                    F.count(F.lit(1)).alias("attempts"))
               .select("video_id", "r.fetched_at", "r.http_status", "r.body", "attempts"))
     size = _video_size("body")
-    checked = latest.select("*", size["items"].alias("items"), size["w"].alias("w"),
+    checked = latest.select("*", size["valid"].alias("valid"), size["items"].alias("items"), size["w"].alias("w"),
                             size["h"].alias("h"))
     reason = (F.when(F.col("http_status") != 200, F.lit("http_error"))
-              .when(F.col("items").isNull(), F.lit("bad_body"))
+              .when(~F.col("valid"), F.lit("bad_body"))
               .when(F.size("items") == 0, F.lit("no_item"))
               .when(F.col("w").isNull() | F.col("h").isNull() | (F.col("h") <= 0),
                     F.lit("bad_size")))

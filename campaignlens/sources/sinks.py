@@ -80,23 +80,33 @@ def _empty(c: str):
     return F.col(c).isNull() | (F.length(F.col(c)) == 0)
 
 
+#: Characters that a dashboard card shows in full.
+INSIGHT_CHARS = 400
+HEADLINE_CHARS = 49
+
+
 def append_insights(rows: DataFrame, path: str, as_of: date | None = None) -> DataFrame:
     """Validate the whole batch, then append it to the insights log.
 
-    If any row has a NULL or empty ``table``, ``insights`` or ``headline`` the
-    batch is rejected and nothing is written. Rows are stamped with ``as_of``
+    If any row has a NULL or empty ``table``, ``insights`` or ``headline``, or a
+    text longer than a dashboard card shows in full, the batch is rejected and nothing is written. Rows are stamped with ``as_of``
     when it is given. A second run appends a second copy, as a log should.
     """
     batch = rows if as_of is None else rows.withColumn("date", F.lit(as_of))
     batch = batch.select("table", "insights", "headline", F.col("date").cast("date"))
-    bad = batch.filter(_empty("table") | _empty("insights") | _empty("headline")).count()
+    bad = batch.filter(_empty("table") | _empty("insights") | _empty("headline")
+                       | (F.length("insights") > INSIGHT_CHARS)
+                       | (F.length("headline") > HEADLINE_CHARS)).count()
     if bad:
-        raise InvalidBatch(f"{bad} insight row(s) with an empty field; nothing written")
+        raise InvalidBatch(f"{bad} insight row(s) with an empty or too long field; nothing written")
     batch.write.mode("append").partitionBy("date").parquet(path)
     return batch
 
 
 def export_csv(df: DataFrame, root: str, name: str) -> str:
     """Write an analysis extract as CSV with a header row, as a new version
-    under ``root/name``. Returns the folder written."""
-    return publish_table(df, root, name, fmt="csv", options={"header": "true"})
+    under ``root/name``. Blanks, quotes and line breaks in values are kept;
+    quotes are doubled. Returns the folder written."""
+    return publish_table(df, root, name, fmt="csv", options={
+        "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false",
+        "ignoreTrailingWhiteSpace": "false"})

@@ -36,7 +36,7 @@ def test_landing_fails_on_mistyped_column_and_writes_nothing(spark, tmp_path):
               "adgroupad_asset_view", "ad_group_criterion", "audience_metrics",
               "conversion_action", "campaign_conversion_action_category", "change_event",
               "fetched_payloads"]:
-        shutil.copy(f"{src}/{f}.parquet", f"{folder}/{f}.parquet")
+        shutil.copyfile(f"{src}/{f}.parquet", f"{folder}/{f}.parquet")
     # Made-up damage for the test: the cost column lands as text.
     table = pq.read_table(f"{folder}/campaign_settings.parquet")
     idx = table.schema.get_field_index("cost")
