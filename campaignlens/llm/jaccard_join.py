@@ -14,17 +14,17 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.llm.components import connected_components
 from campaignlens.llm.count_tree import linking_pairs
-from campaignlens.llm.tables import per_batch, settled, small, stored
+from campaignlens.llm.tables import per_batch, settled, small
 from campaignlens.llm.words import (LOWER, find_words, hash_spans, mix, text_blocks, windows)
+from campaignlens.operators.graph import connected_components
 
 #: What one task compares with itself or with another block, at most: documents and n-grams.
-BLOCK_DOCS = 2_000
-BLOCK_SHINGLES = 1 << 20
+BLOCK_DOCS = 8_000
+BLOCK_SHINGLES = 1 << 21
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -56,24 +56,30 @@ def _bands(percent: int) -> np.ndarray:
 
 
 def part_keys(values: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of a set, and keys of those parts that are empty.
+    """Keys of the parts of a set, and keys of empty parts where those matter.
 
-    Two sets of similarity ``percent`` or more have a key in common."""
+    Two sets of similarity ``percent`` or more have a key in common. There are
+    ``spare`` more parts than needed: the sets agree on more than ``spare`` parts,
+    so one of these has elements unless both sets have as many empty parts."""
     if not len(values):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     starts = _bands(percent)
     band = int(np.searchsorted(starts, len(values), "right")) - 1
     total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(values))])
-    keys, full = [], []
+    keys, hollow = [], []
     for scheme in range(max(band - 1, 0), band + 1):
-        parts = int(starts[scheme + 1] - 1) * (100 - percent) // percent + 1
+        differ = int(starts[scheme + 1] - 1) * (100 - percent) // percent
+        spare = 1 + differ // 10 if differ else 0
+        parts = differ + 1 + spare
         place = (values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         edges = np.searchsorted(place, np.arange(parts + 1, dtype=np.uint64))
         code = (np.arange(parts, dtype=np.uint64) << np.uint64(12)) + np.uint64(scheme)
-        keys.append(mix(total[edges[1:]] - total[edges[:-1]] + mix(code)).view(np.int64))
-        full.append(edges[1:] > edges[:-1])
-    keys, full = np.concatenate(keys), np.concatenate(full)
-    return keys[full], keys[~full]
+        made = mix(total[edges[1:]] - total[edges[:-1]] + mix(code)).view(np.int64)
+        full = edges[1:] > edges[:-1]
+        keys.append(made[full])
+        if np.count_nonzero(~full) > spare:
+            hollow.append(made[~full])
+    return np.concatenate(keys), np.concatenate([np.zeros(0, np.int64), *hollow])
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
@@ -81,10 +87,13 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
     def sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         counts, ids, keys, hollow = [], [], [], []
+        none, known = np.zeros(0, np.int64), set()
         for values in shingle_sets(batch.column("text"), size):
-            full, empty = part_keys(values, percent)
             counts.append(len(values))
             ids.append(int(np.sum(mix(values + np.uint64(7)), dtype=np.uint64).view(np.int64)))
+            # a copy of a set in the same batch needs no keys of its own
+            full, empty = (none, none) if ids[-1] in known else part_keys(values, percent)
+            known.add(ids[-1])
             keys.append(full)
             hollow.append(empty)
         yield pa.RecordBatch.from_arrays(
@@ -101,18 +110,19 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 def _families(signed: DataFrame) -> DataFrame:
     """``set_id, family``: sets that may be similar share a family."""
-
-    def shared(keys: str) -> DataFrame:
-        rows = signed.select("set_id", F.explode(keys).alias("key"))
-        meets = (rows.groupBy("key").agg(F.min("set_id").alias("first"), F.max("set_id").alias("last"))
-                 .filter("first < last").drop("last"))
-        return rows.join(meets, "key")
-
-    edges = shared("keys").select(F.col("set_id").alias("a"), F.col("first").alias("b"))
-    chains = connected_components(edges)
-    # an empty part says little: it makes a family of its own instead of joining others
+    keys = F.concat(F.transform("keys", lambda k: F.struct(k.alias("key"), F.lit(False).alias("empty"))),
+                    F.transform("hollow", lambda k: F.struct(k.alias("key"), F.lit(True).alias("empty"))))
+    same = Window.partitionBy("key")
+    shared = settled(signed.select("set_id", F.inline(keys))
+                     .withColumns({"first": F.min("set_id").over(same),
+                                   "last": F.max("set_id").over(same)}).filter("first < last")
+                     # the key matters only where an empty part makes a family of its own
+                     .select("set_id", "first", F.when(F.col("empty"), F.col("key")).alias("key"))
+                     .distinct())
+    chains = connected_components(shared.filter("key is null").select(
+        F.col("set_id").alias("a"), F.col("first").alias("b")))
     return (chains.select(F.col("node").alias("set_id"), F.col("component").alias("family"))
-            .union(shared("hollow").select("set_id", "key")).distinct())
+            .union(shared.filter("key is not null").select("set_id", "key")).distinct())
 
 
 def _link(table: pa.Table, percent: int) -> pa.Table:
@@ -145,10 +155,11 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     linked; a NULL text or one without words has no n-grams and stays alone.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    signed = stored(_signatures(docs, size, percent))
+    keyed = _signatures(docs, size, percent)
+    signed = settled(keyed.drop("keys", "hollow"))
     sets = signed.groupBy("set_id").agg(F.min("doc_id").alias("low"),
                                         F.max("n_shingles").alias("n"))
-    members = settled(_families(signed).join(sets, "set_id")
+    members = settled(_families(keyed).join(sets, "set_id")
                       .select(F.col("low").alias("_id"), "family", "n"))
     sizes = members.groupBy("family").agg(F.count("*").alias("docs"), F.sum("n").alias("grams"))
     blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_SHINGLES))
@@ -170,7 +181,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                          names=[*batch.schema.names[:-1], "shingles"])
 
     chosen = members.select("_id").distinct()
-    texts = docs.join(small(chosen), F.col("doc_id") == F.col("_id"), "left_semi")
+    texts = docs.join(small(chosen, 500_000), F.col("doc_id") == F.col("_id"), "left_semi")
     grams = per_batch(texts, collect, "doc_id long, shingles array<long>")
     links = (grams.join(plan, F.col("doc_id") == F.col("_id")).drop("_id")
              .groupBy("task", "low_block", "high_block")

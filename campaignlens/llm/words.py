@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 2 << 20
+_HASH_BYTES = 1 << 20
 
 _ALL = np.arange(256)
 SPACE = (_ALL == 32) | ((_ALL >= 9) & (_ALL <= 13))
@@ -91,8 +92,16 @@ _STEP = _odd(64, 43)
 
 def hash_spans(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of the bytes of each span (spans may be empty)."""
-    global _PLACE
     lengths = ends - starts
+    cuts = np.flatnonzero(np.diff(np.cumsum(lengths) // _HASH_BYTES)) + 1
+    if not len(cuts):
+        return _hash_spans(data, starts, lengths)
+    return np.concatenate([_hash_spans(data, *part) for part in zip(
+        np.split(starts, cuts), np.split(lengths, cuts))])
+
+
+def _hash_spans(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    global _PLACE
     out = np.zeros(len(starts), np.uint64)
     filled = lengths > 0
     if filled.any():
