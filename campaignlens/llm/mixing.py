@@ -109,7 +109,8 @@ class Rates(NamedTuple):
 
 def tempered(shares: np.ndarray, power: float = 0.7) -> np.ndarray:
     """Flatter weights than ``shares``: rare domains gain, none takes over."""
-    return shares ** power / (shares ** power).sum()
+    flat = shares ** power
+    return flat / max(flat.sum(), 1e-9)
 
 
 def fit_rates(docs: DataFrame, domains: Domains, weights: dict[str, float] | None = None,
