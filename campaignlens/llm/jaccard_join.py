@@ -10,6 +10,7 @@ No pair is missed: the parts are chosen so that every linked pair meets.
 from __future__ import annotations
 
 import functools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -146,6 +147,13 @@ def _link(table: pa.Table, percent: int) -> pa.Table:
     return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
 
 
+def _with_blocks(members: DataFrame) -> DataFrame:
+    """Add the number of ``blocks`` that each family needs."""
+    sizes = members.groupBy("family").agg(F.greatest(
+        F.count("*") / BLOCK_DOCS, F.sum("n") / BLOCK_SHINGLES).alias("size"))
+    return members.join(sizes, "family").withColumn("blocks", F.ceil("size").cast("long"))
+
+
 def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """``doc_id, n_shingles, component_id`` for every document.
 
@@ -161,10 +169,14 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                         F.max("n_shingles").alias("n"))
     members = settled(_families(keyed).join(sets, "set_id")
                       .select(F.col("low").alias("_id"), "family", "n"))
-    sizes = members.groupBy("family").agg(F.count("*").alias("docs"), F.sum("n").alias("grams"))
-    blocks = F.ceil(F.greatest(F.col("docs") / BLOCK_DOCS, F.col("grams") / BLOCK_SHINGLES))
+    # similar sets are of similar size: a large family falls into ranges of set sizes,
+    # each of them overlapping the next
+    step = F.floor(F.log("n") / (1.0001 * math.log(100 / percent)))
+    ranges = F.transform(F.array(step, step + 1), lambda s: F.xxhash64("family", s))
+    members = settled(_with_blocks(members).select("_id", "n", F.explode(
+        F.when(F.col("blocks") > 1, ranges).otherwise(F.array("family"))).alias("family")))
     tasks = members.count() // 500 + 1
-    plan = (members.join(sizes, "family").withColumn("blocks", blocks.cast("long"))
+    plan = (_with_blocks(members)
             .withColumn("own", F.pmod(F.xxhash64("_id"), F.col("blocks")))
             .withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
             .select("_id", "family", F.least("own", "other").alias("low_block"),

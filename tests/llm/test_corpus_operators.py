@@ -11,7 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from campaignlens.llm import queries
+from campaignlens.llm import jaccard_join, queries
 from campaignlens.llm.chat_format import chat_digests, format_chats
 from campaignlens.llm.jaccard_join import jaccard_groups
 from campaignlens.llm.language_id import fit_languages, identify_language
@@ -58,8 +58,11 @@ def texts(docs):
     return {r["doc_id"]: r["text"] or "" for r in docs.collect()}
 
 
-@pytest.mark.parametrize("size,percent", [(3, 90), (5, 80), (2, 60)])
-def test_jaccard_groups_match_brute_force(docs, none, size, percent):
+@pytest.mark.parametrize("size,percent,block", [(3, 90, 8000), (5, 80, 8000), (2, 60, 8000),
+                                                (5, 80, 3)])
+def test_jaccard_groups_match_brute_force(docs, none, size, percent, block, monkeypatch):
+    monkeypatch.setattr(jaccard_join, "BLOCK_DOCS", block)
+
     def shingles(text):
         w = WORD.findall(text.translate(LOWER))
         return {tuple(w[i:i + size]) for i in range(max(1, len(w) - size + 1))} if w else set()
