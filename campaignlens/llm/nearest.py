@@ -89,7 +89,7 @@ def adaptive_scan(query: np.ndarray, rows: np.ndarray, k: int) -> np.ndarray:
     return at
 
 
-def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe: float = 0.35,
+def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe: float = 0.75,
                     least_probed: int = 16) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` nearest found of each query.
 
