@@ -26,6 +26,8 @@ from campaignlens.operators.graph import connected_components
 #: What one task compares with itself or with another block, at most: documents and n-grams.
 BLOCK_DOCS = 8_000
 BLOCK_SHINGLES = 1 << 21
+#: Texts whose n-grams a task holds at once, outside such comparisons.
+SLICE_DOCS = 1_000
 
 
 def shingle_sets(texts: pa.Array, size: int) -> Iterator[np.ndarray]:
@@ -57,11 +59,13 @@ def _bands(percent: int) -> np.ndarray:
 
 
 def part_keys(values: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
-    """Keys of the parts of a set, and keys of empty parts where those matter.
+    """Keys of the fullest parts of a set, and keys of empty parts where those matter.
 
     Two sets of similarity ``percent`` or more have a key in common. There are
-    ``spare`` more parts than needed: the sets agree on more than ``spare`` parts,
-    so one of these has elements unless both sets have as many empty parts."""
+    ``spare`` more parts than needed, so the sets agree on more than ``spare`` parts.
+    Each set leaves out its ``spare`` smallest parts, which many sets share by
+    chance; the largest part that both agree on has ``spare`` smaller ones below it
+    in either set, so both keep it."""
     if not len(values):
         return np.zeros(0, np.int64), np.zeros(0, np.int64)
     starts = _bands(percent)
@@ -70,25 +74,30 @@ def part_keys(values: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]
     keys, hollow = [], []
     for scheme in range(max(band - 1, 0), band + 1):
         differ = int(starts[scheme + 1] - 1) * (100 - percent) // percent
-        spare = 1 + differ // 10 if differ else 0
+        spare = 1 + differ // 3 if differ else 0
         parts = differ + 1 + spare
         place = (values >> np.uint64(32)) * np.uint64(parts) >> np.uint64(32)
         edges = np.searchsorted(place, np.arange(parts + 1, dtype=np.uint64))
         code = (np.arange(parts, dtype=np.uint64) << np.uint64(12)) + np.uint64(scheme)
         made = mix(total[edges[1:]] - total[edges[:-1]] + mix(code)).view(np.int64)
-        full = edges[1:] > edges[:-1]
-        keys.append(made[full])
-        if np.count_nonzero(~full) > spare:
-            hollow.append(made[~full])
-    return np.concatenate(keys), np.concatenate([np.zeros(0, np.int64), *hollow])
+        held = edges[1:] - edges[:-1]
+        kept = np.lexsort((made, held))[spare:]
+        keys.append(made[kept[held[kept] > 0]])
+        hollow.append(made[kept[held[kept] == 0]])
+    return np.concatenate(keys), np.concatenate(hollow)
 
 
 def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
     """``doc_id, n_shingles, set_id, keys, hollow``; equal sets have one ``set_id``."""
 
     def sign(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        known: set[int] = set()
+        for since in range(0, len(batch), SLICE_DOCS):
+            yield sign_slice(batch.slice(since, SLICE_DOCS), known)
+
+    def sign_slice(batch: pa.RecordBatch, known: set[int]) -> pa.RecordBatch:
         counts, ids, keys, hollow = [], [], [], []
-        none, known = np.zeros(0, np.int64), set()
+        none = np.zeros(0, np.int64)
         for values in shingle_sets(batch.column("text"), size):
             counts.append(len(values))
             ids.append(int(np.sum(mix(values + np.uint64(7)), dtype=np.uint64).view(np.int64)))
@@ -97,7 +106,7 @@ def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
             known.add(ids[-1])
             keys.append(full)
             hollow.append(empty)
-        yield pa.RecordBatch.from_arrays(
+        return pa.RecordBatch.from_arrays(
             [batch.column("doc_id"), pa.array(counts, pa.int64()), pa.array(ids, pa.int64()),
              pa.array(keys, pa.list_(pa.int64())), pa.array(hollow, pa.list_(pa.int64()))],
             names=["doc_id", "n_shingles", "set_id", "keys", "hollow"])
@@ -187,10 +196,12 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                     .otherwise(F.xxhash64("family")).alias("task")))
 
     def collect(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sets = pa.array([s.view(np.int64) for s in shingle_sets(batch.column("text"), size)],
-                        pa.list_(pa.int64()))
-        yield pa.RecordBatch.from_arrays([*batch.columns[:-1], sets],
-                                         names=[*batch.schema.names[:-1], "shingles"])
+        for since in range(0, len(batch), SLICE_DOCS):
+            part = batch.slice(since, SLICE_DOCS)
+            sets = pa.array([s.view(np.int64) for s in shingle_sets(part.column("text"), size)],
+                            pa.list_(pa.int64()))
+            yield pa.RecordBatch.from_arrays([*part.columns[:-1], sets],
+                                             names=[*part.schema.names[:-1], "shingles"])
 
     chosen = members.select("_id").distinct()
     texts = docs.join(small(chosen, 500_000), F.col("doc_id") == F.col("_id"), "left_semi")
