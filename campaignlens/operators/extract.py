@@ -82,19 +82,32 @@ def eligible_accounts(campaign_settings: DataFrame) -> DataFrame:
             .select("account_id").distinct())
 
 
-def extract_campaign_settings(campaign_settings: DataFrame, as_of: date) -> DataFrame:
-    """Daily settings and metrics in the channel and window, whatever the status."""
+def _with_key(key: list[str], columns: list[str]) -> list[str]:
+    return [*key, *(c for c in columns if c not in key)]
+
+
+def extract_campaign_settings(campaign_settings: DataFrame, as_of: date,
+                              columns: list[str] | None = None) -> DataFrame:
+    """Daily settings and metrics in the channel and window, whatever the status.
+
+    Rows of one campaign and day are copies, so with ``columns`` only these and
+    that key are read and compared."""
     rows = reporting_window(in_channel(campaign_settings), as_of)
-    return rows.select(*SETTINGS_COLUMNS).distinct()
+    names = SETTINGS_COLUMNS if columns is None else _with_key(["campaign_id", "date"], columns)
+    return rows.select(*names).distinct()
 
 
-def extract_ads(ad_group_ad: DataFrame) -> DataFrame:
+def extract_ads(ad_group_ad: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Enabled ads of enabled campaigns in the channel; asset lists become lists of
-    resource names (order and repeats kept, NULL stays NULL)."""
+    resource names (order and repeats kept, NULL stays NULL).
+
+    Rows of one ad in one ad group are copies, so with ``columns`` only these and
+    that key are read and compared."""
+    names = ADS_COLUMNS if columns is None else _with_key(["ag_id", "aga_id"], columns)
     rows = (in_channel(ad_group_ad)
             .filter((F.col("campaign_status") == ENABLED) & (F.col("ad_status") == ENABLED)))
     flattened = {name: F.transform(F.col(name), lambda x: x["asset"]) for name in ASSET_LISTS}
-    return rows.withColumns(flattened).select(*ADS_COLUMNS).distinct()
+    return rows.withColumns(flattened).select(*names).distinct()
 
 
 def extract_audience_metrics(audience_metrics: DataFrame, as_of: date) -> DataFrame:

@@ -47,6 +47,17 @@ class ReportInputs:
             self.__dict__[name] = getattr(self, name).checkpoint()
         return self
 
+    def narrow(self, settings: list[str] | None = None,
+               ads: list[str] | None = None) -> "ReportInputs":
+        """Read only these columns (and the key) of an extract, for a query that
+        needs no others: its scan and the removal of repeats stay narrow."""
+        if settings is not None:
+            self.settings = extract.extract_campaign_settings(self.raw["campaign_settings"],
+                                                              self.as_of, settings)
+        if ads is not None:
+            self.ads = extract.extract_ads(self.raw["ad_group_ad"], ads)
+        return self
+
     # Extracts -------------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:

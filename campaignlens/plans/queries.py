@@ -18,10 +18,22 @@ from campaignlens.plans.inputs import ReportInputs
 from campaignlens.sources import payloads
 
 
+_COST = ["account_id", "cost"]
+_TARGETS = ["account_id", "bidding_strategy", "bidding_strategy_mcv_troas", "bidding_strategy_troas",
+            "campaign_mcv_troas", "campaign_troas", "bidding_strategy_mc_tcpa",
+            "bidding_strategy_tcpa", "campaign_mc_tcpa", "campaign_tcpa"]
+
+
 def _inputs(spark: SparkSession, root: str, as_of: date) -> ReportInputs:
     return ReportInputs(spark, root, as_of)
 
 
+def _videos(spark: SparkSession, root: str) -> ReportInputs:
+    """Inputs of queries that use nothing of the ads but their video lists."""
+    return _inputs(spark, root, DEFAULT_AS_OF).narrow(
+        ads=["account_id", "campaign_id", "dvra_videos"])
+
+
 # Extracts -----------------------------------------------------------------
 
 def extract_campaign_settings(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -115,17 +127,18 @@ def campaign_data(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def daily_bid_targets(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Resolved tROAS and tCPA of every campaign day."""
-    return _inputs(spark, root, as_of).daily_targets
+    return _inputs(spark, root, as_of).narrow(_TARGETS).daily_targets
 
 
 def campaign_targets(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """One tROAS and one tCPA per campaign over the window."""
-    return _inputs(spark, root, as_of).targets
+    return _inputs(spark, root, as_of).narrow(_TARGETS).targets
 
 
 def campaign_channel_coverage(spark, root) -> DataFrame:
     """Channel coverage label per campaign with enabled ads."""
-    return campaigns.campaign_channel_coverage(_inputs(spark, root, DEFAULT_AS_OF).ads)
+    return campaigns.campaign_channel_coverage(_inputs(spark, root, DEFAULT_AS_OF).narrow(
+        ads=["account_id", "campaign_id", "cc_config", "cc_strategy"]).ads)
 
 
 def daily_change_counts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -141,42 +154,44 @@ def lookalike_campaigns(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def account_daily_spend_usd(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily spend and budget per account in USD at the current rate."""
-    i = _inputs(spark, root, as_of)
+    i = _inputs(spark, root, as_of).narrow([*_COST, "budget_amount"])
     return spend.account_daily_spend_usd(i.settings, i.customers, i.rates)
 
 
 def budget_limited_share(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per campaign: days limited by budget and budget utilisation."""
-    return spend.budget_limited_share(_inputs(spark, root, as_of).settings)
+    return spend.budget_limited_share(_inputs(spark, root, as_of).narrow(
+        [*_COST, "budget_amount", "bidding_strategy_system_status"]).settings)
 
 
 def spend_at_month_rate(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily campaign cost in USD at the snapshot in force on that day."""
-    i = _inputs(spark, root, as_of)
+    i = _inputs(spark, root, as_of).narrow(_COST)
     return spend.spend_at_month_rate(i.settings, i.customers, i.rate_history,
                                      as_of - timedelta(days=90), as_of)
 
 
 def campaign_efficiency(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Per campaign: realised CPA and ROAS next to the bid targets."""
-    i = _inputs(spark, root, as_of)
+    i = _inputs(spark, root, as_of).narrow(
+        [*_TARGETS, "cost", "conversions", "conversions_value"])
     return spend.campaign_efficiency(i.settings, i.targets)
 
 
 def weekly_cost_change(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly campaign cost against the previous calendar week."""
-    return spend.weekly_cost_change(_inputs(spark, root, as_of).settings)
+    return spend.weekly_cost_change(_inputs(spark, root, as_of).narrow(_COST).settings)
 
 
 def unmapped_account_activity(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accounts with spend in the window but no dashboard link id."""
-    i = _inputs(spark, root, as_of)
+    i = _inputs(spark, root, as_of).narrow(_COST)
     return spend.unmapped_account_activity(i.settings, i.raw["ocid_mapping"])
 
 
 def missing_rate_accounts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Accounts with spend whose currency has no usable rate."""
-    i = _inputs(spark, root, as_of)
+    i = _inputs(spark, root, as_of).narrow(_COST)
     return spend.missing_rate_accounts(i.settings, i.customers, i.rates)
 
 
@@ -190,24 +205,24 @@ def campaign_latest_settings(spark, root) -> DataFrame:
 
 def approx_daily_cost_quantiles(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Approximate median and p90 of daily campaign cost per account."""
-    return spend.approx_daily_cost_quantiles(_inputs(spark, root, as_of).settings)
+    return spend.approx_daily_cost_quantiles(_inputs(spark, root, as_of).narrow(_COST).settings)
 
 
 # Creatives ------------------------------------------------------------------
 
 def video_references(spark, root) -> DataFrame:
     """One row per video reference of enabled ads, with its position."""
-    return _inputs(spark, root, DEFAULT_AS_OF).references
+    return _videos(spark, root).references
 
 
 def video_reference_ratios(spark, root) -> DataFrame:
     """Each video reference with video id, aspect ratio and orientation."""
-    return _inputs(spark, root, DEFAULT_AS_OF).reference_ratios
+    return _videos(spark, root).reference_ratios
 
 
 def video_asset_labels(spark, root) -> DataFrame:
     """Orientation label per video asset used by enabled ads."""
-    return _inputs(spark, root, DEFAULT_AS_OF).labels
+    return _videos(spark, root).labels
 
 
 def creative_counts(spark, root) -> DataFrame:
@@ -217,30 +232,30 @@ def creative_counts(spark, root) -> DataFrame:
 
 def account_orientation_mix(spark, root) -> DataFrame:
     """Per account, video references by orientation, with shares."""
-    return creatives.account_orientation_mix(_inputs(spark, root, DEFAULT_AS_OF).reference_ratios)
+    return creatives.account_orientation_mix(_videos(spark, root).reference_ratios)
 
 
 def unused_video_assets(spark, root) -> DataFrame:
     """Video assets no enabled ad of the same account references."""
-    i = _inputs(spark, root, DEFAULT_AS_OF)
+    i = _videos(spark, root)
     return creatives.unused_video_assets(i.video_assets, i.references)
 
 
 def shared_video_usage(spark, root) -> DataFrame:
     """How widely each video is used across accounts, campaigns and ads."""
-    return creatives.shared_video_usage(_inputs(spark, root, DEFAULT_AS_OF).reference_ratios)
+    return creatives.shared_video_usage(_videos(spark, root).reference_ratios)
 
 
 def pending_video_lookups(spark, root) -> DataFrame:
     """Referenced videos with no successful stored response yet."""
-    i = _inputs(spark, root, DEFAULT_AS_OF)
+    i = _videos(spark, root)
     return creatives.pending_video_lookups(i.reference_ratios, i.raw["fetched_payloads"])
 
 
 def approx_distinct_videos_per_account(spark, root) -> DataFrame:
     """Approximate distinct videos referenced per account."""
     return creatives.approx_distinct_videos_per_account(
-        _inputs(spark, root, DEFAULT_AS_OF).reference_ratios)
+        _videos(spark, root).reference_ratios)
 
 
 def video_aspect_ratio(spark, root) -> DataFrame:

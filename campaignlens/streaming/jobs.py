@@ -17,12 +17,14 @@ independent of batch sizes, arrival order and restarts.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import micros_to_units
 from campaignlens.operators.extract import CHANNEL, ENABLED
-from campaignlens.session import checkpoint_root, new_run_id, warehouse_root
+from campaignlens.session import checkpoint_root, new_run_id
 from campaignlens.sources import sinks
 from campaignlens.sources.landing import table_path
 from campaignlens.sources.schemas import RAW_SCHEMAS
@@ -118,9 +120,13 @@ def _run(spark: SparkSession, root: str, name: str, table: str, build,
          out_root: str | None, checkpoint: str | None,
          files_per_trigger: int | None) -> DataFrame:
     _use_rocksdb(spark)
-    run = new_run_id()
-    out_root = out_root or f"{warehouse_root(spark)}/streams/{run}"
-    checkpoint = checkpoint or f"{checkpoint_root(spark)}/streams/{name}/{run}"
+    # results lie beside the state that they follow from, so neither outlives the other
+    source = hashlib.sha256(root.rstrip("/").encode()).hexdigest()[:16]
+    home = f"{checkpoint_root(spark)}/streams/{source}/{name}"
+    if (out_root is None) != (checkpoint is None):
+        raise ValueError("pass both out_root and checkpoint, or neither")
+    out_root = out_root or f"{home}/results"
+    checkpoint = checkpoint or f"{home}/state"
     result = build(read_stream(spark, root, table, files_per_trigger))
     run_to_completion(result, out_root, name, checkpoint)
     path = latest_batch(spark, out_root, name)
@@ -133,7 +139,8 @@ def change_event_stream_counts(spark: SparkSession, root: str, out_root: str | N
                                checkpoint: str | None = None,
                                files_per_trigger: int | None = None) -> DataFrame:
     """Daily update-edit counts per campaign, maintained from the change log
-    as a stream. Pass the same ``out_root`` and ``checkpoint`` to resume."""
+    as a stream. A later call for the same folder processes only new files;
+    ``out_root`` and ``checkpoint`` place results and state elsewhere."""
     return _run(spark, root, "change_event_stream_counts", "change_event",
                 change_counts_stream, out_root, checkpoint, files_per_trigger)
 

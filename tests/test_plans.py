@@ -44,6 +44,19 @@ def test_window_bounds_reach_the_scan(spark, name, table):
                for b in scans)
 
 
+@pytest.mark.parametrize("name,table,unused", [
+    ("shared_video_usage", "ad_group_ad", ["aga_headlines", "dmaa_mkt_imgs", "campaign_name"]),
+    ("budget_limited_share", "campaign_settings", ["campaign_name", "campaign_troas"])])
+def test_unused_columns_are_not_read(spark, name, table, unused):
+    df = getattr(queries, name)(spark, data_dir("sf0.01"))
+    formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    scans = [b.split("ReadSchema")[1].splitlines()[0] for b in formatted.split("Scan parquet")
+             if f"{table}.parquet" in b.split("ReadSchema")[0]]
+    assert scans
+    for column in unused:
+        assert not any(f"{column}:" in scan for scan in scans), column
+
+
 def test_report_row_count_equals_extract(spark):
     folder = data_dir("sf0.01")
     assert (queries.campaign_data(spark, folder).count()
