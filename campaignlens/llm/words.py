@@ -15,8 +15,8 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-BLOCK_BYTES = 2 << 20
-_HASH_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 19
+_HASH_BYTES = 1 << 18
 
 _ALL = np.arange(256)
 SPACE = (_ALL == 32) | ((_ALL >= 9) & (_ALL <= 13))
