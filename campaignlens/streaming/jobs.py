@@ -47,6 +47,18 @@ def read_stream(spark: SparkSession, root: str, name: str,
     return reader.option("pathGlobFilter", f"{name}.parquet").parquet(root)
 
 
+def _single_file_version(spark: SparkSession, root: str, name: str) -> str:
+    """Modification time and length of a table that is a single file; empty for a
+    folder of arriving part files.
+
+    A file stream remembers files by path, so a file that was rewritten under its
+    name counts as read. State and results of each version therefore stay apart."""
+    fs, hpath, _ = sinks.filesystem(spark, table_path(root, name))
+    if not fs.exists(hpath) or (status := fs.getFileStatus(hpath)).isDirectory():
+        return ""
+    return f"/file-{status.getModificationTime()}-{status.getLen()}"
+
+
 def change_counts_stream(changes: DataFrame) -> DataFrame:
     """Distinct channel update edits counted per account, campaign and day."""
     rows = changes.filter((F.col("resource_change_operation") == "UPDATE")
@@ -125,8 +137,9 @@ def _run(spark: SparkSession, root: str, name: str, table: str, build,
     home = f"{checkpoint_root(spark)}/streams/{source}/{name}"
     if (out_root is None) != (checkpoint is None):
         raise ValueError("pass both out_root and checkpoint, or neither")
-    out_root = out_root or f"{home}/results"
-    checkpoint = checkpoint or f"{home}/state"
+    version = _single_file_version(spark, root, table)
+    out_root = (out_root or f"{home}/results").rstrip("/") + version
+    checkpoint = (checkpoint or f"{home}/state").rstrip("/") + version
     result = build(read_stream(spark, root, table, files_per_trigger))
     run_to_completion(result, out_root, name, checkpoint)
     path = latest_batch(spark, out_root, name)
@@ -139,7 +152,8 @@ def change_event_stream_counts(spark: SparkSession, root: str, out_root: str | N
                                checkpoint: str | None = None,
                                files_per_trigger: int | None = None) -> DataFrame:
     """Daily update-edit counts per campaign, maintained from the change log
-    as a stream. A later call for the same folder processes only new files;
+    as a stream. A later call for the same folder of part files processes only new
+    files; a table that is a single file is read whole again once it was rewritten.
     ``out_root`` and ``checkpoint`` place results and state elsewhere."""
     return _run(spark, root, "change_event_stream_counts", "change_event",
                 change_counts_stream, out_root, checkpoint, files_per_trigger)

@@ -116,11 +116,11 @@ def test_rate_refresh_keeps_previous_snapshot_when_nothing_parses(spark, tmp_pat
     assert [r["target_currency"] for r in jobs.refresh_exchange_rates(spark, payloads, out).collect()] == ["EUR"]
 
 
-def _exact_stream_counts(folder):
+def _exact_stream_counts(folder, files="change_event.parquet/*.parquet"):
     con = duckdb.connect()
     return sorted(con.execute(f"""
         SELECT account_id, campaign_id, CAST(date AS DATE), count(*) FROM (
-          SELECT DISTINCT * FROM read_parquet('{folder}/change_event.parquet/*.parquet')
+          SELECT DISTINCT * FROM read_parquet('{folder}/{files}')
           WHERE resource_change_operation = 'UPDATE' AND advertising_channel_type = 'DEMAND_GEN'
             AND campaign_status = 'ENABLED') GROUP BY ALL""").fetchall())
 
@@ -146,6 +146,20 @@ def test_stream_counts_survive_restart_and_cross_batch_repeats(spark, tmp_path):
     assert got == _exact_stream_counts(str(tmp_path / "landing"))
 
 
+@pytest.mark.parametrize("own_folders", [False, True])
+def test_stream_counts_follow_a_rewritten_file(spark, tmp_path, own_folders):
+    src = pq.read_table(f"{data_dir('sf0.01')}/change_event.parquet")
+    places = [str(tmp_path / "out"), str(tmp_path / "ck")] if own_folders else []
+    (tmp_path / "landing").mkdir()
+    for rows in (src.slice(0, src.num_rows // 3), src.slice(src.num_rows // 4)):
+        pq.write_table(rows, tmp_path / "landing" / "change_event.parquet")
+        for _ in range(2):  # the second call has nothing new to read
+            result = stream_jobs.change_event_stream_counts(spark, str(tmp_path / "landing"), *places)
+            got = sorted(tuple(r) for r in result.select("account_id", "campaign_id", "change_date",
+                                                         "change_count").collect())
+            assert got == _exact_stream_counts(str(tmp_path / "landing"), "change_event.parquet")
+
+
 def test_approx_distinct_videos_within_tolerance(spark):
     folder = data_dir("sf0.01")
     approx = {r["account_id"]: r["distinct_videos"]
