@@ -9,9 +9,11 @@ documents and none needs padding.
 from __future__ import annotations
 
 import base64
+import json
 import re
 import struct
 from collections.abc import Iterator
+from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -35,20 +37,36 @@ REMEMBERED_PIECES = 150_000
 
 
 class PieceEncoder:
-    """Token ids of whole texts under a byte-level vocabulary, a file of ranks."""
+    """Token ids of whole texts under a byte-level vocabulary, a file of ranks.
+
+    The tokenizer file of the same name, ``.json``, lists the added tokens. Where a
+    text spells one out it has that token's id, and the text ends and starts anew there."""
 
     def __init__(self, path: str):
         with open(path, "rb") as lines:
             ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
         self._encoding = tiktoken.Encoding("pieces", pat_str=_SPLIT, mergeable_ranks=ranks,
                                            special_tokens={})
-        self._known: dict[str, bytes] = {}
+        added = json.loads(Path(path).with_suffix(".json").read_text("utf-8"))["added_tokens"]
+        for token in added:
+            if any(token[rule] for rule in ("single_word", "lstrip", "rstrip")):
+                raise ValueError(f"added token {token['content']!r} has a matching rule")
+        self._added = {token["content"]: struct.pack("<I", token["id"]) for token in added}
+        longest_first = sorted(self._added, key=len, reverse=True)
+        self._cut = re.compile(f"({'|'.join(map(re.escape, longest_first))})") if added else None
+        self._known = dict(self._added)
+
+    def _pieces(self, text: str) -> list[str]:
+        if self._cut is None or not self._cut.search(text):
+            return _PIECE.findall(text)
+        return [piece for part in self._cut.split(text)
+                for piece in ([part] if part in self._added else _PIECE.findall(part))]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian 32-bit integers."""
-        pieces = [_PIECE.findall(text) for text in texts]
+        pieces = [self._pieces(text) for text in texts]
         if len(self._known) > REMEMBERED_PIECES:
-            self._known = {}
+            self._known = dict(self._added)
         known, encode = self._known, self._encoding.encode_ordinary
         for piece in {piece for found in pieces for piece in found} - known.keys():
             ids = encode(piece)
@@ -76,8 +94,8 @@ def binary_lengths(tokens: int, longest: int = SEQUENCE_TOKENS) -> list[int]:
 def pack_by_powers(docs: DataFrame, vocabulary: str, longest: int = SEQUENCE_TOKENS) -> DataFrame:
     """Cut the texts of ``docs`` into pieces of power-of-two length.
 
-    ``vocabulary`` is the path of a byte-level vocabulary (a file of ranks) that
-    every worker can read. Returns a row per piece: ``doc_id, start, length, doc_tokens,
+    ``vocabulary`` is the path of a byte-level vocabulary (a file of ranks, with
+    its tokenizer file beside it) that every worker can read. Returns a row per piece: ``doc_id, start, length, doc_tokens,
     tokens, sequence_id, offset``; ``tokens`` holds the ids as little-endian
     32-bit integers and ``length`` names the bucket. A NULL or empty text is a
     document of the end id alone. Repeated rows are packed once each.

@@ -27,7 +27,8 @@ from conftest import data_dir
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 LOWER = str.maketrans({c: c.lower() for c in "ABCDEFGHIJKLMNOPQRSTUVWXYZ"})
 SYLLABLES = {"aa": "ka lo mi nu te ra so".split(), "bb": "pfü zig sch ung xel wor dra".split()}
-ODD = [None, "", " \n\t ", "é", "a b", "!!! ###", "w " * 30_000, "same line\n" * 40, "x" * 70_000]
+ADDED = "a <|endoftext|> b<|endoftext|><|endoftext|>\n <|endoftext| <|endoftext|>"
+ODD = [None, "", " \n\t ", "é", "a b", "!!! ###", "w " * 30_000, "same line\n" * 40, "x" * 70_000, ADDED]
 
 
 def sentence(rng, lang, n):
