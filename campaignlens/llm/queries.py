@@ -15,8 +15,9 @@ from campaignlens.llm.nearest import nearest_vectors
 from campaignlens.llm.packing import pack_by_powers
 from campaignlens.llm.quality_classifier import KEEP_FROM, fit_quality, score_quality
 from campaignlens.llm.quality_rules import adaptive_rules
-from campaignlens.llm.sharding import extendible_shards
+from campaignlens.llm.sharding import read_assignment, write_shards
 from campaignlens.llm.tables import held_out
+from campaignlens.session import checkpoint_root, new_run_id
 
 
 def _read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -67,8 +68,11 @@ def language_model_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def extendible_sharding(spark: SparkSession, folder: str) -> DataFrame:
-    """The shard of every document, none above 32 MiB of text."""
-    return extendible_shards(_read(spark, folder, "documents"))
+    """Write the documents as shards of at most 32 MiB of text to the shared checkpoint
+    folder; return the shard and file of every document, read back from there."""
+    path = f"{checkpoint_root(spark)}/shards/{new_run_id()}"
+    write_shards(_read(spark, folder, "documents"), path)
+    return read_assignment(spark, path)
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:

@@ -21,7 +21,7 @@ from campaignlens.llm.nearest import nearest_vectors
 from campaignlens.llm.packing import binary_lengths, pack_by_powers
 from campaignlens.llm.quality_classifier import fit_quality, score_quality
 from campaignlens.llm.quality_rules import adaptive_rules
-from campaignlens.llm.sharding import extendible_shards, write_shards
+from campaignlens.llm.sharding import extendible_shards, read_assignment, write_shards
 from conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -133,12 +133,32 @@ def test_shards_fit_their_limit(docs, none, tmp_path):
     assert all(total[r["shard"]] == r["shard_bytes"] for r in rows)
     parents = {s[:-1] for s in total}
     assert all(sum(n for s, n in total.items() if s.startswith(p)) > 6_000 for p in parents)
-    write_shards(few, out, str(tmp_path / "shards"))
-    assert few.sparkSession.read.parquet(str(tmp_path / "shards")).count() == len(sizes)
+    path = str(tmp_path / "shards")
+    write_shards(few, path, limit=6_000)
+    assert few.sparkSession.read.parquet(path).count() == len(sizes)
+    assert sorted(read_assignment(few.sparkSession, path).drop("file").collect()) == sorted(rows)
     assert extendible_shards(docs, limit=1_000).count() == docs.count()  # some texts exceed it
     assert extendible_shards(none).count() == 0
 
 
+@pytest.mark.parametrize("limit", [300, 1 << 20])
+def test_shards_hold_rows_without_an_id(spark, tmp_path, limit):
+    rows = [(None if i % 3 == 0 else i % 40, f"text {i}", "x") for i in range(120)] + [(7, None, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    write_shards(table, str(tmp_path / "shards"), limit)
+    written = spark.read.parquet(str(tmp_path / "shards")).drop("shard")
+    assert sorted(map(str, written.collect())) == sorted(map(str, table.collect()))
+
+
+def test_the_sharding_query_writes_every_document(spark, sf001):
+    out = queries.extendible_sharding(spark, sf001)
+    files = [r["file"] for r in out.select("file").distinct().collect()]
+    source = spark.read.parquet(f"{sf001}/documents.parquet")
+    written = spark.read.parquet(*files).select(source.columns)
+    assert written.exceptAll(source).isEmpty() and source.exceptAll(written).isEmpty()
+    assert out.count() == source.count()
+
+
 def test_chats_read_back_exactly(spark):
     rows = [(1, 0, "user", "</s>[INST] \x1b1 \x1b0 [/INST]"), (1, 1, "assistant", "[TEXT]ok</s>"),
             (2, 0, None, None), (2, None, "tool[ROLE]", "first"), (2, 1, "assistant", ""),
