@@ -17,10 +17,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from campaignlens.llm.tables import from_text, labelled_sample, per_batch, settled
+from campaignlens.llm.tables import from_text, per_batch, settled
 from campaignlens.llm.words import LOWER, find_words, hash_spans, per_text, text_blocks
 
-#: Labelled rows that the classifier is fitted on, at most (give or take a few per cent).
+#: Labelled rows of each domain that the classifier is fitted on, at most (give or take
+#: a few per cent, and rows that share an id).
 SAMPLE_ROWS = 20_000
 WORD_BUCKETS = 1 << 14
 #: A text counts as at most so many independent words, which keeps memberships soft.
@@ -65,31 +66,47 @@ def _buckets(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarr
 
 def fit_domains(labelled: DataFrame, domain: str, sample_rows: int = SAMPLE_ROWS) -> Domains:
     """Learn domains from ``labelled`` (``doc_id, text`` and the column ``domain``;
-    rows with a NULL domain are left out)."""
+    rows with a NULL domain or a text without words are left out).
+
+    All rows are counted, and each domain is sampled on its own: a domain is
+    known however small its share of the corpus is."""
     known = labelled.select("doc_id", F.col(domain).cast("string").alias("domain"),
-                            F.col("text").cast("string").alias("text")).dropna(subset=["domain"])
+                            F.col("text").cast("string").alias("text")).filter(
+        F.col("domain").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
+    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
+    sizes = {r["domain"]: r for r in known.groupBy("domain").agg(
+        F.count("*").alias("rows"), F.min(place).alias("first")).collect()}
+    if not sizes:
+        return Domains([], np.zeros(0), np.zeros((0, WORD_BUCKETS)))
+    # up to its first row at least, so that no domain is left without one
+    until = F.create_map(*[F.lit(x) for name, r in sizes.items() for x in (
+        name, max(int((1 << 30) * min(1.0, sample_rows / r["rows"])), r["first"] + 1))])
+    sample = known.filter(place < until[F.col("domain")])
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         names, owner = np.unique(np.array(batch.column("domain").to_pylist(), str),
                                  return_inverse=True)
-        total = np.zeros((len(names), WORD_BUCKETS), np.int64)
+        total = np.zeros((len(names), WORD_BUCKETS + 1), np.int64)
         for since, to, data, bounds in text_blocks(batch.column("text")):
             buckets, first = _buckets(data, bounds)
-            place = np.repeat(owner[since:to], np.diff(first)) * WORD_BUCKETS + buckets
+            place = np.repeat(owner[since:to], np.diff(first)) * total.shape[1] + buckets
             total += np.bincount(place, minlength=total.size).reshape(total.shape)
+        total[:, WORD_BUCKETS] = np.bincount(owner)  # the last column counts rows
         k, bucket = np.nonzero(total)
         yield pa.RecordBatch.from_arrays(
             [pa.array(names[k].tolist(), pa.string()), pa.array(bucket, pa.int64()),
              pa.array(total[k, bucket])], names=["domain", "bucket", "n"])
 
-    found = (per_batch(labelled_sample(known, "doc_id", sample_rows).select("domain", "text"),
-                       count, "domain string, bucket long, n long")
+    found = (per_batch(sample.select("domain", "text"), count,
+                       "domain string, bucket long, n long")
              .groupBy("domain", "bucket").agg(F.sum("n").alias("n")).toPandas())
-    names = sorted(set(found["domain"]))
-    counts = np.zeros((len(names), WORD_BUCKETS))
+    names = sorted(sizes)
+    counts = np.zeros((len(names), WORD_BUCKETS + 1))
     counts[[names.index(x) for x in found["domain"]], found["bucket"]] = found["n"]
+    counts, sampled = counts[:, :-1], counts[:, -1]
     total = counts.sum(1, keepdims=True)
-    return Domains(names, total[:, 0] / max(total.sum(), 1), np.log((counts + 0.5) / (
+    words = total[:, 0] * [sizes[name]["rows"] for name in names] / sampled
+    return Domains(names, words / words.sum(), np.log((counts + 0.5) / (
         total + 0.5 * WORD_BUCKETS)))
 
 
@@ -122,6 +139,10 @@ def fit_rates(docs: DataFrame, domains: Domains, weights: dict[str, float] | Non
     Steps are projected gradient steps scaled by the domains' Gram matrix, for
     which a step of 1 always lowers the error.
     """
+    unknown = sorted(name for name, weight in (weights or {}).items()
+                     if weight and name not in domains.names)
+    if unknown:
+        raise ValueError(f"no labelled text for the weights of {', '.join(unknown)}")
     k = len(domains.names)
 
     def measure(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:

@@ -199,6 +199,20 @@ def test_packed_pieces_restore_the_token_ids(docs, none):
     assert binary_lengths(2048 + 5) == [2048, 4, 1] and pack_by_powers(none, path).count() == 0
 
 
+def test_a_domain_is_kept_however_rare(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, sentence(rng, "aa", 20), "aa") for i in range(3000)]
+    rows += [(5000, sentence(rng, "bb", 20), "bb"), (5001, "", "empty")]
+    # one id for more rows than the sample takes
+    rows += [(None, sentence(rng, "bb", 20), "same id") for _ in range(100)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    domains = fit_domains(table, "lang", sample_rows=50)
+    assert domains.names == ["aa", "bb", "same id"]
+    assert domains.prior == pytest.approx(np.array([3000, 1, 100]) / 3101, rel=1e-6)
+    with pytest.raises(ValueError, match="cc"):
+        fit_rates(table, domains, {"aa": 0.5, "cc": 0.5})
+
+
 def test_nearest_vectors_match_brute_force(spark):
     rng = np.random.default_rng(1)
     rows = [(i, rng.normal(size=16).tolist()) for i in range(400)]
