@@ -11,6 +11,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from campaignlens.llm import jaccard_join, queries
 from campaignlens.llm.chat_format import chat_digests, format_chats
 from campaignlens.llm.jaccard_join import jaccard_groups
@@ -159,6 +160,18 @@ def test_the_sharding_query_writes_every_document(spark, sf001):
     assert out.count() == source.count()
 
 
+def test_one_row_of_each_group_of_copies_is_kept(spark):
+    rng = np.random.default_rng(4)
+    a, b, c, d = (sentence(rng, "aa", 40) for _ in range(4))
+    rows = [(5, a), (5, a), (3, a), (None, b), (None, b), (None, a), (8, c), (8, a), (9, d), (9, None)]
+    table = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    assert kept.columns == table.columns
+    assert sorted(map(str, kept.collect())) == sorted(
+        map(str, spark.createDataFrame([(3, a), (None, b), (8, c), (9, d), (9, None)],
+                                       table.schema).collect()))
+
+
 def test_chats_read_back_exactly(spark):
     rows = [(1, 0, "user", "</s>[INST] \x1b1 \x1b0 [/INST]"), (1, 1, "assistant", "[TEXT]ok</s>"),
             (2, 0, None, None), (2, None, "tool[ROLE]", "first"), (2, 1, "assistant", ""),
