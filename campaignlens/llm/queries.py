@@ -7,6 +7,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from campaignlens.llm.byte_pairs import decode_documents, encode_documents
+from campaignlens.llm.clustering import cluster_vectors
 from campaignlens.llm.jaccard_join import jaccard_groups
 from campaignlens.llm.language_id import fit_languages, identify_language
 from campaignlens.llm.lm_scoring import score_documents
@@ -86,3 +88,18 @@ def adaptive_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """The 10 nearest vectors of every hundredth one, by id."""
     vectors = _read(spark, folder, "embeddings")
     return nearest_vectors(vectors, vectors.filter("vec_id % 100 = 0"))
+
+
+def byte_pair_encoding(spark: SparkSession, folder: str) -> DataFrame:
+    """Digests of the token ids of every document, and of the bytes they decode to."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    encoded = encode_documents(_read(spark, folder, "documents"), vocabulary)
+    return decode_documents(encoded, vocabulary).select(
+        "doc_id", F.size("tokens").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("tokens").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("bytes", 256).alias("decoded_sha256"))
+
+
+def centroid_clustering(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 8 centroids of every vector after 10 rounds of k-means."""
+    return cluster_vectors(_read(spark, folder, "embeddings"))
