@@ -10,7 +10,7 @@ size is small.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import first_positive, micros_to_units, safe_ratio, yes_no
@@ -154,3 +154,29 @@ def campaign_data(settings: DataFrame, ads: DataFrame, audience: DataFrame,
         yes_no(F.col("_look").isNotNull()).alias("has_lookalike_audience"),
         budget_limited_flag().alias("is_limited_by_budget"),
     )
+
+
+def edit_impact(changes: DataFrame, settings: DataFrame, span: int = 7) -> DataFrame:
+    """What followed each day of edits: the campaign's days, cost and conversions in the
+    ``span`` days before it and in those after it, and how cost per conversion changed.
+
+    Edit days and metric days of a campaign lie on one time line, and a frame of days before
+    and after each row adds up the metrics, so no edit is paired with its days. A day
+    counts for every edit day that it is near to."""
+    key = ["account_id", "campaign_id"]
+    edits = changes.groupBy(*key, F.col("date").cast("date").alias("date")).agg(F.count("*").alias("edits"))
+    days = settings.select(*key, "date", F.lit(1).alias("days"), "cost", "conversions")
+    line = (edits.unionByName(days, allowMissingColumns=True)
+            .withColumn("_day", F.unix_date("date")))
+    order = Window.partitionBy(*key).orderBy("_day")
+    periods = {"before": order.rangeBetween(-span, -1), "after": order.rangeBetween(1, span)}
+    totals = {f"{m}_{when}": F.coalesce(F.sum(m).over(frame), F.lit(0))
+              for m in ("days", "cost", "conversions") for when, frame in periods.items()}
+
+    def cpa(when: str):
+        return safe_ratio(f"cost_{when}", f"conversions_{when}")
+
+    money = {name: micros_to_units(name) for name in ("cost_before", "cost_after")}
+    return (line.withColumns(totals).filter(F.col("edits").isNotNull()).withColumns(money)
+            .select(*key, F.col("date").alias("edit_date"), "edits", *totals,
+                    safe_ratio(cpa("after"), cpa("before")).alias("cpa_ratio")))

@@ -17,11 +17,14 @@ from __future__ import annotations
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.functions.columns import in_window, last_segment, text_to_long
 
+#: First and last reporting day, in days before the reporting date.
+WINDOW = (90, 1)
+
 CHANNEL = "DEMAND_GEN"
 ENABLED = "ENABLED"
 
@@ -86,13 +89,20 @@ def _with_key(key: list[str], columns: list[str]) -> list[str]:
     return [*key, *(c for c in columns if c not in key)]
 
 
+def row_digest(columns: list[str]) -> list[Column]:
+    """Two 64-bit hashes of a row; a NULL hashes apart from every value."""
+    cells = [cell for name in columns for cell in (F.col(name), F.col(name).isNull())]
+    return [F.xxhash64(F.lit(seed), *cells).alias(f"_digest_{seed}") for seed in (1, 2)]
+
+
 def extract_campaign_settings(campaign_settings: DataFrame, as_of: date,
-                              columns: list[str] | None = None) -> DataFrame:
+                              columns: list[str] | None = None,
+                              window: tuple[int, int] = WINDOW) -> DataFrame:
     """Daily settings and metrics in the channel and window, whatever the status.
 
     Rows of one campaign and day are copies, so with ``columns`` only these and
     that key are read and compared."""
-    rows = reporting_window(in_channel(campaign_settings), as_of)
+    rows = reporting_window(in_channel(campaign_settings), as_of, *window)
     names = SETTINGS_COLUMNS if columns is None else _with_key(["campaign_id", "date"], columns)
     return rows.select(*names).distinct()
 
@@ -110,25 +120,45 @@ def extract_ads(ad_group_ad: DataFrame, columns: list[str] | None = None) -> Dat
     return rows.withColumns(flattened).select(*names).distinct()
 
 
-def extract_audience_metrics(audience_metrics: DataFrame, as_of: date) -> DataFrame:
-    """Daily audience rows of enabled campaigns in the channel and window."""
-    rows = reporting_window(in_channel(audience_metrics), as_of)
-    rows = rows.filter(F.col("campaign_status") == ENABLED)
-    return rows.select(*AUDIENCE_COLUMNS).distinct()
+def extract_audience_metrics(audience_metrics: DataFrame, as_of: date,
+                             columns: list[str] | None = None,
+                             window: tuple[int, int] = WINDOW) -> DataFrame:
+    """Daily audience rows of enabled campaigns in the channel and window.
+
+    Rows of one ad group, criterion and day are copies, so with ``columns`` only these
+    and that key are read and compared."""
+    names = AUDIENCE_COLUMNS if columns is None else _with_key(["ag_id", "criterion_id", "date"], columns)
+    rows = reporting_window(in_channel(audience_metrics), as_of, *window)
+    return rows.filter(F.col("campaign_status") == ENABLED).select(*names).distinct()
 
 
-def extract_asset_metrics(asset_view: DataFrame, as_of: date) -> DataFrame:
-    """Positive-cost ad-asset rows in the channel and window; no status filter."""
-    rows = reporting_window(in_channel(asset_view), as_of).filter(F.col("cost") > 0)
-    return rows.select(*ASSET_METRIC_COLUMNS).distinct()
+def extract_asset_metrics(asset_view: DataFrame, as_of: date, columns: list[str] | None = None,
+                          window: tuple[int, int] = WINDOW) -> DataFrame:
+    """Positive-cost ad-asset rows in the channel and window; no status filter.
 
+    The table has no key, so copies are rows that are equal in every column. With
+    ``columns``, rows are told apart by these and a 128-bit digest of the whole row, which
+    is all that moves between the tasks."""
+    rows = reporting_window(in_channel(asset_view), as_of, *window).filter(F.col("cost") > 0)
+    if columns is None:
+        return rows.select(*ASSET_METRIC_COLUMNS).distinct()
+    return (rows.select(*columns, *row_digest(ASSET_METRIC_COLUMNS)).distinct()
+            .select(*columns))
 
-def extract_conversion_categories(categories: DataFrame, as_of: date) -> DataFrame:
-    """Daily conversions per action of enabled campaigns; DEFAULT and NULL categories dropped."""
-    rows = reporting_window(in_channel(categories), as_of)
+
+def extract_conversion_categories(categories: DataFrame, as_of: date,
+                                  columns: list[str] | None = None,
+                                  window: tuple[int, int] = WINDOW) -> DataFrame:
+    """Daily conversions per action of enabled campaigns; DEFAULT and NULL categories dropped.
+
+    Rows of one campaign, action and day are copies, so with ``columns`` only these and
+    that key are read and compared."""
+    names = CONVERSION_COLUMNS if columns is None else _with_key(
+        ["campaign_id", "conversion_action", "date"], columns)
+    rows = reporting_window(in_channel(categories), as_of, *window)
     rows = rows.filter((F.col("campaign_status") == ENABLED)
                        & (F.col("conversion_action_category") != "DEFAULT"))
-    return rows.select(*CONVERSION_COLUMNS).distinct()
+    return rows.select(*names).distinct()
 
 
 def extract_change_events(change_event: DataFrame, as_of: date, days: int = 28) -> DataFrame:
@@ -185,20 +215,20 @@ def account_link_ids(ocid_mapping: DataFrame) -> DataFrame:
             .distinct())
 
 
-def cap_change_events(changes: DataFrame, n: int = 10000, spread: int = 16) -> DataFrame:
+def cap_change_events(changes: DataFrame, n: int = 10000) -> DataFrame:
     """The newest ``n`` edits of each account, ranked by date descending then
     campaign id.
 
-    One account may hold a large share of all edits, so the ranking runs in
-    two exact stages: each account's rows are first split into ``spread``
-    hash buckets and only the top ``n`` of each bucket survive; the final
-    per-account ranking then sorts at most ``spread * n`` rows."""
-    order = [F.col("date").desc(), F.col("campaign_id").asc()]
-    bucket = F.pmod(F.xxhash64("campaign_id", "date"), F.lit(spread))
-    first = Window.partitionBy("account_id", "_bucket").orderBy(*order)
-    survivors = (changes.withColumn("_bucket", bucket)
-                 .withColumn("_r", F.row_number().over(first))
-                 .filter(F.col("_r") <= n))
-    final = Window.partitionBy("account_id").orderBy(*order)
-    ranked = survivors.withColumn("rank", F.row_number().over(final).cast("bigint"))
+    One account may hold a large share of all edits. Edits are first counted per
+    account and day, which tells the day that the n-th newest one falls on; only edits
+    from that day on are sorted, little more than ``n`` per account."""
+    day = F.col("date").cast("date").alias("_day")
+    newest_days = Window.partitionBy("account_id").orderBy(F.col("_day").desc())
+    needed = (changes.groupBy("account_id", day).count()
+              .withColumn("_newer", F.sum("count").over(newest_days) - F.col("count"))
+              .filter(F.col("_newer") < n)
+              .groupBy("account_id").agg(F.min("_day").alias("_since")))
+    recent = changes.join(needed, "account_id").filter(F.col("date").cast("date") >= F.col("_since"))
+    newest = Window.partitionBy("account_id").orderBy(F.col("date").desc(), F.col("campaign_id").asc())
+    ranked = recent.withColumn("rank", F.row_number().over(newest).cast("bigint"))
     return ranked.filter(F.col("rank") <= n).select("account_id", "rank", "date", "campaign_id")

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from campaignlens.functions.columns import micros_to_units, safe_ratio
+from campaignlens.functions.columns import (last_segment, micros_to_units, safe_ratio,
+                                            text_to_long)
 from campaignlens.operators.campaigns import attach_link_ids
 from campaignlens.operators.creatives import resolve_video_ids
 
@@ -258,3 +259,36 @@ def asset_weekly_ctr_trend(asset_metrics: DataFrame) -> DataFrame:
     return rows.select("campaign_id", "asset_id", "week_start", "account_id", "impressions",
                        "clicks", "ctr", "previous_ctr",
                        (F.col("ctr") - F.col("previous_ctr")).alias("ctr_change"))
+
+
+#: Columns of the asset metrics that ``asset_refresh_list`` reads.
+REFRESH_COLUMNS = ["account_id", "campaign_id", "asset_id", "asset_type_inferred", "impressions",
+                   "clicks", "cost"]
+
+
+def asset_refresh_list(asset_metrics: DataFrame, ads: DataFrame, min_impressions: int = 1000,
+                       share: float = 0.5) -> DataFrame:
+    """Assets of running ads whose click-through rate is below ``share`` of that of their
+    peers: the campaign's other assets of the same field type.
+
+    The peers' rate is the group's total less the asset's own part, so no asset is paired
+    with another. Assets and peers with fewer than ``min_impressions`` are not judged."""
+    name = F.split(last_segment("asset_type_inferred"), "~")
+    rows = asset_metrics.withColumn("_name", name).filter(F.size("_name") == 4).select(
+        "account_id", "campaign_id", "asset_id", F.col("_name")[3].alias("field_type"),
+        text_to_long(F.col("_name")[0]).alias("ag_id"), text_to_long(F.col("_name")[1]).alias("aga_id"),
+        "impressions", "clicks", "cost")
+    rows = rows.join(ads.select("ag_id", "aga_id"), ["ag_id", "aga_id"], "left_semi")
+    sums = {m: F.sum(m).alias(m) for m in ("impressions", "clicks", "cost")}
+    kind = ["account_id", "campaign_id", "field_type"]
+    assets = (rows.groupBy(*kind, "asset_id", "ag_id", "aga_id").agg(*sums.values())
+              .groupBy(*kind, "asset_id").agg(F.count("*").alias("ads"), *sums.values()))
+    group = Window.partitionBy(*kind)
+    others = {f"_peer_{m}": F.sum(m).over(group) - F.col(m) for m in ("impressions", "clicks")}
+    judged = assets.withColumns(others).filter(
+        (F.col("impressions") >= min_impressions) & (F.col("_peer_impressions") >= min_impressions))
+    rated = judged.select(*kind, "asset_id", "ads", "impressions", "clicks",
+                          micros_to_units("cost").alias("cost"),
+                          safe_ratio("clicks", "impressions").alias("ctr"),
+                          safe_ratio("_peer_clicks", "_peer_impressions").alias("peer_ctr"))
+    return rated.filter(F.col("ctr") < share * F.col("peer_ctr"))

@@ -20,40 +20,59 @@ from campaignlens.operators import (audit, campaigns, creatives, extract, measur
 from campaignlens.sources import payloads
 from campaignlens.session import checkpoint_root
 from campaignlens.sources.landing import RawTables
+from campaignlens.sources.sinks import publish_table
 
 
 class ReportInputs:
     def __init__(self, spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
-                 validate: bool = False, eligible_only: bool = False):
-        """With ``eligible_only``, every input is narrowed to the accounts
+                 validate: bool = False, eligible_only: bool = False,
+                 window: tuple[int, int] = extract.WINDOW):
+        """``window`` is the first and last reporting day, in days before ``as_of``.
+
+        With ``eligible_only``, every input is narrowed to the accounts
         that have an enabled campaign in the channel (``account_discovery``),
         as a scoped extraction run would land them."""
         self.spark = spark
         self.root = root
         self.as_of = as_of
+        self.window = window
         accounts = None
-        if eligible_only:
-            accounts = extract.eligible_accounts(RawTables(spark, root)["campaign_settings"])
+        if eligible_only:  # found once; every table joins with it
+            checkpoint_root(spark)
+            accounts = extract.eligible_accounts(RawTables(spark, root)["campaign_settings"]).checkpoint()
         self.raw = RawTables(spark, root, validate=validate, accounts=accounts)
 
     def materialize(self, *names: str) -> "ReportInputs":
-        """Compute the named intermediates once and keep them as reliable
-        checkpoints in the shared checkpoint folder, so that a job building
-        several reports shuffles each shared extract once, and a lost
-        executor recomputes from the checkpoint rather than from the raw
-        exports. The checkpoint keeps each extract's partitioning."""
-        checkpoint_root(self.spark)
+        """Compute the named intermediates once and keep them as Parquet tables in
+        the shared checkpoint folder. A job that builds several reports then
+        removes the repeats of each shared extract once, and every report reads
+        only the columns that it uses."""
+        home = f"{checkpoint_root(self.spark)}/extracts"
         for name in names:
-            self.__dict__[name] = getattr(self, name).checkpoint()
+            df = getattr(self, name)
+            path = publish_table(df, home, name)
+            self.__dict__[name] = self.spark.read.schema(df.schema).parquet(path)
         return self
 
     def narrow(self, settings: list[str] | None = None,
-               ads: list[str] | None = None) -> "ReportInputs":
+               ads: list[str] | None = None, audience: list[str] | None = None,
+               asset_metrics: list[str] | None = None,
+               conversions: list[str] | None = None) -> "ReportInputs":
         """Read only these columns (and the key) of an extract, for a query that
         needs no others: its scan and the removal of repeats stay narrow."""
+        when = {"as_of": self.as_of, "window": self.window}
         if settings is not None:
-            self.settings = extract.extract_campaign_settings(self.raw["campaign_settings"],
-                                                              self.as_of, settings)
+            self.settings = extract.extract_campaign_settings(
+                self.raw["campaign_settings"], columns=settings, **when)
+        if audience is not None:
+            self.audience = extract.extract_audience_metrics(
+                self.raw["audience_metrics"], columns=audience, **when)
+        if asset_metrics is not None:
+            self.asset_metrics = extract.extract_asset_metrics(
+                self.raw["adgroupad_asset_view"], columns=asset_metrics, **when)
+        if conversions is not None:
+            self.conversions = extract.extract_conversion_categories(
+                self.raw["campaign_conversion_action_category"], columns=conversions, **when)
         if ads is not None:
             self.ads = extract.extract_ads(self.raw["ad_group_ad"], ads)
         return self
@@ -61,7 +80,8 @@ class ReportInputs:
     # Extracts -------------------------------------------------------------
     @cached_property
     def settings(self) -> DataFrame:
-        return extract.extract_campaign_settings(self.raw["campaign_settings"], self.as_of)
+        return extract.extract_campaign_settings(self.raw["campaign_settings"], self.as_of,
+                                                 window=self.window)
 
     @cached_property
     def ads(self) -> DataFrame:
@@ -69,16 +89,18 @@ class ReportInputs:
 
     @cached_property
     def audience(self) -> DataFrame:
-        return extract.extract_audience_metrics(self.raw["audience_metrics"], self.as_of)
+        return extract.extract_audience_metrics(self.raw["audience_metrics"], self.as_of,
+                                                window=self.window)
 
     @cached_property
     def asset_metrics(self) -> DataFrame:
-        return extract.extract_asset_metrics(self.raw["adgroupad_asset_view"], self.as_of)
+        return extract.extract_asset_metrics(self.raw["adgroupad_asset_view"], self.as_of,
+                                             window=self.window)
 
     @cached_property
     def conversions(self) -> DataFrame:
         return extract.extract_conversion_categories(
-            self.raw["campaign_conversion_action_category"], self.as_of)
+            self.raw["campaign_conversion_action_category"], self.as_of, window=self.window)
 
     @cached_property
     def changes(self) -> DataFrame:

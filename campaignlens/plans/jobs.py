@@ -10,6 +10,7 @@ describes what they published, read back from the written tables.
 from __future__ import annotations
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,9 +19,12 @@ from campaignlens import DEFAULT_AS_OF
 from campaignlens.operators import audit, creatives, performance
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.session import checkpoint_root, warehouse_root
-from campaignlens.sources import payloads, sinks
+from campaignlens.sources import sinks
+from campaignlens.sources.landing import table_path
 from campaignlens.sources.payloads import current_exchange_rates
-from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA, RAW_SCHEMAS
+from campaignlens.sources.requests import (BATCH_REQUESTS, RequestLog, Service, client_service,
+                                           recorded_service)
+from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA, SERVICE_REPLIES_SCHEMA
 
 REPORTS = ["campaign_data", "video_aspect_ratio", "campaigns_assets_count",
            "account_conversion_action", "audience_performance", "assets_performance"]
@@ -66,35 +70,97 @@ def export_landing(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF)
     return _row_counts(spark, land_extracts(spark, root, out_root, as_of), "table_name")
 
 
-def refresh_reports(spark: SparkSession, root: str, out_root: str,
-                    as_of: date = DEFAULT_AS_OF) -> dict[str, str]:
-    """Build and publish the six report tables for ``as_of``.
+def refresh_reports(inputs: ReportInputs, out_root: str) -> dict[str, str]:
+    """Build and publish the six report tables from ``inputs``.
 
     The creative-count report is built from the campaign report as published
     in this run, so the two always agree. Extracts that several reports share
     are materialised once first."""
-    inputs = ReportInputs(spark, root, as_of).materialize("settings", "ads", "audience")
-    paths = {"campaign_data": sinks.publish_table(inputs.campaign_data, out_root,
-                                                   "campaign_data")}
-    published = spark.read.parquet(paths["campaign_data"])
-    paths["video_aspect_ratio"] = sinks.publish_table(inputs.video_aspect_ratio, out_root,
-                                                      "video_aspect_ratio")
-    paths["campaigns_assets_count"] = sinks.publish_table(inputs.assets_count(published),
-                                                          out_root, "campaigns_assets_count")
-    paths["account_conversion_action"] = sinks.publish_table(
-        inputs.account_conversion_action, out_root, "account_conversion_action")
-    paths["audience_performance"] = sinks.publish_table(inputs.audience_performance, out_root,
-                                                        "audience_performance")
-    paths["assets_performance"] = sinks.publish_table(inputs.assets_performance, out_root,
-                                                      "assets_performance")
+    inputs.materialize("settings", "ads", "audience")
+    paths = {"campaign_data": sinks.publish_table(inputs.campaign_data, out_root, "campaign_data")}
+    published = inputs.spark.read.parquet(paths["campaign_data"])
+    for name in REPORTS[1:]:
+        report = (inputs.assets_count(published) if name == "campaigns_assets_count"
+                  else getattr(inputs, name))
+        paths[name] = sinks.publish_table(report, out_root, name)
     return paths
 
 
+def _reports_root(spark: SparkSession) -> str:
+    return f"{warehouse_root(spark)}/reports"
+
+
 def daily_report_refresh(spark: SparkSession, root: str,
                          as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Build and publish the six reports for ``as_of``; rows published per report."""
-    out_root = f"{warehouse_root(spark)}/reports"
-    return _row_counts(spark, refresh_reports(spark, root, out_root, as_of), "report_name")
+    """Build and publish the six reports for ``as_of``; rows published per report.
+
+    Replies that the fetch jobs have logged for these exports are read with the landed ones."""
+    inputs = ReportInputs(spark, root, as_of)
+    _read_log(inputs, RequestLog.beside(spark, root))
+    return _row_counts(spark, refresh_reports(inputs, _reports_root(spark)), "report_name")
+
+
+def report_backfill(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
+                    start_days: int = 180, end_days: int = 1) -> DataFrame:
+    """Build the six reports for a window of your own, such as a past season, over the
+    accounts that the daily extraction covers.
+
+    The window runs from ``start_days`` to ``end_days`` before ``as_of``. Its tables are
+    published apart from the daily ones, under ``backfills`` and the three parameters, so a
+    rerun replaces them by equal ones. Returns rows, cost and first and last day of each
+    report and account, read back from there."""
+    inputs = ReportInputs(spark, root, as_of, eligible_only=True, window=(start_days, end_days))
+    out_root = f"{warehouse_root(spark)}/backfills/{as_of}_{start_days}_{end_days}"
+    frames = []
+    for name, path in refresh_reports(inputs, out_root).items():
+        report = spark.read.parquet(path)
+        cost = F.sum("cost") if "cost" in report.columns else F.lit(None)
+        first, last = ((F.min("date"), F.max("date")) if "date" in report.columns
+                       else (F.lit(None), F.lit(None)))
+        frames.append(report.groupBy("account_id").agg(
+            F.count("*").alias("row_count"), cost.cast("double").alias("cost"),
+            first.cast("date").alias("first_date"), last.cast("date").alias("last_date"))
+            .select(F.lit(name).alias("report_name"), "*"))
+    return reduce(DataFrame.unionByName, frames)
+
+
+def _publish(spark: SparkSession, name: str, report: DataFrame) -> DataFrame:
+    return spark.read.parquet(sinks.publish_table(report, _reports_root(spark), name))
+
+
+def publish_campaign_data(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the published campaign report and return it as published."""
+    return _publish(spark, "campaign_data", ReportInputs(spark, root, as_of).campaign_data)
+
+
+def publish_video_aspect_ratio(spark: SparkSession, root: str) -> DataFrame:
+    """Replace the published report of video references and return it as published."""
+    return _publish(spark, "video_aspect_ratio", ReportInputs(spark, root).video_aspect_ratio)
+
+
+def publish_campaigns_assets_count(spark: SparkSession, root: str,
+                                   as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the published report of creative counts and return it as published."""
+    return _publish(spark, "campaigns_assets_count", ReportInputs(spark, root, as_of).assets_count())
+
+
+def publish_account_conversion_action(spark: SparkSession, root: str,
+                                      as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the published report of conversion measurement and return it as published."""
+    return _publish(spark, "account_conversion_action",
+                    ReportInputs(spark, root, as_of).account_conversion_action)
+
+
+def publish_audience_performance(spark: SparkSession, root: str,
+                                 as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the published audience report and return it as published."""
+    return _publish(spark, "audience_performance", ReportInputs(spark, root, as_of).audience_performance)
+
+
+def publish_assets_performance(spark: SparkSession, root: str,
+                               as_of: date = DEFAULT_AS_OF) -> DataFrame:
+    """Replace the published asset report and return it as published."""
+    return _publish(spark, "assets_performance", ReportInputs(spark, root, as_of).assets_performance)
 
 
 def refresh_exchange_rates(spark: SparkSession, payloads: DataFrame, out_root: str) -> DataFrame:
@@ -143,37 +209,70 @@ def enrich_published_reports(spark: SparkSession, inputs: ReportInputs, out_root
         sinks.publish_table(patched, out_root, "assets_performance")
 
 
+def _read_log(inputs: ReportInputs, log: RequestLog) -> ReportInputs:
+    inputs.raw.replace("fetched_payloads", log.with_landed(inputs.raw["fetched_payloads"]))
+    return inputs
+
+
+def _recorded(spark: SparkSession, root: str, source: str) -> Service:
+    replies = spark.read.schema(SERVICE_REPLIES_SCHEMA).parquet(table_path(root, "service_replies"))
+    return recorded_service(replies, source)
+
+
+def _fetch_pending(inputs: ReportInputs, log: RequestLog, service: Service, **options) -> ReportInputs:
+    """Request every referenced video without a successful response once; the inputs of the
+    same reports with all responses stored since."""
+    known = _read_log(inputs, log).raw["fetched_payloads"]
+    pending = creatives.pending_video_lookups(inputs.reference_ratios, known)
+    log.request(pending.select(F.col("video_id").alias("request_key")), "video", service, known, **options)
+    return _read_log(ReportInputs(inputs.spark, inputs.root, inputs.as_of), log)
+
+
 def video_enrichment_run(spark: SparkSession, root: str, fetch=None,
                          response_log: str | None = None) -> DataFrame:
     """Orientation counts per (account, campaign) from the stored responses,
     applied to the published reports when they exist.
 
-    With a ``fetch`` function and a ``response_log`` folder, video ids that
-    enabled ads reference but that have no successful stored response are
-    requested first (each distinct id once) and their responses appended to
-    the log; a stopped run resumes by fetching only what is still missing.
-    The log is read together with the landed responses."""
+    With a ``response_log`` folder, responses logged there are read together with
+    the landed ones. With a ``fetch`` function too (see ``client_service``), videos that
+    enabled ads reference but that have no successful response are requested first. Their
+    responses are logged in batches, so a stopped run resumes with what is still missing."""
     inputs = ReportInputs(spark, root)
     if response_log is not None:
-        stored = _stored_responses(spark, response_log)
-        if stored is not None:
-            inputs.raw.extend("fetched_payloads", stored)
-        if fetch is not None:
-            pending = creatives.pending_video_lookups(inputs.reference_ratios,
-                                                      inputs.raw["fetched_payloads"])
-            keys = pending.select(F.col("video_id").alias("request_key"))
-            payloads.append_responses(payloads.fetch_responses(keys, fetch), response_log)
-            inputs = ReportInputs(spark, root)
-            inputs.raw.extend("fetched_payloads", _stored_responses(spark, response_log))
-    enrich_published_reports(spark, inputs, f"{warehouse_root(spark)}/reports")
+        log = RequestLog(spark, response_log)
+        inputs = (_read_log(inputs, log) if fetch is None
+                  else _fetch_pending(inputs, log, client_service(fetch)))
+    enrich_published_reports(spark, inputs, _reports_root(spark))
     return inputs.video_counts
 
 
-def _stored_responses(spark: SparkSession, path: str) -> DataFrame | None:
-    fs, hpath, _ = sinks.filesystem(spark, path)
-    if not fs.exists(hpath):
-        return None
-    return spark.read.schema(RAW_SCHEMAS["fetched_payloads"]).parquet(path)
+def video_fetch_refresh(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
+                        service: Service | None = None, batch: int = BATCH_REQUESTS) -> DataFrame:
+    """Ask for the size of every referenced video that still lacks one, then republish
+    the creative-count and the asset report; returns the former as published.
+
+    ``service`` answers the requests, by default from the recorded replies that landed as
+    ``service_replies``. Replies go to the log beside these exports, with the id of the run,
+    and the daily refresh reads them from there. A video without an answer, or with a status
+    other than 200, stays pending for the next run."""
+    service = service or _recorded(spark, root, "video")
+    inputs = _fetch_pending(ReportInputs(spark, root, as_of), RequestLog.beside(spark, root), service,
+                            batch=batch)
+    _publish(spark, "assets_performance", inputs.assets_performance)
+    return _publish(spark, "campaigns_assets_count", inputs.assets_count())
+
+
+def exchange_rate_fetch(spark: SparkSession, root: str, service: Service | None = None) -> DataFrame:
+    """Ask for the current US dollar rates, log the reply whatever it is, and make it the
+    current exchange-rate table; returns that table.
+
+    After an unusable reply, or none, the snapshot stays as it was. ``service`` is as in
+    ``video_fetch_refresh``."""
+    service = service or _recorded(spark, root, "exchange_rates")
+    log, landed = RequestLog.beside(spark, root), ReportInputs(spark, root).raw["fetched_payloads"]
+    key = spark.createDataFrame([("usd",)], "request_key string")
+    log.request(key, "exchange_rates", service, log.with_landed(landed))
+    return refresh_exchange_rates(spark, log.with_landed(landed), f"{warehouse_root(spark)}/rates")
 
 
 def insight_generation_run(spark: SparkSession, root: str,

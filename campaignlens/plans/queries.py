@@ -146,9 +146,15 @@ def daily_change_counts(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     return campaigns.daily_change_counts(_inputs(spark, root, as_of).changes)
 
 
+def edit_impact(spark, root, as_of=DEFAULT_AS_OF, span: int = 7) -> DataFrame:
+    """Cost and conversions of a campaign in the ``span`` days before and after each day of edits."""
+    i = _inputs(spark, root, as_of).narrow([*_COST, "conversions"])
+    return campaigns.edit_impact(i.changes, i.settings, span)
+
+
 def lookalike_campaigns(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Campaigns that served an enabled lookalike audience."""
-    i = _inputs(spark, root, as_of)
+    i = _inputs(spark, root, as_of).narrow(audience=["campaign_id"])
     return campaigns.lookalike_campaigns(i.audience, i.lookalikes)
 
 
@@ -299,7 +305,8 @@ def account_conversion_action(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def conversion_category_daily(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Daily conversions per account and conversion category."""
-    return measurement.conversion_category_daily(_inputs(spark, root, as_of).conversions)
+    return measurement.conversion_category_daily(_inputs(spark, root, as_of).narrow(conversions=[
+        "account_id", "conversion_action_category", "number_of_conversions"]).conversions)
 
 
 # Performance ----------------------------------------------------------------
@@ -316,7 +323,9 @@ def assets_performance(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def audience_type_performance(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Delivery, cost and conversions per account and audience type."""
-    return performance.audience_type_performance(_inputs(spark, root, as_of).audience)
+    return performance.audience_type_performance(_inputs(spark, root, as_of).narrow(audience=[
+        "account_id", "audience_type", "impressions", "clicks", "cost", "conversions",
+        "conversions_value"]).audience)
 
 
 def asset_label_performance(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -326,7 +335,16 @@ def asset_label_performance(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
 
 def top_assets_per_campaign(spark, root, as_of=DEFAULT_AS_OF, k: int = 3) -> DataFrame:
     """The ``k`` assets with most conversions per campaign."""
-    return performance.top_assets_per_campaign(_inputs(spark, root, as_of).asset_metrics, k)
+    i = _inputs(spark, root, as_of).narrow(asset_metrics=[
+        "campaign_id", "asset_id", "account_id", "conversions", "clicks", "cost"])
+    return performance.top_assets_per_campaign(i.asset_metrics, k)
+
+
+def asset_refresh_list(spark, root, as_of=DEFAULT_AS_OF, min_impressions: int = 1000,
+                       share: float = 0.5) -> DataFrame:
+    """Assets of running ads that draw far fewer clicks than their campaign's others of the same kind."""
+    i = _inputs(spark, root, as_of).narrow(ads=[], asset_metrics=performance.REFRESH_COLUMNS)
+    return performance.asset_refresh_list(i.asset_metrics, i.ads, min_impressions, share)
 
 
 def report_click_reconciliation(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
@@ -395,4 +413,5 @@ def lookalike_audience_performance(spark, root, as_of=DEFAULT_AS_OF) -> DataFram
 
 def asset_weekly_ctr_trend(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly CTR per campaign asset with its change against the previous week."""
-    return performance.asset_weekly_ctr_trend(_inputs(spark, root, as_of).asset_metrics)
+    return performance.asset_weekly_ctr_trend(_inputs(spark, root, as_of).narrow(asset_metrics=[
+        "campaign_id", "asset_id", "date", "account_id", "impressions", "clicks"]).asset_metrics)

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -46,18 +49,42 @@ def _strip(dtype: T.DataType) -> str:
     return dtype.simpleString()
 
 
+#: Part files whose schemas are read at a time.
+CHECKED_TOGETHER = 16
+
+
+def check_parts(spark: SparkSession, path: str, declared: T.StructType, name: str,
+                fmt: str = "parquet") -> None:
+    """Check the schema of each part file of a table on its own.
+
+    The schema of the whole table is that of one file or a union, and so hides a file
+    that lacks a column. Spark reads a file's schema from its footer, in a task; no data
+    are scanned."""
+    table = spark.read.format(fmt).load(path)
+    check_schema(table.schema, declared, name)
+    files = [unquote(file) for file in table.inputFiles()]
+
+    def check(file: str) -> None:
+        folders = file.rpartition(f"/{path.rstrip('/').rpartition('/')[2]}/")[2].split("/")[:-1]
+        partitions = {folder.partition("=")[0] for folder in folders}  # not in the file itself
+        fields = [field for field in declared.fields if field.name not in partitions]
+        check_schema(spark.read.format(fmt).load(file).schema, T.StructType(fields), f"{name}, {file}")
+
+    with ThreadPoolExecutor(CHECKED_TOGETHER) as pool:
+        list(pool.map(check, files if len(files) > 1 else []))
+
+
 def read_table(spark: SparkSession, root: str, name: str, validate: bool = False,
                fmt: str = "parquet") -> DataFrame:
     """Scan one landed export with its declared schema.
 
-    With ``validate`` the file's own schema (read from its footer, no data
-    scan) is checked first, so a missing or mistyped column fails loudly
-    instead of reading as NULL.
+    With ``validate`` the schema of every part file is checked first, so a missing
+    or mistyped column fails loudly instead of reading as NULL.
     """
     declared = RAW_SCHEMAS[name]
     path = table_path(root, name) if fmt == "parquet" else f"{root.rstrip('/')}/{name}"
     if validate:
-        check_schema(spark.read.format(fmt).load(path).schema, declared, name)
+        check_parts(spark, path, declared, name, fmt)
     return spark.read.format(fmt).schema(declared).load(path)
 
 
@@ -88,10 +115,10 @@ class RawTables:
             self._cache[name] = df
         return self._cache[name]
 
-    def extend(self, name: str, extra: DataFrame) -> None:
-        """Read table ``name`` together with more rows of the same schema
-        (for example a log of responses fetched after the export landed)."""
-        self._cache[name] = self[name].unionByName(extra)
+    def replace(self, name: str, table: DataFrame) -> None:
+        """Read ``table`` in place of the landed one, for example with responses that
+        were fetched after the export landed."""
+        self._cache[name] = table
 
     def validate_all(self) -> None:
         for name in RAW_SCHEMAS:

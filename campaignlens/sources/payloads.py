@@ -23,6 +23,12 @@ def _whole_json(body: str, schema: str) -> Column:
     return F.when(F.size(wrapped) == 1, F.get(wrapped, 0))
 
 
+def _is_json(body: str) -> Column:
+    """Whether ``body`` holds one JSON value of any kind, and nothing else."""
+    values = F.from_json(F.concat(F.lit("["), F.col(body), F.lit("]")), "array<string>")
+    return F.coalesce(F.size(values) == 1, F.lit(False))
+
+
 def _rate_payloads(payloads: DataFrame) -> DataFrame:
     """Successful rate fetches whose body holds a ``usd`` object."""
     parsed = (payloads
@@ -80,7 +86,7 @@ def _video_size(body: str) -> dict:
     player = F.get(parsed["items"], 0)["player"]
     w_text, h_text = player["embedWidth"], player["embedHeight"]
     return {
-        "valid": parsed.isNotNull(),
+        "valid": _is_json(body),
         "items": parsed["items"],
         "w": F.when(w_text.rlike(_INTEGER_TEXT), F.trim(w_text).try_cast("bigint")),
         "h": F.when(h_text.rlike(_INTEGER_TEXT), F.trim(h_text).try_cast("bigint")),
@@ -122,38 +128,3 @@ def failed_video_lookups(payloads: DataFrame) -> DataFrame:
                     F.lit("bad_size")))
     return (checked.withColumn("reason", reason).filter(F.col("reason").isNotNull())
             .select("video_id", "fetched_at", "http_status", "reason", "attempts"))
-
-
-RESPONSE_COLUMNS = ["source", "request_key", "fetched_at", "http_status", "body"]
-
-
-def fetch_responses(keys: DataFrame, fetch, source: str = "video") -> DataFrame:
-    """Request each key once and return the responses shaped like
-    ``fetched_payloads``.
-
-    ``keys`` has one ``request_key`` column of distinct keys. ``fetch`` gets
-    one Arrow batch of keys as a pandas Series and returns a pandas DataFrame
-    with ``request_key``, ``http_status`` and ``body``. It runs inside the
-    tasks, so requests are spread over the executors and no key list passes
-    through the driver; a client with a rate limit should pace itself per
-    task.
-    """
-    import pandas as pd
-
-    schema = "source string, request_key string, fetched_at timestamp_ntz, http_status int, body string"
-
-    def run(batches):
-        for pdf in batches:
-            got = fetch(pdf["request_key"])
-            stamp = pd.Timestamp.now(tz="UTC").tz_localize(None)
-            yield pd.DataFrame({
-                "source": source, "request_key": got["request_key"].astype(str),
-                "fetched_at": stamp, "http_status": got["http_status"].astype("int32"),
-                "body": got["body"].astype(object)})[RESPONSE_COLUMNS]
-
-    return keys.select("request_key").mapInPandas(run, schema)
-
-
-def append_responses(responses: DataFrame, path: str) -> None:
-    """Store fetched responses in an append-only log of response files."""
-    responses.write.mode("append").parquet(path)

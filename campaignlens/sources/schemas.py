@@ -79,6 +79,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
         ("body", _S)),
 }
 
+#: What a service answered, one row per request.
+SERVICE_REPLIES_SCHEMA = _schema(
+    ("request_key", _S), ("source", _S), ("http_status", T.IntegerType()), ("body", _S))
+
 EXCHANGE_RATES_SCHEMA = _schema(
     ("base_currency", _S), ("target_currency", _S), ("rate", _D), ("date", _DATE))
 

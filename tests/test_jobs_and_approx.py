@@ -12,6 +12,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from campaignlens.plans import jobs, queries
+from campaignlens.plans.inputs import ReportInputs
 from campaignlens.sources import sinks
 from campaignlens.sources.landing import SchemaMismatch
 from campaignlens.streaming import jobs as stream_jobs
@@ -51,22 +52,20 @@ def test_landing_fails_on_mistyped_column_and_writes_nothing(spark, tmp_path):
 def test_daily_refresh_publishes_six_reports(spark, tmp_path):
     folder = data_dir("sf0.01")
     out = str(tmp_path / "reports")
-    paths = jobs.refresh_reports(spark, folder, out)
+    paths = jobs.refresh_reports(ReportInputs(spark, folder), out)
     assert sorted(paths) == sorted(jobs.REPORTS)
     published = sinks.read_published(spark, out, "campaign_data")
     assert published.count() == queries.campaign_data(spark, folder).count()
     # A second run publishes a new version with the same rows.
-    jobs.refresh_reports(spark, folder, out)
+    jobs.refresh_reports(ReportInputs(spark, folder), out)
     assert sinks.current_version_path(spark, out, "campaign_data") != paths["campaign_data"]
     assert sinks.read_published(spark, out, "campaign_data").count() == published.count()
 
 
 def test_enrichment_patch_is_idempotent(spark, tmp_path):
-    from campaignlens.plans.inputs import ReportInputs
-
     folder = data_dir("sf0.01")
     out = str(tmp_path / "reports")
-    jobs.refresh_reports(spark, folder, out)
+    jobs.refresh_reports(ReportInputs(spark, folder), out)
     before = {name: sinks.read_published(spark, out, name).collect()
               for name in ("campaigns_assets_count", "assets_performance")}
     inputs = ReportInputs(spark, folder)
@@ -239,11 +238,10 @@ def test_account_groups_follow_chains(spark):
 
 def test_capped_change_log_matches_brute_force(spark):
     from campaignlens.operators.extract import cap_change_events
-    from campaignlens.plans.inputs import ReportInputs
 
     folder = data_dir("sf0.01")
     changes = ReportInputs(spark, folder).changes
-    got = sorted(tuple(r) for r in cap_change_events(changes, n=3, spread=4).collect())
+    got = sorted(tuple(r) for r in cap_change_events(changes, n=3).collect())
     everything = sorted(((r["account_id"], r["date"], r["campaign_id"]) for r in changes.collect()),
                         key=lambda t: (t[0], -t[1].timestamp(), t[2]))
     expected, seen = [], defaultdict(int)
