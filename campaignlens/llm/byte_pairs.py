@@ -12,7 +12,8 @@ from __future__ import annotations
 
 import base64
 import re
-from collections.abc import Iterator
+from array import array
+from collections.abc import Iterable, Iterator
 from functools import lru_cache, reduce
 from itertools import takewhile
 
@@ -29,7 +30,8 @@ from campaignlens.llm.words import text_blocks
 CHUNK = 1 << 16
 OVERLAP = 1 << 12
 #: Characters of distinct pre-tokens whose ids a worker remembers.
-REMEMBERED = 8_000_000
+REMEMBERED = 3_000_000
+_DECODED_ROWS = 500
 
 
 def _single_bytes(pattern: str) -> tiktoken.Encoding:
@@ -37,11 +39,16 @@ def _single_bytes(pattern: str) -> tiktoken.Encoding:
                              mergeable_ranks={bytes([i]): i for i in range(256)})
 
 
+_HIGH = re.compile("[\U00010000-\U0010ffff]")
+
+
 @lru_cache
-def split_pattern() -> re.Pattern:
-    """How the vocabulary splits texts, with the character classes of the tokenizer library
-    spelt out, as Python's own follow another version of Unicode."""
-    points = "".join(chr(c) for c in range(0x110000) if not 0xD800 <= c < 0xE000)
+def split_pattern(high: bool) -> re.Pattern:
+    """How the vocabulary splits texts into pre-tokens. Without ``high`` the pattern leaves out
+    code points above 0xFFFF, which makes it fast. Character classes are those of the tokenizer
+    library, as Python's own follow another version of Unicode."""
+    end = 0x110000 if high else 0x10000
+    points = "".join(chr(c) for c in range(end) if not 0xD800 <= c < 0xE000)
 
     def members(category: str) -> str:
         found = np.array([ord(c) for c in _single_bytes(category).decode(
@@ -54,6 +61,19 @@ def split_pattern() -> re.Pattern:
                       f"| ?[^{space}{letter}{number}]+|[{space}]+(?![^{space}])|[{space}]+")
 
 
+class _PieceIds(dict):
+    """Ids of pre-tokens as 32-bit integers, each encoded when it is first asked for."""
+
+    def __init__(self, encoding: tiktoken.Encoding):
+        super().__init__()
+        self._encode, self.room = encoding.encode_ordinary, REMEMBERED
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self[piece] = array("i", self._encode(piece)).tobytes()
+        self.room -= len(piece)
+        return ids
+
+
 class BytePairs:
     """A vocabulary: a file with a token's bytes in base64 and its rank on each line."""
 
@@ -63,21 +83,13 @@ class BytePairs:
         # One pre-token at a time is encoded, so the library's own split takes it whole.
         self._encoding = tiktoken.Encoding("pre-token", pat_str=r"(?s:.+)", mergeable_ranks=ranks,
                                            special_tokens={})
-        self._bytes = {rank: token for token, rank in ranks.items()}
-        self._known: dict[str, bytes] = {}
-        self._room = REMEMBERED
-
-    def encode(self, pieces: list[str]) -> bytes:
-        """Ids of a list of pre-tokens, as 32-bit integers."""
-        if self._room < 0:
-            self._known, self._room = {}, REMEMBERED
-        for piece in set(pieces) - self._known.keys():
-            self._known[piece] = np.array(self._encoding.encode_ordinary(piece), np.int32).tobytes()
-            self._room -= len(piece)
-        return b"".join(map(self._known.__getitem__, pieces))
+        self._known = _PieceIds(self._encoding)
 
-    def decode(self, tokens: list[int]) -> bytes:
-        return b"".join(map(self._bytes.__getitem__, tokens))
+    def encode(self, pieces: Iterable[str]) -> bytes:
+        """Ids of a text's pre-tokens, as 32-bit integers."""
+        if self._known.room < 0:
+            self._known = _PieceIds(self._encoding)
+        return b"".join(map(self._known.__getitem__, pieces))
 
 
 @lru_cache
@@ -86,6 +98,12 @@ def _vocabulary(path: str) -> BytePairs:
     return BytePairs(path)
 
 
+@lru_cache
+def _token_bytes(path: str) -> dict[int, bytes]:
+    with open(path, "rb") as lines:
+        return {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, lines)}
+
+
 def _token_lists(encoded: list[bytes]) -> pa.Array:
     ends = np.cumsum([0, *map(len, encoded)]) // 4
     return pa.ListArray.from_arrays(pa.array(ends, pa.int32()),
@@ -95,7 +113,7 @@ def _token_lists(encoded: list[bytes]) -> pa.Array:
 def boundaries(text: str, ends_here: bool) -> list[int]:
     """Where pre-tokens of ``text`` start or end. Unless the whole text ends with it, what
     follows may change the last pre-token, so its end is left out."""
-    ends = [found.end() for found in split_pattern().finditer(text)]
+    ends = [found.end() for found in split_pattern(bool(_HIGH.search(text))).finditer(text)]
     return [0, *(end for end in ends if ends_here or end < len(text))]
 
 
@@ -148,9 +166,9 @@ def _encode_long(texts: DataFrame, vocabulary: str, chunk: int, overlap: int) ->
         for batch in batches:
             encoded = []
             for start, stop, text in zip(*(batch.column(c).to_pylist() for c in ("start", "stop", "text"))):
-                found = split_pattern().finditer(text, start)
+                found = split_pattern(bool(_HIGH.search(text))).finditer(text, start)
                 own = found if stop is None else takewhile(lambda piece: piece.start() < stop, found)
-                encoded.append(_vocabulary(vocabulary).encode([piece[0] for piece in own]))
+                encoded.append(_vocabulary(vocabulary).encode(piece[0] for piece in own))
             yield pa.RecordBatch.from_arrays([batch.column("row"), batch.column("part"),
                                               _token_lists(encoded)], names=["row", "part", "tokens"])
 
@@ -184,9 +202,9 @@ def encode_documents(docs: DataFrame, vocabulary: str, chunk: int = CHUNK,
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for since, to, _, _ in text_blocks(batch.column("text")):
-                known = _vocabulary(vocabulary)
-                encoded = [known.encode(split_pattern().findall(text))
+            for since, to, data, _ in text_blocks(batch.column("text")):
+                known, split = _vocabulary(vocabulary), split_pattern(bool((data >= 0xF0).any()))
+                encoded = [known.encode(split.findall(text))
                            for text in batch.column("text")[since:to].to_pylist()]
                 yield pa.RecordBatch.from_arrays([batch.column("doc_id")[since:to], _token_lists(encoded)],
                                                  names=["doc_id", "tokens"])
@@ -207,12 +225,14 @@ def decode_documents(encoded: DataFrame, vocabulary: str) -> DataFrame:
     that are no valid text. A NULL list gives NULL."""
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            known = _vocabulary(vocabulary)
-            texts = [None if tokens.as_py() is None else known.decode(tokens.values.to_numpy().tolist())
-                     for tokens in batch.column("tokens")]
-            yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
-                                             names=[*batch.schema.names, "bytes"])
+        token = _token_bytes(vocabulary).__getitem__
+        for whole in batches:
+            for since in range(0, len(whole), _DECODED_ROWS):
+                batch = whole.slice(since, _DECODED_ROWS)
+                texts = [None if not tokens.is_valid else b"".join(map(token, tokens.values.to_numpy().tolist()))
+                         for tokens in batch.column("tokens")]
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.binary())],
+                                                 names=[*batch.schema.names, "bytes"])
 
     fields = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in encoded.schema)
     return encoded.mapInArrow(decode, f"{fields}, bytes binary")
