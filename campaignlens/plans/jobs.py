@@ -9,14 +9,14 @@ describes what they published, read back from the written tables.
 
 from __future__ import annotations
 
-from datetime import date
+from datetime import date, timedelta
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from campaignlens import DEFAULT_AS_OF
-from campaignlens.operators import audit, creatives, performance
+from campaignlens.operators import advice, audit, creatives, performance
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.session import checkpoint_root, warehouse_root
 from campaignlens.sources import sinks
@@ -285,6 +285,20 @@ def insight_generation_run(spark: SparkSession, root: str,
     return sinks.append_insights(batch, f"{warehouse_root(spark)}/insights", as_of)
 
 
+def audit_alert_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
+    """Campaigns that newly fail a check of the bid and budget audit, or pass it again, since
+    ``days`` days before; appended to the alert log, where a rerun adds nothing twice."""
+    checkpoint_root(spark)
+    now, then = (ReportInputs(spark, root, day).narrow(
+        ["account_id", "budget_amount", "bidding_strategy_system_status"], audience=["campaign_id"])
+        for day in (as_of, as_of - timedelta(days=days)))
+    alerts = advice.audit_alerts((now.budget_audit, now.settings), (then.budget_audit, then.settings),
+                                 now.links).checkpoint()
+    sinks.append_new(alerts.withColumn("as_of", F.lit(as_of)), f"{warehouse_root(spark)}/alerts",
+                     ["as_of", "account_id", "campaign_id", "check_name"])
+    return alerts
+
+
 def creative_coverage_export(spark: SparkSession, root: str,
                              as_of: date = DEFAULT_AS_OF) -> DataFrame:
     """Write the creative-coverage extract as CSV and return its rows."""

@@ -12,7 +12,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from campaignlens import DEFAULT_AS_OF
-from campaignlens.operators import (audit, campaigns, creatives, extract, graph, measurement,
+from campaignlens.operators import (advice, audit, campaigns, creatives, extract, graph, measurement,
                                     performance, quality, spend)
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.sources import payloads
@@ -415,3 +415,25 @@ def asset_weekly_ctr_trend(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Weekly CTR per campaign asset with its change against the previous week."""
     return performance.asset_weekly_ctr_trend(_inputs(spark, root, as_of).narrow(asset_metrics=[
         "campaign_id", "asset_id", "date", "account_id", "impressions", "clicks"]).asset_metrics)
+
+
+# Advice ---------------------------------------------------------------------
+
+def budget_shift_plan(spark, root, as_of=DEFAULT_AS_OF, days: int = 28) -> DataFrame:
+    """Unspent daily budget, and the account's most efficient campaign that could use it."""
+    i = _inputs(spark, root, as_of).narrow(advice.BUDGET_COLUMNS)
+    return advice.budget_shift_plan(i.settings, as_of, days)
+
+
+def lookalike_suggestions(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """The lookalike list to add to each campaign that has none."""
+    i = _inputs(spark, root, as_of).narrow(["account_id", "budget_amount"], audience=[
+        "account_id", "campaign_id", "conversions", "cost"])
+    return advice.lookalike_suggestions(i.budget_audit, i.audience, i.lookalikes)
+
+
+def best_practice_effect(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
+    """Cost per conversion of campaigns that follow each best practice, and of others."""
+    i = _inputs(spark, root, as_of)
+    return advice.best_practice_effect(i.settings, i.customers, i.rates, i.budget_audit, i.bid_changes,
+                                       i.creative_audit)

@@ -103,6 +103,15 @@ def append_insights(rows: DataFrame, path: str, as_of: date | None = None) -> Da
     return batch
 
 
+def append_new(rows: DataFrame, path: str, key: list[str]) -> None:
+    """Append the rows to the log at ``path`` whose ``key`` it doesn't hold yet."""
+    fs, log, _ = filesystem(rows.sparkSession, path)
+    if fs.exists(log):
+        logged = rows.sparkSession.read.schema(rows.schema).parquet(path)
+        rows = rows.join(logged.select(*key), key, "left_anti").select(*rows.columns)
+    rows.write.mode("append").parquet(path)
+
+
 def export_csv(df: DataFrame, root: str, name: str) -> str:
     """Write an analysis extract as CSV with a header row, as a new version
     under ``root/name``. Blanks, quotes and line breaks in values are kept;
