@@ -29,15 +29,19 @@ CAUTION = 2.1
 
 
 def usable(vectors: DataFrame, column: str) -> DataFrame:
-    """Rows whose vector has the most frequent length and finite numbers, not all 0."""
+    """Rows whose vector has finite numbers alone, not all 0."""
     def finite(x):
         return x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf"))
 
-    good = vectors.filter(F.col(column).isNotNull() & F.forall(column, finite)
+    return vectors.filter(F.col(column).isNotNull() & F.forall(column, finite)
                           & F.exists(column, lambda x: x != 0))
-    size = (good.groupBy(F.size(column).alias("size")).count()
+
+
+def common_length(vectors: DataFrame, column: str) -> int:
+    """The most frequent length of the vectors (ties: the shortest), 0 without any."""
+    size = (vectors.groupBy(F.size(column).alias("size")).count()
             .orderBy(F.desc("count"), "size").first())
-    return good.filter(F.size(column) == (size["size"] if size else 0))
+    return size["size"] if size else 0
 
 
 def _matrix(column: pa.Array, kind: type = np.float64) -> np.ndarray:
@@ -97,13 +101,15 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 10, probe:
     ``score`` is the Euclidean distance in double precision, ties go to the
     smaller id. ``probe`` is the share of lists that a query scans (at least
     ``least_probed``). Vectors that are NULL, all zero, of another length than
-    most, or hold a NULL or a number that isn't finite take no part; repeated
+    most of ``vectors``, or hold a NULL or a number that isn't finite take no part; repeated
     rows are neighbours of their own.
     """
     def clean(table: DataFrame) -> DataFrame:
         return usable(table.select(F.col("vec_id").cast("long"), "embedding"), "embedding")
 
-    rows, asked = clean(vectors), clean(queries).dropDuplicates(["vec_id"])
+    rows, asked = clean(vectors), clean(queries)
+    same_length = F.size("embedding") == common_length(rows, "embedding")
+    rows, asked = rows.filter(same_length), asked.filter(same_length).dropDuplicates(["vec_id"])
     total = rows.count()
     schema = "query_id long, rank int, vec_id long, score double"
     sample = labelled_sample(rows, "vec_id", SAMPLE_ROWS).orderBy("vec_id").toPandas()

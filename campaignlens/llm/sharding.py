@@ -88,20 +88,28 @@ def write_shards(docs: DataFrame, path: str, limit: int = SHARD_BYTES, key: str
     """Write every row of ``docs`` as Parquet under ``path``, with a folder
     ``shard=b<bits>`` for each shard of ``extendible_shards``.
 
-    A shard is one file, or several where it is larger than a task should write."""
+    A shard is one file, or several where it is larger than a task should write. If ``docs``
+    has a column ``shard`` itself, the folders are named ``shard_`` instead, and so on."""
     rounds = _directories(settled(_sized(docs.select(key, "text"), key).select("_hash", "_bytes")), limit)
-    (_placed(_sized(docs, key), rounds)
-     .select(*[F.col(f"`{c}`") for c in docs.columns], F.concat(F.lit("b"), _label()).alias("shard"))
-     .hint("rebalance", "shard").write.partitionBy("shard").parquet(path))
+    name, taken = "shard", {column.lower() for column in docs.columns}
+    while name in taken:
+        name += "_"
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("_document"),
+                        F.col(key).alias("_key"), "text")
+    (_placed(_sized(whole, "_key"), rounds)
+     .select("_document.*", F.concat(F.lit("b"), _label()).alias(name))
+     .hint("rebalance", name).write.partitionBy(name).parquet(path))
 
 
 def read_assignment(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """The columns of ``extendible_shards`` as the shards written under ``path`` have
     them, and the ``file`` that holds each row."""
-    rows = settled(spark.read.parquet(path).select(
+    written = spark.read.parquet(path)
+    folder = F.col(f"`{written.columns[-1]}`")  # what folders are named after comes last
+    rows = settled(written.select(
         key, F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0)).cast("long")
-        .alias("n_bytes"), F.expr("substr(shard, 2)").alias("shard"),
+        .alias("n_bytes"), F.substr(folder, F.lit(2)).alias("shard"),
         F.col("_metadata.file_path").alias("file")))
-    sizes = rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes"))
-    return rows.join(F.broadcast(sizes), "shard").select(
+    sizes = settled(rows.groupBy("shard").agg(F.sum("n_bytes").alias("shard_bytes")))
+    return rows.join(small(sizes), "shard").select(
         key, "n_bytes", "shard", F.length("shard").alias("depth"), "shard_bytes", "file")

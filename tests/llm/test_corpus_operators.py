@@ -151,6 +151,18 @@ def test_shards_hold_rows_without_an_id(spark, tmp_path, limit):
     assert sorted(map(str, written.collect())) == sorted(map(str, table.collect()))
 
 
+def test_shards_keep_columns_with_clashing_names(spark, tmp_path):
+    table = spark.createDataFrame([(i, f"text {i}", f"s{i}", i, i) for i in range(50)],
+                                  "doc_id long, text string, Shard string, _bytes long, _found long")
+    path = str(tmp_path / "shards")
+    write_shards(table, path, 100)
+    written = spark.read.parquet(path)
+    assert written.columns == [*table.columns, "shard_"]
+    assert sorted(written.drop("shard_").collect()) == sorted(table.collect())
+    found = read_assignment(spark, path).drop("file").collect()
+    assert sorted(found) == sorted(extendible_shards(table, 100).collect())
+
+
 def test_the_sharding_query_writes_every_document(spark, sf001):
     out = queries.extendible_sharding(spark, sf001)
     files = [r["file"] for r in out.select("file").distinct().collect()]
@@ -242,6 +254,13 @@ def test_nearest_vectors_match_brute_force(spark):
     assert nearest_vectors(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_queries_of_another_length_find_nothing(spark):
+    rows = [(i, [1.0 + i, 2.0]) for i in range(9)] + [(i, [1.0 * i] * 3) for i in (10, 20, 30)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = nearest_vectors(table, table.filter("vec_id >= 8"), k=2).collect()
+    assert [tuple(r) for r in sorted(found)] == [(8, 1, 7, 1.0), (8, 2, 6, 2.0)]
+
+
 def test_quality_holds_on_unseen_labels(spark):
     folder = data_dir("sf0.01")
     labels = spark.read.parquet(f"{folder}/labels.parquet")
