@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from campaignlens.functions.columns import in_window
-from campaignlens.operators.extract import CHANNEL
+from campaignlens.operators.extract import CHANNEL, row_digest
 from campaignlens.sources.schemas import RAW_SCHEMAS
 
 RESOURCE_CHECKS = {
@@ -44,11 +44,15 @@ def _checks(name: str, as_of: date) -> dict[str, F.Column]:
 
 
 def table_quality(df: DataFrame, name: str, as_of: date) -> DataFrame:
-    """Rows are first grouped by all columns (one shuffle, map-side combined),
-    which yields both the distinct-row count and, weighted by each group's
-    size, the total and per-check counts."""
-    checks = _checks(name, as_of)
-    groups = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("_n"))
+    """Rows are first grouped by a 128-bit digest of all columns and the outcome of
+    the checks (one narrow shuffle, map-side combined), which yields both the
+    distinct-row count and, weighted by each group's size, the total and
+    per-check counts."""
+    checks = {k: F.col(k) for k in _checks(name, as_of)}
+    lists = {f.name: F.to_json(f.name) for f in df.schema if isinstance(f.dataType, T.ArrayType)}
+    groups = (df.withColumns(_checks(name, as_of)).withColumns(lists)
+              .select(*row_digest(df.columns), *checks)
+              .groupBy("_digest_1", "_digest_2", *checks).agg(F.count(F.lit(1)).alias("_n")))
     totals = groups.groupBy().agg(
         F.coalesce(F.sum("_n"), F.lit(0)).alias("total_rows"),
         F.count(F.lit(1)).alias("distinct_rows"),

@@ -15,6 +15,7 @@ from campaignlens import DEFAULT_AS_OF
 from campaignlens.operators import (advice, audit, campaigns, creatives, extract, graph, measurement,
                                     performance, quality, spend)
 from campaignlens.plans.inputs import ReportInputs
+from campaignlens.session import checkpoint_root
 from campaignlens.sources import payloads
 
 
@@ -351,7 +352,8 @@ def report_click_reconciliation(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
     """Asset report sums against the extract per account; fails if a mapped account differs."""
     i = _inputs(spark, root, as_of)
     rows = performance.report_click_reconciliation(i.asset_metrics, i.assets_performance, i.links)
-    return performance.check_reconciliation(rows)
+    checkpoint_root(spark)
+    return performance.check_reconciliation(rows.checkpoint())  # a row per account, read twice
 
 
 def raw_quality_report(spark, root, as_of=DEFAULT_AS_OF) -> DataFrame:
