@@ -122,17 +122,27 @@ def creative_audit(assets_count: DataFrame, minimum: int = 3) -> DataFrame:
 
 def audit_checks(budget_audit: DataFrame, bid_changes: DataFrame,
                  creative: DataFrame) -> DataFrame:
-    """Per audited row: ``audit, account_id, campaign_id, passed, total``."""
+    """Per audited row: ``audit, account_id, campaign_id, passed, total`` and the names of the
+    checks that it ``failed``."""
+
+    def failed(checks: dict[str, Column]) -> Column:
+        return F.array_compact(F.array(*[F.when(fails, F.lit(name)) for name, fails in checks.items()]))
+
     changed = bid_changes.select("campaign_id").distinct().withColumn("_moved", F.lit(True))
     campaign_rows = budget_audit.join(changed, "campaign_id", "left").select(
         F.lit(CAMPAIGN_AUDIT).alias("audit"), "account_id", "campaign_id",
         (F.coalesce(F.col("budget_ok").cast("int"), F.lit(0))
          + F.col("has_lookalike").cast("int")
          + F.col("_moved").isNull().cast("int")).alias("passed"),
-        (F.when(F.col("budget_ok").isNull(), 2).otherwise(3)).alias("total"))
+        (F.when(F.col("budget_ok").isNull(), 2).otherwise(3)).alias("total"),
+        failed({"daily budget": ~F.col("budget_ok"), "lookalike audience": ~F.col("has_lookalike"),
+                "steady bids": F.col("_moved").isNotNull()}).alias("failed"))
     creative_rows = creative.select(
         F.lit(CREATIVE_AUDIT).alias("audit"), "account_id", "campaign_id",
-        F.col("checks_passed").alias("passed"), F.lit(CREATIVE_CHECKS).alias("total"))
+        F.col("checks_passed").alias("passed"), F.lit(CREATIVE_CHECKS).alias("total"),
+        failed({"image plus video": ~F.col("image_plus_video")} | {
+            name.removesuffix("_short").replace("_", " "): F.col(name) > 0 for name, _ in SHORTFALLS})
+        .alias("failed"))
     return campaign_rows.unionByName(creative_rows)
 
 

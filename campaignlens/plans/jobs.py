@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from campaignlens import DEFAULT_AS_OF
 from campaignlens.operators import advice, audit, creatives, performance
+from campaignlens.operators.insight_text import Model, audit_findings, recorded_model, written_insights
 from campaignlens.plans.inputs import ReportInputs
 from campaignlens.session import checkpoint_root, warehouse_root
 from campaignlens.sources import sinks
@@ -24,7 +25,8 @@ from campaignlens.sources.landing import table_path
 from campaignlens.sources.payloads import current_exchange_rates
 from campaignlens.sources.requests import (BATCH_REQUESTS, RequestLog, Service, client_service,
                                            recorded_service)
-from campaignlens.sources.schemas import EXCHANGE_RATES_SCHEMA, SERVICE_REPLIES_SCHEMA
+from campaignlens.sources.schemas import (EXCHANGE_RATES_SCHEMA, MODEL_REPLIES_SCHEMA,
+                                          SERVICE_REPLIES_SCHEMA)
 
 REPORTS = ["campaign_data", "video_aspect_ratio", "campaigns_assets_count",
            "account_conversion_action", "audience_performance", "assets_performance"]
@@ -285,6 +287,26 @@ def insight_generation_run(spark: SparkSession, root: str,
     return sinks.append_insights(batch, f"{warehouse_root(spark)}/insights", as_of)
 
 
+def insight_text_llm(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF,
+                     model: Model | None = None) -> DataFrame:
+    """Audit both reports, let a language model write the summary and the headline of each
+    from what the audits found, and append the two rows to the insights log.
+
+    ``model`` answers the prompts (see ``insight_text``), by default from the recorded replies
+    that landed as ``model_replies``. Where a reply can't be used, the text of
+    ``insight_generation_run`` stands in; two more columns tell which texts are the model's."""
+    inputs = ReportInputs(spark, root, as_of)
+    if model is None:
+        model = recorded_model(spark.read.schema(MODEL_REPLIES_SCHEMA).parquet(table_path(root, "model_replies")))
+    checks = inputs.audit_checks
+    rankings = inputs.rankings.checkpoint()
+    batch = written_insights(audit.build_insights(rankings, as_of),
+                             audit_findings(rankings, checks, inputs.customers), model,
+                             sinks.INSIGHT_CHARS, sinks.HEADLINE_CHARS).checkpoint()
+    sinks.append_insights(batch, f"{warehouse_root(spark)}/insights", as_of)
+    return batch
+
+
 def audit_alert_run(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF, days: int = 7) -> DataFrame:
     """Campaigns that newly fail a check of the bid and budget audit, or pass it again, since
     ``days`` days before; appended to the alert log, where a rerun adds nothing twice."""

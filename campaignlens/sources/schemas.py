@@ -83,6 +83,10 @@ RAW_SCHEMAS: dict[str, T.StructType] = {
 SERVICE_REPLIES_SCHEMA = _schema(
     ("request_key", _S), ("source", _S), ("http_status", T.IntegerType()), ("body", _S))
 
+#: What a language model answered, one row per account, report and step.
+MODEL_REPLIES_SCHEMA = _schema(
+    ("account_id", _L), ("report_name", _S), ("step", _S), ("http_status", T.IntegerType()), ("body", _S))
+
 EXCHANGE_RATES_SCHEMA = _schema(
     ("base_currency", _S), ("target_currency", _S), ("rate", _D), ("date", _DATE))
 
