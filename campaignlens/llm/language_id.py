@@ -76,14 +76,17 @@ def fit_languages(docs: DataFrame, least_share: float = LEAST_SHARE,
     bounds the model whatever the corpus holds."""
     known = docs.filter(F.col("lang").isNotNull() & F.col("text").isNotNull()).select(
         F.col("lang").cast("string"), F.col("text").cast("string"), "doc_id")
-    rows = {r["lang"]: r["count"] for r in known.groupBy("lang").count().collect()}
+    # the text counts too, as rows may share an id or have none
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit("language")), F.lit(1 << 30))
+    sizes = known.groupBy("lang").agg(F.count("*").alias("rows"), F.min(place).alias("first")).collect()
+    rows = {r["lang"]: r["rows"] for r in sizes}
     if not rows:
         return LanguageFilters([], np.zeros((0, 1), np.uint64), np.zeros(0), 0)
     languages = sorted(rows)
-    share = F.create_map(*[F.lit(x) for name in languages
-                           for x in (name, min(1.0, sample_rows / rows[name]))])
-    sample = known.filter(F.pmod(F.xxhash64("doc_id", F.lit("language")), F.lit(1 << 30))
-                          < share[F.col("lang")] * (1 << 30))
+    # up to its first row at least, so that no language is left without one
+    until = F.create_map(*[F.lit(x) for r in sizes for x in (
+        r["lang"], max(int((1 << 30) * min(1.0, sample_rows / r["rows"])), r["first"] + 1))])
+    sample = known.filter(place < until[F.col("lang")])
 
     def count(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         names = np.array(batch.column("lang").to_pylist(), object)
@@ -134,7 +137,7 @@ def identify_language(docs: DataFrame, filters: LanguageFilters, key: str = "doc
     ``coverage`` is the share of the text's n-grams that the language uses, and
     ``score`` (0 to 1) the language's share of what it and the runner-up cover.
     A NULL text, one without a letter, or a model without languages gives
-    ``und`` with score 0; a text with letters but no known n-gram gives the
+    ``und`` with score 0, repeated rows get equal answers, an empty table gives an empty one; a text with letters but no known n-gram gives the
     most frequent training language with score 0. Ties go to the first name.
     """
 

@@ -21,7 +21,7 @@ from campaignlens.llm.tables import from_text, per_batch, settled
 from campaignlens.llm.words import LOWER, find_words, hash_spans, per_text, text_blocks
 
 #: Labelled rows of each domain that the classifier is fitted on, at most (give or take
-#: a few per cent, and rows that share an id).
+#: a few per cent, and repeated rows).
 SAMPLE_ROWS = 20_000
 WORD_BUCKETS = 1 << 14
 #: A text counts as at most so many independent words, which keeps memberships soft.
@@ -73,7 +73,7 @@ def fit_domains(labelled: DataFrame, domain: str, sample_rows: int = SAMPLE_ROWS
     known = labelled.select("doc_id", F.col(domain).cast("string").alias("domain"),
                             F.col("text").cast("string").alias("text")).filter(
         F.col("domain").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]"))
-    place = F.pmod(F.xxhash64("doc_id", F.lit("sample")), F.lit(1 << 30))
+    place = F.pmod(F.xxhash64("doc_id", "text", F.lit("sample")), F.lit(1 << 30))
     sizes = {r["domain"]: r for r in known.groupBy("domain").agg(
         F.count("*").alias("rows"), F.min(place).alias("first")).collect()}
     if not sizes:
@@ -111,11 +111,15 @@ def fit_domains(labelled: DataFrame, domain: str, sample_rows: int = SAMPLE_ROWS
 
 
 class Rates(NamedTuple):
-    """A document's rate is 1 changed by ``steps`` in turn, never going below 0."""
+    """A document's rate is 1 changed by ``steps`` in turn, never going below 0.
+
+    ``gap`` is the share of the target tokens by which the expected totals still miss
+    the targets: over ``TOLERANCE`` where no rates reach them, or not in ``PASSES`` passes."""
 
     domains: Domains
     targets: dict[str, float]
     steps: np.ndarray
+    gap: float = 0.0
 
     def of(self, shares: np.ndarray) -> np.ndarray:
         rate = np.ones(len(shares))
@@ -182,12 +186,14 @@ def fit_rates(docs: DataFrame, domains: Domains, weights: dict[str, float] | Non
     if grow:
         target = target * max(1.0, np.max(have[target > 0] / target[target > 0], initial=1))
     scale = np.linalg.pinv(totals(steps, gram=True), hermitian=True)
-    for _ in range(PASSES):
-        if np.abs(have - target).sum() <= TOLERANCE * max(target.sum(), 1):
-            break
+
+    def gap() -> float:
+        return float(np.abs(have - target).sum() / max(target.sum(), 1))
+
+    while gap() > TOLERANCE and len(steps) < PASSES:
         steps = np.vstack([steps, scale @ (target - have)])
         have = totals(steps)
-    return Rates(domains, dict(zip(domains.names, target.tolist())), steps)
+    return Rates(domains, dict(zip(domains.names, target.tolist())), steps, gap())
 
 
 def document_rates(docs: DataFrame, rates: Rates, key: str = "doc_id") -> DataFrame:
@@ -205,11 +211,11 @@ def document_rates(docs: DataFrame, rates: Rates, key: str = "doc_id") -> DataFr
     return from_text(docs, key, rate, "n_tokens long, domain_shares array<double>, rate double")
 
 
-def repeated_by_rate(rated: DataFrame, key: str = "doc_id") -> DataFrame:
+def repeated_by_rate(rated: DataFrame, key: str = "doc_id", hashed: tuple[str, ...] = ()) -> DataFrame:
     """``key`` as often as the row's rate says, but at least once.
 
     The fraction of a rate becomes one more copy for that share of the rows,
-    chosen by a hash of ``key``."""
-    chance = F.pmod(F.xxhash64(key, F.lit("rate")), F.lit(1 << 30)) / (1 << 30)
+    chosen by a hash of the columns ``hashed``, or else of ``key``."""
+    chance = F.pmod(F.xxhash64(*(hashed or (key,)), F.lit("rate")), F.lit(1 << 30)) / (1 << 30)
     copies = F.greatest(F.floor(F.col("rate") + chance), F.lit(1)).cast("int")
     return rated.select(key, F.explode(F.array_repeat(F.lit(0), copies))).select(key)

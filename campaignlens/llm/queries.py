@@ -78,10 +78,11 @@ def extendible_sharding(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def source_mixing(spark: SparkSession, folder: str) -> DataFrame:
-    """How often to see each document so that languages reach tempered weights."""
+    """How often to see each document so that languages reach tempered weights, and the
+    share of tokens by which the corpus still misses them."""
     docs = _read(spark, folder, "documents")
     rates = fit_rates(docs, fit_domains(docs, "lang"))
-    return document_rates(docs, rates)
+    return document_rates(docs, rates).withColumn("target_gap", F.lit(rates.gap))
 
 
 def adaptive_nearest_neighbours(spark: SparkSession, folder: str) -> DataFrame:

@@ -99,6 +99,72 @@ def test_quality_counts_match_brute_force(docs, none):
     assert adaptive_rules(none).count() == 0
 
 
+def test_fences_follow_the_habits_of_a_group(spark):
+    """Made-up texts: one source quotes prices, the other doesn't, and both hold the same offer."""
+    rng = np.random.default_rng(3)
+    rows, offer = [], sentence(rng, "aa", 60) + "".join(f" ${n}" for n in range(100))
+    for i in range(300):
+        price = [f" ${n}" for n in rng.integers(9, size=int(rng.integers(20, 60)))] if i % 2 else []
+        rows.append((i, sentence(rng, "aa", 60) + "".join(price), "aa", "shop" if i % 2 else "prose"))
+    offers = [(1000, offer, "aa", "prose"), (1001, offer, "aa", "shop"),
+              (1002, offer, "aa", "new"), (1003, offer, None, None)]  # groups of one lean on their language
+    docs = spark.createDataFrame(rows + offers, "doc_id long, text string, lang string, source string")
+    kept = {r["doc_id"]: r["kept"] for r in adaptive_rules(docs).collect() if not r["base_failed"]}
+    assert all(kept[i] for i in range(300) if i in kept)
+    assert not kept[1000] and kept[1001]
+
+    def fence(values, width=6.0):  # as exact percentiles of all values
+        q = [sorted(values)[max(int(np.ceil(p / 100 * len(values))) - 1, 0)] for p in range(1, 100)]
+        return max(q[49] + width * (q[74] - q[24]), sum(q) / 99)
+
+    texts = [(r[0], r[1], r[2], r[3]) for r in rows + offers if r[0] in kept]
+    rate = {i: (len(re.findall(r"[#*$%&|<>]", t)), sum(map(len, WORD.findall(t)))) for i, t, _, _ in texts}
+
+    def level(own, above):
+        found = fence([rate[i][0] / rate[i][1] for i in own])
+        return found if above is None else (len(own) * found + 20 * above) / (len(own) + 20)
+
+    corpus = level([t[0] for t in texts], None)
+    for i, _, lang, source in texts:
+        language = level([t[0] for t in texts if t[2] == lang], corpus)
+        own = level([t[0] for t in texts if t[2:] == (lang, source)], language)
+        usual = own * rate[i][1]
+        assert kept[i] == (rate[i][0] <= usual + 4 * np.sqrt(usual + 1)), i
+
+
+def test_languages_whose_rows_share_an_id_are_learned(spark):
+    rng = np.random.default_rng(4)
+    rows = [(None if lang == "aa" else 7, sentence(rng, lang, 30), lang) for lang in SYLLABLES for _ in range(60)]
+    table = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    filters = fit_languages(table, sample_rows=5)
+    found = identify_language(table.select("doc_id", "text"), filters).groupBy("doc_id", "lang_pred").count()
+    assert {tuple(r) for r in found.collect()} == {(None, "aa", 60), (7, "bb", 60)}
+
+
+def test_pipeline_keeps_clean_documents_and_carries_odd_columns(spark, tmp_path):
+    folder = data_dir("sf0.001")
+    documents = spark.read.parquet(f"{folder}/documents.parquet")
+    (documents.withColumns({"_row": F.lit("mine"), "score": F.lit(1), "more": F.create_map(F.lit("a"), "doc_id")})
+     .write.parquet(str(tmp_path / "documents.parquet")))
+    (tmp_path / "labels.parquet").symlink_to(f"{folder}/labels.parquet")
+    docs = spark.read.parquet(str(tmp_path / "documents.parquet"))
+    quality = dict(map(tuple, spark.read.parquet(f"{folder}/labels.parquet").select("doc_id", "quality").collect()))
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        before, docs = docs, corpus_pipeline.stored(stage(spark, docs, str(tmp_path)))
+        assert docs.columns == before.columns and docs.filter("_row != 'mine'").count() == 0
+        had, has = ({r[0] for r in d.select("doc_id").collect()} for d in (before, docs))
+        assert has <= had
+        if name in ("quality classifier", "language identification"):
+            good = {i for i in had if quality.get(i) == 1}
+            assert len(good & has) >= 0.95 * len(good)
+        if name == "quality classifier":
+            assert len([i for i in has if quality.get(i) == 0]) < len([i for i in had if quality.get(i) == 0])
+        if name == "mixing":
+            assert has == had and docs.count() >= before.count()
+    packed = corpus_pipeline.run(spark, str(tmp_path)).select("doc_id").distinct().collect()
+    assert {r[0] for r in packed} == has
+
+
 def test_languages_are_told_apart(docs, none):
     found = identify_language(docs, fit_languages(docs.filter("doc_id % 2 = 0"))).collect()
     got = {r["doc_id"]: r["lang_pred"] for r in found}
@@ -201,6 +267,7 @@ def test_chats_read_back_exactly(spark):
 def test_rates_reach_the_target_weights(docs, none):
     weights = {"aa": 0.5, "bb": 0.5}
     rates = fit_rates(docs, fit_domains(docs, "lang"), weights)
+    assert rates.gap <= 1e-4
     rows = document_rates(docs, rates).collect()
     tokens = sum(r["n_tokens"] * r["rate"] * np.array(r["domain_shares"]) for r in rows)
     assert tokens == pytest.approx([sum(r["n_tokens"] for r in rows) / 2] * 2, rel=1e-3)
