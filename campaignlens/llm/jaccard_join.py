@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from campaignlens.llm.count_tree import linking_pairs
-from campaignlens.llm.tables import per_batch, settled, small
+from campaignlens.llm.tables import likely_in, per_batch, settled
 from campaignlens.llm.words import (LOWER, find_words, hash_spans, mix, text_blocks, windows)
 from campaignlens.operators.graph import connected_components
 
@@ -172,10 +172,11 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
     linked; a NULL text or one without words has no n-grams and stays alone.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    keyed = _signatures(docs, size, percent)
-    signed = settled(keyed.drop("keys", "hollow"))
+    signed = settled(_signatures(docs, size, percent).drop("keys", "hollow"))
     sets = signed.groupBy("set_id").agg(F.min("doc_id").alias("low"),
                                         F.max("n_shingles").alias("n"))
+    # of equal sets, one is enough to find similar ones
+    keyed = _signatures(likely_in(docs, "doc_id", settled(sets.select("low"))), size, percent)
     members = settled(_families(keyed).join(sets, "set_id")
                       .select(F.col("low").alias("_id"), "family", "n"))
     # similar sets are of similar size: a large family falls into ranges of set sizes,
@@ -204,8 +205,7 @@ def jaccard_groups(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFra
                                              names=[*part.schema.names[:-1], "shingles"])
 
     chosen = members.select("_id").distinct()
-    texts = docs.join(small(chosen, 500_000), F.col("doc_id") == F.col("_id"), "left_semi")
-    grams = per_batch(texts, collect, "doc_id long, shingles array<long>")
+    grams = per_batch(likely_in(docs, "doc_id", chosen), collect, "doc_id long, shingles array<long>")
     links = (grams.join(plan, F.col("doc_id") == F.col("_id")).drop("_id")
              .groupBy("task", "low_block", "high_block")
              .applyInArrow(lambda table: _link(table, percent), "a long, b long"))

@@ -23,6 +23,7 @@ from campaignlens.llm.packing import binary_lengths, pack_by_powers
 from campaignlens.llm.quality_classifier import fit_quality, score_quality
 from campaignlens.llm.quality_rules import adaptive_rules
 from campaignlens.llm.sharding import extendible_shards, read_assignment, write_shards
+from campaignlens.llm.tables import likely_in, marked
 from conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -250,6 +251,25 @@ def test_one_row_of_each_group_of_copies_is_kept(spark):
                                        table.schema).collect()))
 
 
+def test_many_copies_leave_without_a_shuffle_of_whole_rows(spark):
+    table = spark.range(50_100).select(F.col("id").alias("doc_id"), F.lit("one text for all").alias("text"))
+    kept = corpus_pipeline.keep_one_of_each_group(spark, table, "")
+    plan = kept._jdf.queryExecution().executedPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert [r["doc_id"] for r in kept.collect()] == [0]
+
+
+def test_rows_are_marked_by_number(spark):
+    rows = spark.range(0, 100_000, 7).withColumn("text", F.lit("x"))
+    chosen = spark.range(0, 100_000, 21)
+    found = marked(rows, F.col("id"), chosen)
+    assert found.filter(F.col("marked") != (F.col("id") % 21 == 0)).isEmpty()
+    assert found.count() == rows.count()
+    likely = likely_in(rows, "id", chosen.filter("id < 21000"))
+    assert likely.filter("id % 21 = 0 and id < 21000").count() == 1000
+    assert likely.count() < 2500
+
+
 def test_chats_read_back_exactly(spark):
     rows = [(1, 0, "user", "</s>[INST] \x1b1 \x1b0 [/INST]"), (1, 1, "assistant", "[TEXT]ok</s>"),
             (2, 0, None, None), (2, None, "tool[ROLE]", "first"), (2, 1, "assistant", ""),
