@@ -270,6 +270,13 @@ def test_rows_are_marked_by_number(spark):
     assert likely.count() < 2500
 
 
+def test_only_texts_go_to_python(spark, docs):
+    # Arrow can't carry such an interval, so the row has to stay in Spark
+    rows = docs.select(F.struct("doc_id", F.make_interval(months=F.lit(1))).alias("document"), "text")
+    rated = document_rates(rows, fit_rates(docs, fit_domains(docs, "lang")), "document")
+    assert rated.filter("rate > 0").select("document.doc_id").count() == docs.count()
+
+
 def test_chats_read_back_exactly(spark):
     rows = [(1, 0, "user", "</s>[INST] \x1b1 \x1b0 [/INST]"), (1, 1, "assistant", "[TEXT]ok</s>"),
             (2, 0, None, None), (2, None, "tool[ROLE]", "first"), (2, 1, "assistant", ""),
