@@ -34,6 +34,8 @@ GROUPS = LANGUAGES + 1
 TRUST = (0.0, 0.1, 0.3)
 #: Chances below this power of ten are kept apart, as floats can't hold them.
 LEAST_POWER = -250
+#: True for a word that training texts use.
+KNOWN = f"exists(uses, u -> u >= {GROUPS})"
 
 
 def _word_blocks(docs: DataFrame) -> DataFrame:
@@ -155,6 +157,13 @@ def _score_block(block: pa.Table, found: pa.Table, totals: Totals) -> pa.Table:
                      for v, kind in zip(out, kinds)], names=names)
 
 
+def new_words_priced(vocabulary: DataFrame, chances: DataFrame) -> DataFrame:
+    """Add to ``vocabulary`` the log10 chance that a word is ``spelled`` so; 0 for known
+    words, whose counts decide, as equal values take less room in a shuffle."""
+    price = F.when(F.expr(KNOWN), 0).otherwise(F.col("spelled")).cast("float")
+    return spelled(vocabulary, chances).withColumn("spelled", price)
+
+
 def score_documents(docs: DataFrame) -> DataFrame:
     """Score the texts of ``docs`` (``doc_id, text, lang, held_out``), learning from
     those that aren't held out. Languages guide the learning only.
@@ -181,7 +190,7 @@ def score_documents(docs: DataFrame) -> DataFrame:
     # a sum for each group, so that one shuffle brings a word's counts together
     sums = [F.sum(F.when(F.col("group") == g, F.col("n"))) * GROUPS + g for g in range(GROUPS)]
     vocabulary = stored(uses.groupBy("word").agg(F.array_compact(F.array(*sums)).alias("uses")))
-    known = F.expr(f"exists(uses, u -> u >= {GROUPS})")
+    known = F.expr(KNOWN)
     totals = np.zeros((3, GROUPS + 1), np.int64)
     each = vocabulary.filter(known).select(F.explode("uses").alias("use"), F.expr(
         f"size(filter(uses, u -> u >= {GROUPS})) = 1").alias("alone")).filter(F.col("use") >= GROUPS)
@@ -196,8 +205,8 @@ def score_documents(docs: DataFrame) -> DataFrame:
     totals = Totals(*totals, float(np.log10(max(1 - taken, 1e-9))))
 
     words = blocks.select(F.col("block").alias("of_block"), F.posexplode("words").alias("place", "word"))
-    found = words.join(spelled(vocabulary, chances), "word").select(
-        "of_block", "place", "uses", F.col("spelled").cast("float"))
+    found = words.join(new_words_priced(vocabulary, chances), "word").select(
+        "of_block", "place", "uses", "spelled")
     scored = (blocks.drop("words", "uses").groupBy("block").cogroup(found.groupBy("of_block"))
               .applyInArrow(lambda block, rows: _score_block(block, rows, totals),
                             "doc_id long, held_out boolean, n_tokens long, n_known long, "

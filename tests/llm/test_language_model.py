@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 
 from campaignlens.llm import context_mixing
 from campaignlens.llm.context_mixing import letter_chances, spelled
-from campaignlens.llm.lm_scoring import score_documents
+from campaignlens.llm.lm_scoring import GROUPS, new_words_priced, score_documents
 from campaignlens.llm.tables import held_out
 
 
@@ -45,3 +45,11 @@ def test_long_unknown_words_keep_their_cost(spark):
         "doc_id long, text string, lang string, held_out boolean")
     score = {r["doc_id"]: r["score"] for r in score_documents(docs).collect()}
     assert score[3] < 1.9 * score[2] < -500
+
+
+def test_only_new_words_carry_a_price_of_their_letters(spark):
+    words = spark.createDataFrame([("ab", [3 * GROUPS]), ("ba", [GROUPS + 1]), ("bab", [0])],
+                                  "word string, uses array<long>")
+    chances = letter_chances(words.select("word", (F.col("word") != "bab").alias("known")))
+    price = {r["word"]: r["spelled"] for r in new_words_priced(words, chances).collect()}
+    assert price["ab"] == price["ba"] == 0 > price["bab"]
