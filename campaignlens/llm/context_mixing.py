@@ -33,8 +33,22 @@ TASK_RUNS = 200_000
 HELD_RUNS = 2_000_000
 _PENDING = 1 << 20
 _GATING = (2, 4)
-_GATES = 16
-_PRIOR = 0.4
+GATES = 16
+PRIOR = 0.4
+
+
+def gate_level(seen: np.ndarray) -> np.ndarray:
+    """How much a context has seen, in four levels."""
+    return np.minimum(np.log2(seen + 1).astype(np.int64) // 2, 3)
+
+
+def learn_step(weights: np.ndarray, offers: np.ndarray, gate: np.ndarray, bit: np.ndarray,
+               n: np.ndarray, rate: float) -> None:
+    """Move the ``weights`` of each gate towards the bits just seen, ``n`` times each."""
+    lean = np.clip((offers * weights[gate]).sum(1), -30, 30)
+    share = np.eye(GATES)[gate] * n[:, None]
+    miss = (bit - 1 / (1 + np.exp(-lean)))[:, None] * offers
+    weights += rate * (share.T @ miss) / np.maximum(share.sum(0), 1)[:, None]
 
 
 def letter_runs(words: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
@@ -96,38 +110,33 @@ def _offers(run: np.ndarray, n: np.ndarray, pairs: np.ndarray, leave_out: bool
                 seen, ones = np.bincount(slot, n)[slot], np.bincount(slot, n * bit)[slot]
             if leave_out:
                 seen, ones = seen - 1, ones - bit
-            offers[:, k] = np.log((ones + _PRIOR) / (seen - ones + _PRIOR))
+            offers[:, k] = np.log((ones + PRIOR) / (seen - ones + PRIOR))
             if k in _GATING:
-                gate = gate * 4 + np.minimum(np.log2(seen + 1).astype(np.int64) // 2, 3)
+                gate = gate * 4 + gate_level(seen)
         yield offers, gate, bit
 
 
 def _learn(run: np.ndarray, n: np.ndarray, pairs: np.ndarray, batch: int = 128,
-           rate: float = 0.05) -> tuple[np.ndarray, np.ndarray]:
-    """Weights learned online from the runs of one task, and the letters behind each gate."""
-    weights = np.full((_GATES, len(ORDERS)), 0.25)
-    uses = np.zeros(_GATES)
+           rate: float = 0.05) -> np.ndarray:
+    """Weights learned online from the runs of one task."""
+    weights = np.full((GATES, len(ORDERS)), 0.25)
     run, n = run[n > 0], n[n > 0]
     order = np.random.default_rng(3).permutation(len(run))
     coded = [tuple(v[order] for v in part) for part in _offers(run, n, pairs, True)]
-    gates, n = np.eye(_GATES), n[order]
+    n = n[order]
     for since in range(0, len(run), batch):
         part = slice(since, since + batch)
         for offers, gate, bit in coded:
-            offers, gate = offers[part], gate[part]
-            lean = np.clip((offers * weights[gate]).sum(1), -30, 30)
-            share = gates[gate] * n[part, None]
-            miss = (bit[part] - 1 / (1 + np.exp(-lean)))[:, None] * offers
-            seen = share.sum(0)
-            uses += seen
-            weights += rate / (1 + 0.002 * since / batch) * (
-                share.T @ miss) / np.maximum(seen, 1)[:, None]
-    return weights, uses
+            learn_step(weights, offers[part], gate[part], bit[part], n[part],
+                       rate / (1 + 0.002 * since / batch))
+    return weights
 
 
 def letter_chances(words: DataFrame) -> DataFrame:
-    """``run, chance`` for every run of letters in ``words`` (``word, known``): the
-    log10 chance of its letter after its context, learned from each known word once."""
+    """``run, chance`` for every run of letters in ``words`` (``word, known``): the log10
+    chance of its letter after its context in a new word, learned from how each known
+    word was spelled when it was new. The last two letters select the weights, too: each
+    task learns those of its contexts online and uses them as they are."""
     runs = settled(words.select("word", "known").mapInArrow(_count_runs, "run long, n long")
                    .groupBy("run").agg(F.sum("n").alias("n")))
     tasks = runs.count() // TASK_RUNS + 1
@@ -138,29 +147,18 @@ def letter_chances(words: DataFrame) -> DataFrame:
     pairs[after["pair"].to_numpy()] = after["n"].to_numpy()
     pairs = pairs.reshape(256, 256)
     last_two = F.shiftright("run", 8).bitwiseAND(0xFFFF)
-    tasked = runs.groupBy(F.pmod(F.xxhash64(last_two), F.lit(tasks)))
-
-    def learn(table: pa.Table) -> pa.Table:
-        weights, uses = _learn(table["run"].to_numpy(), table["n"].to_numpy(), pairs)
-        return pa.table({"at": np.arange(weights.size), "weight": weights.ravel(),
-                         "uses": np.repeat(uses, len(ORDERS))})
-
-    weights = np.full(_GATES * len(ORDERS), 0.25)
-    learned = tasked.applyInArrow(learn, "at long, weight double, uses double").groupBy("at").agg(
-        (F.sum(F.col("weight") * F.col("uses")) / F.sum("uses")).alias("weight"),
-        F.sum("uses").alias("uses"))
-    for row in learned.filter("uses > 0").collect():
-        weights[row["at"]] = row["weight"]
-    weights = weights.reshape(_GATES, -1)
 
     def rate(table: pa.Table) -> pa.Table:
-        run, loss = table["run"].to_numpy(), 0
-        for offers, gate, bit in _offers(run, table["n"].to_numpy(), pairs, False):
+        table = table.sort_by("run")  # the order of learning must not depend on the shuffle
+        run, n, loss = table["run"].to_numpy(), table["n"].to_numpy(), 0
+        weights = _learn(run, n, pairs)
+        for offers, gate, bit in _offers(run, n, pairs, False):
             lean = (offers * weights[gate]).sum(1)
             loss = loss + np.logaddexp(0, np.where(bit == 1, -lean, lean))
         return pa.table({"run": run, "chance": -loss / np.log(10)})
 
-    return settled(tasked.applyInArrow(rate, "run long, chance double"))
+    return settled(runs.groupBy(F.pmod(F.xxhash64(last_two), F.lit(tasks)))
+                   .applyInArrow(rate, "run long, chance double"))
 
 
 def spelled(words: DataFrame, chances: DataFrame, held_runs: int = HELD_RUNS) -> DataFrame:
