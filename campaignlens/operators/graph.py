@@ -31,13 +31,17 @@ def connected_components(edges: DataFrame) -> DataFrame:
         F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct().checkpoint()
     last = None
     while True:
-        both = edges.union(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        low = both.groupBy("a").agg(F.min("b").alias("low")).withColumn("low", F.least("a", "low"))
-        large = (both.filter("b > a").join(low, "a")
-                 .select(F.col("b").alias("a"), F.col("low").alias("b")).distinct())
+        # every node's smallest neighbour, or the node itself
+        ends = edges.select(F.inline(F.array(
+            F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))))
+        low = ends.groupBy("a").agg(F.least("a", F.min("b")).alias("low"))
+        large = (edges.toDF("b", "a").join(low, "a")
+                 .select(F.col("b").alias("a"), F.col("low").alias("b")))
         low = large.groupBy("a").agg(F.min("b").alias("low"))
-        edges = (large.join(low, "a").filter("b != low").select("b", "low").union(low)
-                 .toDF("a", "b").filter("a != b").distinct().checkpoint())
+        edges = (large.join(low, "a")
+                 .select(F.inline(F.array(F.struct("a", F.col("low").alias("b")),
+                                          F.struct(F.col("b").alias("a"), F.col("low").alias("b")))))
+                 .filter("a != b").distinct().checkpoint())
         state = edges.agg(F.count("*"), F.sum(F.hash("a", "b").cast("long"))).first()
         if state == last:
             break

@@ -8,6 +8,7 @@ import os
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -23,7 +24,8 @@ from campaignlens.llm.packing import binary_lengths, pack_by_powers
 from campaignlens.llm.quality_classifier import fit_quality, score_quality
 from campaignlens.llm.quality_rules import adaptive_rules
 from campaignlens.llm.sharding import extendible_shards, read_assignment, write_shards
-from campaignlens.llm.tables import likely_in, marked
+from campaignlens.llm.tables import BATCH_BYTES, likely_in, marked, per_batch
+from campaignlens.operators.graph import connected_components
 from conftest import data_dir
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -366,3 +368,27 @@ def test_quality_holds_on_unseen_labels(spark):
 def test_quality_without_labels_is_a_constant(docs):
     labels = docs.select("doc_id", F.lit(None).cast("int").alias("quality"))
     assert score_quality(docs, fit_quality(docs, labels)).select("score").distinct().count() == 1
+
+
+def test_long_texts_reach_python_in_small_batches(spark):
+    docs = spark.range(0, 2000, 1, 1).select(
+        F.col("id").alias("doc_id"), F.repeat(F.lit("word "), 2000).alias("text"))
+
+    def sizes(batch):
+        yield pa.RecordBatch.from_pydict({"n": [batch.nbytes]})
+
+    try:
+        corpus_pipeline.pack_sequences(spark, docs, "")
+        largest, = per_batch(docs, sizes, "n long").agg(F.max("n")).first()
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxBytesPerBatch")
+    assert largest < 1.1 * BATCH_BYTES
+
+
+def test_components_of_chains_and_hubs(spark):
+    chain = [(i, i + 1) for i in range(100, 140)]
+    hub = [(i, 7) for i in range(200, 260)] + [(3, 259)]
+    edges = spark.createDataFrame([*chain, *hub, *hub, (9, 9)], "a long, b long")
+    found = [tuple(r) for r in connected_components(edges).collect()]
+    assert sorted(found) == sorted([*((i, 100) for i in range(100, 141)),
+                                    *((i, 3) for i in [3, 7, *range(200, 260)])])
